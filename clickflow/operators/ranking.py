@@ -9,7 +9,10 @@
   splits even one hot key over many tasks), each row takes its index inside
   its partition, and a per-partition offset table (one row per partition, so
   its size is bounded by the partition count) is broadcast to add the rows of
-  the earlier partitions.
+  the earlier partitions. The range layout is checkpointed to the shared
+  ``spark.checkpoint.dir`` first: range bounds come from a sample seeded per
+  RDD, so two evaluations of the same plan may cut the data differently, and
+  the sizes and the row indices must come from one fixed layout.
 
 Ties must be broken by the caller: every ordering here should be total.
 """
@@ -21,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickflow.sources.sinks import ensure_checkpoint_dir
+
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -76,7 +81,8 @@ def with_position(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _cols(order)
-    ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    ensure_checkpoint_dir(spark)
+    ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).checkpoint(eager=True)
     mid = F.monotonically_increasing_id()
     tagged = ranged.withColumn("_mid", mid).select(
         *[F.col(c) for c in df.columns],
