@@ -33,4 +33,4 @@ def is_ascii_digits(text: Column) -> Column:
 
 def parse_iso_date(text: Column) -> Column:
     """A ``YYYY-MM-DD`` text as a date when it names a real calendar day, else null."""
-    return F.when(text.rlike(_ISO_DATE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(_ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
