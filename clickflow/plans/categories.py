@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.actions import CLICK, ORDER, PAY, action_kind, category_ids, is_click
-from clickflow.operators.ranking import top_n_per_group, top_rows, with_position
-from clickflow.operators.relational import inner_join, keep_matching, zip_by_position
+from clickflow.operators.ranking import top_n_per_group, top_rows
+from clickflow.operators.relational import cogroup, inner_join, keep_matching, zip_by_position
 from clickflow.plans.sql_common import CONTRIBUTIONS_CTE
 from clickflow.sources.actions import valid_actions
 from clickflow.sources.lines import VISIT_LOG, read_log
@@ -49,18 +49,20 @@ def category_counts(actions: DataFrame) -> DataFrame:
     return _count_kinds(category_contributions(actions))
 
 
-RANKING = [F.desc("click_count"), F.desc("order_count"), F.desc("pay_count"), F.asc("category_id")]
+def ranking() -> list:
+    """Clicks, then orders, then payments, all descending; then the id as text."""
+    return [F.desc("click_count"), F.desc("order_count"), F.desc("pay_count"), F.asc("category_id")]
 
 
 def top_categories(actions: DataFrame, n: int = 10) -> DataFrame:
-    ranked = top_rows(category_counts(actions), RANKING, n, "rank")
+    ranked = top_rows(category_counts(actions), ranking(), n, "rank")
     return ranked.select("rank", "category_id", *COUNT_COLUMNS)
 
 
 def top_categories_per_day(actions: DataFrame, n: int = 10) -> DataFrame:
     """The top n categories of each action date (the line's date field)."""
     counts = _count_kinds(category_contributions(actions, "date"), "date")
-    return top_n_per_group(counts, ["date"], RANKING, n).select("date", "rank", "category_id", *COUNT_COLUMNS)
+    return top_n_per_group(counts, ["date"], ranking(), n).select("date", "rank", "category_id", *COUNT_COLUMNS)
 
 
 def _category_clicks(actions: DataFrame, by: str) -> DataFrame:
@@ -97,8 +99,6 @@ def category_city_clicks_with_pays(actions: DataFrame) -> DataFrame:
 
 def category_click_order_cities(actions: DataFrame) -> DataFrame:
     """Per category, the sorted distinct cities that clicked it and that ordered it."""
-    from clickflow.operators.relational import cogroup
-
     contrib = category_contributions(actions, "city_id")
     clicks = contrib.where(F.col("kind") == F.lit(CLICK)).select("category_id", "city_id")
     orders = contrib.where(F.col("kind") == F.lit(ORDER)).select("category_id", "city_id")

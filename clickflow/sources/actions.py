@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickflow.functions.splitting import UNDERSCORE, field, split_fields
+from clickflow.functions.splitting import UNDERSCORE, field, split_fields, split_once
 from clickflow.functions.validation import parse_long
 
 FIELD_COUNT = 13
@@ -67,10 +67,12 @@ def parse_action_lines(lines: DataFrame) -> DataFrame:
     """Type every line; ``reason`` is null for valid lines.
 
     Output columns: ``src_file, line_no, value``, the 13 typed fields and
-    ``reason``. One narrow projection: no shuffle, fully code-generated.
+    ``reason``. No shuffle; fully code-generated. The split runs once per line:
+    it is produced by a one-row ``explode``, so filters on the typed fields
+    stop above it instead of being pushed below and re-splitting the line in
+    every predicate.
     """
-    parts = split_fields(F.col("value"), UNDERSCORE)
-    staged = lines.select("src_file", "line_no", "value", parts.alias("_parts"))
+    staged = split_once(lines, "_parts", split_fields(F.col("value"), UNDERSCORE))
     parsed: dict[str, Column] = {}
     for pos, (name, typ) in enumerate(ACTION_FIELDS):
         raw = field(F.col("_parts"), pos)

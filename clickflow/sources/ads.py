@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickflow.functions.splitting import ASCII_WHITESPACE_RUN, field, split_fields
+from clickflow.functions.splitting import ASCII_WHITESPACE_RUN, field, split_fields, split_once
 
 AD_FIELDS = ["ts", "province", "city", "user_id", "ad_id"]
 AD_COLUMNS = ["src_file", "line_no"] + AD_FIELDS
@@ -25,9 +25,7 @@ AD_SCHEMA = T.StructType(
 
 def parse_ad_lines(lines: DataFrame) -> DataFrame:
     """All lines with their five text fields and a ``valid`` flag."""
-    staged = lines.select(
-        "src_file", "line_no", "value", split_fields(F.col("value"), ASCII_WHITESPACE_RUN).alias("_parts")
-    )
+    staged = split_once(lines, "_parts", split_fields(F.col("value"), ASCII_WHITESPACE_RUN))
     return staged.select(
         "src_file",
         "line_no",
