@@ -6,11 +6,11 @@ ranked lexicographically by clicks, then orders, then payments, then id. The
 per-category drill-downs (top sessions, top cities) count clicks only.
 
 Plan shape (``top_sessions_per_category``): one scan that parses the lines,
-an ``explode`` and partially aggregated count per category, a global top-n
-(``TakeOrderedAndProject``) that is broadcast (its size is bounded by n) into
-a semi join with the click rows, a partially aggregated count per
-(category, session) and a ``WindowGroupLimit`` on both sides of the last
-shuffle. A hot session costs one row per map task.
+an ``explode`` of contributed ids and one partially aggregated count per
+(category, session); from that aggregate, the category totals give a global
+top-n (``TakeOrderedAndProject``, broadcast since its size is bounded by n)
+that filters the click counts, which are ranked with a ``WindowGroupLimit``
+on both sides of the last shuffle. A hot session costs one row per map task.
 """
 
 from __future__ import annotations
@@ -72,11 +72,17 @@ def _category_clicks(actions: DataFrame, by: str) -> DataFrame:
 
 
 def top_per_top_category(actions: DataFrame, by: str, n: int = 10, k: int = 10) -> DataFrame:
-    """For each of the top ``n`` categories, the ``k`` values of ``by`` with most clicks on it."""
-    top = top_categories(actions, n).select("category_id")
-    clicks = keep_matching(_category_clicks(actions, by), top, ["category_id"], small=True)
-    counted = clicks.groupBy("category_id", by).agg(F.count(F.lit(1)).alias("click_count"))
-    ranked = top_n_per_group(counted, ["category_id"], [F.desc("click_count"), F.asc(by)], k)
+    """For each of the top ``n`` categories, the ``k`` values of ``by`` with most clicks on it.
+
+    One scan: contributions are counted per (category, ``by``) once; the
+    category totals (for the top n) and the click counts (for the per-category
+    ranking) are both read from that aggregate, whose shuffle Spark reuses.
+    """
+    per = _count_kinds(category_contributions(actions, by), by)
+    totals = per.groupBy("category_id").agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
+    top = top_rows(totals, ranking(), n, "rank").select("category_id")
+    clicks = keep_matching(per.where(F.col("click_count") > 0), top, ["category_id"], small=True)
+    ranked = top_n_per_group(clicks, ["category_id"], [F.desc("click_count"), F.asc(by)], k)
     return ranked.select("category_id", by, "click_count", "rank")
 
 

@@ -38,9 +38,23 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).parquet(path)
 
 
+def spread_coarse_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread ``df`` over ``min_partitions`` tasks when its input has fewer splits.
+
+    A Parquet row group cannot be split, so a small file written as one row
+    group is read by a single task and every per-line step (splitting,
+    validation) would run on one core. Only then is the input redistributed;
+    a large input already has more splits than cores and is left untouched.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def read_log(spark: SparkSession, source_dir: str, log: str) -> DataFrame:
     """Read one of the three raw logs from a folder holding all of them."""
-    return read_log_lines(spark, log_path(source_dir, log))
+    return spread_coarse_input(read_log_lines(spark, log_path(source_dir, log)))
 
 
 def read_text(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
