@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clickflow.functions.actions import basket_size, is_click, is_order
 from clickflow.operators.aggregates import aggregate_all, aggregate_by_key, mean_by_key, reduce_all
 from clickflow.operators.ranking import top_rows
+from clickflow.operators.udf import ORDER_ITEMS_SCHEMA, OrderItems, table_function
 from clickflow.plans.sql_common import ACTIONS_CTE, duck_split
 from clickflow.sources.actions import parse_action_lines, valid_actions
 from clickflow.sources.lines import VISIT_LOG, read_log
@@ -44,6 +45,27 @@ def largest_baskets(actions: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("rank", "src_file", "line_no", "session_id", "basket_size", "order_category_ids")
 
 
+def ordered_items_per_category(actions: DataFrame) -> DataFrame:
+    """Ordered items per category, by expanding each order into one row per item.
+
+    Uses the lateral table function :class:`clickflow.operators.udf.OrderItems`,
+    which pairs the category and product lists by position; items without a
+    category (a longer product list) are not counted. Equals the order column
+    of the category counts. The table function runs in Python on Arrow-batched
+    rows, so this is the user-code path, not the fast one.
+    """
+    items = table_function(OrderItems, ORDER_ITEMS_SCHEMA)
+    orders_only = orders(actions).select("order_category_ids", "order_product_ids")
+    expanded = orders_only.lateralJoin(
+        items(F.col("order_category_ids").outer(), F.col("order_product_ids").outer())
+    )
+    return (
+        expanded.where(F.col("category_id").isNotNull())
+        .groupBy("category_id")
+        .agg(F.count(F.lit(1)).alias("item_count"))
+    )
+
+
 def bucketed_click_total(lines: DataFrame, zero: int = 10) -> DataFrame:
     """Clicks summed per source file and overall, adding ``zero`` once per file and once at the end.
 
@@ -82,6 +104,10 @@ def largest_baskets_from_logs(spark: SparkSession, source_dir: str, n: int = 10)
     return largest_baskets(_actions(spark, source_dir), n)
 
 
+def ordered_items_per_category_from_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ordered_items_per_category(_actions(spark, source_dir))
+
+
 def bucketed_click_total_from_logs(spark: SparkSession, source_dir: str, zero: int = 10) -> DataFrame:
     return bucketed_click_total(read_log(spark, source_dir, VISIT_LOG), zero)
 
@@ -115,6 +141,11 @@ SELECT CAST(row_number() OVER (ORDER BY basket_size DESC, src_file, line_no) AS
        src_file, line_no, session_id, basket_size, order_category_ids
 FROM orders ORDER BY basket_size DESC, src_file, line_no LIMIT 10"""
 
+ORDERED_ITEMS_PER_CATEGORY_SQL = f"""{_ORDERS_CTE}
+SELECT category_id, CAST(count(*) AS BIGINT) AS item_count
+FROM (SELECT unnest({duck_split('order_category_ids', ',')}) AS category_id FROM orders)
+GROUP BY category_id"""
+
 BUCKETED_CLICK_TOTAL_SQL = f"""WITH {ACTIONS_CTE},
 per_file AS (
   SELECT v.src_file, 10 + count(a.line_no) FILTER (WHERE a.click_category_id <> -1) AS partial

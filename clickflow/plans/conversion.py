@@ -67,6 +67,14 @@ def _hops_and_views(actions: DataFrame, path: Sequence[int], *keys: str) -> tupl
     return hops, views
 
 
+def all_page_hops(actions: DataFrame) -> DataFrame:
+    """Counts of every direct page-to-page move within sessions (the full hop matrix)."""
+    steps = session_steps(actions).where("has_next")
+    return steps.groupBy(F.col("page_id").alias("from_page"), F.col("next_page_id").alias("to_page")).agg(
+        F.count(F.lit(1)).alias("hop_count")
+    )
+
+
 def page_view_counts(actions: DataFrame, path: Sequence[int] = DEFAULT_PATH) -> DataFrame:
     """Actions of any kind on each page of the path but the last."""
     pages = sorted({int(p) for p in path[:-1]})
@@ -107,6 +115,10 @@ def _actions(spark: SparkSession, source_dir: str) -> DataFrame:
     return valid_actions(read_log(spark, source_dir, VISIT_LOG))
 
 
+def session_page_hops_all_from_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return all_page_hops(_actions(spark, source_dir))
+
+
 def page_view_counts_from_logs(spark: SparkSession, source_dir: str, path: Sequence[int] = DEFAULT_PATH) -> DataFrame:
     return page_view_counts(_actions(spark, source_dir), path)
 
@@ -136,6 +148,10 @@ steps AS (
   FROM actions
 )"""
 
+SESSION_PAGE_HOPS_ALL_SQL = f"""{_STEPS_CTE}
+SELECT page_id AS from_page, next_page AS to_page, CAST(count(*) AS BIGINT) AS hop_count
+FROM steps WHERE next_page IS NOT NULL GROUP BY 1, 2"""
+
 PAGE_VIEW_COUNTS_SQL = f"""WITH {ACTIONS_CTE}
 SELECT page_id, CAST(count(*) AS BIGINT) AS view_count
 FROM actions WHERE page_id BETWEEN 1 AND 6 GROUP BY page_id"""

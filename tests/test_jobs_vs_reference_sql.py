@@ -32,7 +32,8 @@ JOBS = [
         "top_categories_per_day", "category_city_clicks_with_pays", "category_click_order_cities",
         "zip_click_pay_rankings",
     ]),
-    (conversion, ["page_view_counts", "page_hop_counts", "page_conversion", "page_conversion_per_day"]),
+    (conversion, ["page_view_counts", "page_hop_counts", "page_conversion", "page_conversion_per_day",
+                  "session_page_hops_all"]),
     (sessions, ["session_summary", "session_page_sequences"]),
     (ads, [
         "top_ads_per_province", "top_ads_per_city", "hourly_ad_clicks_per_province", "province_ad_lists",
@@ -45,7 +46,7 @@ JOBS = [
     (quality, ["distinct_action_lines", "duplicate_action_lines", "invalid_action_lines", "dedup_user_actions",
                "late_action_lines"]),
     (baskets, ["total_ordered_items", "mean_basket_size_per_city", "truncated_mean_basket_size_per_city",
-               "peak_basket_sum_per_city", "largest_baskets", "bucketed_click_total"]),
+               "peak_basket_sum_per_city", "largest_baskets", "bucketed_click_total", "ordered_items_per_category"]),
     (users, ["actions_per_user", "union_click_pay_users", "click_and_pay_users", "click_never_pay_users",
              "city_action_counts_desc", "top_search_keywords", "file_latest_action_time"]),
     (exports, ["archive_user_actions", "compact_action_files", "colocate_actions_by_session", "route_users_by_rule",
