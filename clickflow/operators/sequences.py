@@ -9,10 +9,12 @@ of a row is then found in two levels:
 1. inside its (group, split) by a window, which bounds the work per task by the
    size of one split;
 2. for the last row of a split, the first row of the group's next non-empty
-   split, found by a window over one summary row per (group, split).
+   split: the first and last rows of every split (at most two per split) are
+   ordered by (split, position in split) in a second, small window per group.
 
-Both levels read one hash exchange on (group, split), which Spark reuses, so
-the input is scanned and shuffled once.
+The rows that have a successor in their split and the linked last rows are
+concatenated; no join is needed. Both parts read the same hash exchange on
+(group, split).
 """
 
 from __future__ import annotations
@@ -36,8 +38,7 @@ def with_next(
     Rows are ordered within a group of ``keys`` by ``order`` (ascending), then by
     ``carry`` so equal positions are ordered the same way at both levels.
     ``has_next`` is false (and the next values null) on a group's last row.
-    ``split`` must be non-decreasing along that order and non-null; keys must
-    be non-null when ``split`` is given.
+    ``split`` must be non-decreasing along that order.
     """
     keys, order, carry = list(keys), list(order), list(carry)
     tie = order + [c for c in carry if c not in order]
@@ -55,21 +56,30 @@ def with_next(
     inner = staged.select(
         "*",
         *[F.lead(c).over(w).alias(f"_in_{n}") for c, n in zip(carry, names)],
-        F.lead(F.lit(1)).over(w).alias("_in_has"),
+        F.lead(F.lit(1)).over(w).isNull().alias("_last"),
+        F.row_number().over(w).alias("_pos"),
     )
-    firsts = staged.groupBy(*keys, "_split").agg(F.min(F.struct(*tie)).alias("_first"))
-    by_split = Window.partitionBy(*keys).orderBy("_split")
-    links = firsts.select(*keys, "_split", F.lead("_first").over(by_split).alias("_link"))
-    joined = inner.join(links, on=keys + ["_split"], how="left")
-    last_in_split = F.col("_in_has").isNull()
-    return joined.select(
+    body = inner.where(~F.col("_last")).select(
         *[F.col(c) for c in df.columns],
-        *[
-            F.when(last_in_split, F.col("_link")[c]).otherwise(F.col(f"_in_{n}")).alias(n)
-            for c, n in zip(carry, names)
-        ],
-        (~last_in_split | F.col("_link").isNotNull()).alias("has_next"),
+        *[F.col(f"_in_{n}").alias(n) for n in names],
+        F.lit(True).alias("has_next"),
     )
+    edges = inner.where(F.col("_last") | (F.col("_pos") == F.lit(1)))
+    across = Window.partitionBy(*keys).orderBy("_split", "_pos")
+    tail = (
+        edges.select(
+            "*",
+            *[F.lead(c).over(across).alias(f"_x_{n}") for c, n in zip(carry, names)],
+            F.lead(F.lit(1)).over(across).isNotNull().alias("_x_has"),
+        )
+        .where("_last")
+        .select(
+            *[F.col(c) for c in df.columns],
+            *[F.col(f"_x_{n}").alias(n) for n in names],
+            F.col("_x_has").alias("has_next"),
+        )
+    )
+    return body.unionByName(tail)
 
 
 def consecutive_pairs(

@@ -10,14 +10,15 @@ Plan shape: one scan; each action takes its successor with
 :func:`clickflow.operators.sequences.with_next`, which cuts sessions into
 10-minute slices so a crawler session spanning the month is spread over many
 tasks; then a single small aggregate per (page, next page) yields both the
-view counts (all successors, including none) and the hop counts.
+view counts (a window sum over all successors, including none) and the hop
+counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,14 +58,18 @@ def _step_counts(actions: DataFrame, path: Sequence[int], *keys: str) -> DataFra
     return steps.groupBy(*keys, "page_id", "next_page_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _hops_and_views(actions: DataFrame, path: Sequence[int], *keys: str) -> tuple[DataFrame, DataFrame]:
+def _hops_with_views(actions: DataFrame, path: Sequence[int], *keys: str) -> DataFrame:
+    """Wanted hops with their counts and the view count of their from-page.
+
+    The view count is a window sum over the small (page, next page) table, so
+    the successor pipeline runs once for both numbers.
+    """
     counts = _step_counts(actions, path, *keys)
+    counts = counts.withColumn("view_count", F.sum("n").over(Window.partitionBy(*keys, "page_id")))
     wanted = F.broadcast(wanted_hops(actions.sparkSession, path))
-    hops = counts.join(
+    return counts.join(
         wanted, (counts["page_id"] == wanted["from_page"]) & (counts["next_page_id"] == wanted["to_page"])
-    ).select(*keys, "from_page", "to_page", F.col("n").alias("hop_count"))
-    views = counts.groupBy(*keys, F.col("page_id").alias("from_page")).agg(F.sum("n").alias("view_count"))
-    return hops, views
+    ).select(*keys, "from_page", "to_page", F.col("n").alias("hop_count"), "view_count")
 
 
 def all_page_hops(actions: DataFrame) -> DataFrame:
@@ -86,14 +91,12 @@ def page_view_counts(actions: DataFrame, path: Sequence[int] = DEFAULT_PATH) ->
 
 
 def page_hop_counts(actions: DataFrame, path: Sequence[int] = DEFAULT_PATH) -> DataFrame:
-    hops, _ = _hops_and_views(actions, path)
-    return hops
+    return _hops_with_views(actions, path).select("from_page", "to_page", "hop_count")
 
 
 def page_conversion(actions: DataFrame, path: Sequence[int] = DEFAULT_PATH) -> DataFrame:
     """Hop counts over from-page view counts; a hop that never occurs has no row."""
-    hops, views = _hops_and_views(actions, path)
-    return hops.join(views, "from_page").select(
+    return _hops_with_views(actions, path).select(
         "from_page", "to_page", "hop_count", "view_count",
         (F.col("hop_count") / F.col("view_count")).alias("rate"),
     )
@@ -101,8 +104,7 @@ def page_conversion(actions: DataFrame, path: Sequence[int] = DEFAULT_PATH) -> D
 
 def page_conversion_per_day(actions: DataFrame, path: Sequence[int] = DEFAULT_PATH) -> DataFrame:
     """As :func:`page_conversion`, per date field of the from-action (hops may cross midnight)."""
-    hops, views = _hops_and_views(actions, path, "date")
-    return hops.join(views, ["date", "from_page"]).select(
+    return _hops_with_views(actions, path, "date").select(
         "date", "from_page", "to_page", "hop_count", "view_count",
         (F.col("hop_count") / F.col("view_count")).alias("rate"),
     )
