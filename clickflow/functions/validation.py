@@ -1,7 +1,7 @@
 """Strict text checks used when typing raw log fields.
 
 Spark's casts are lenient (they trim blanks and accept ``1.5`` as an
-integer), while the log contract is strict: an integer field is an optional
+integer), while the log format is strict: an integer field is an optional
 sign and ASCII digits that fit a signed 64-bit long. Each check is a regular
 expression anchored with ``\\z`` plus a ``try_cast``.
 """

@@ -76,10 +76,13 @@ def with_position(
     """Add ``name`` = 1-based place of each row in the total ``order``.
 
     The result stays range-partitioned and sorted on ``order``, so writing it
-    produces files that are in order.
+    produces files that are in order. Unless ``partitions`` is given, the
+    range count is the larger of the shuffle partition setting and the
+    number of input splits, so range partitions grow with the input rather
+    than staying fixed as data grows.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     cols = _cols(order)
     ensure_checkpoint_dir(spark)
     ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).checkpoint(eager=True)
