@@ -70,9 +70,10 @@ def parse_action_lines(lines: DataFrame) -> DataFrame:
     ``reason``. No shuffle; fully code-generated. The split runs once per line:
     it is produced by a one-row ``explode``, so filters on the typed fields
     stop above it instead of being pushed below and re-splitting the line in
-    every predicate.
+    every predicate. A null line is treated as an empty one (too few fields).
     """
-    staged = split_once(lines, "_parts", split_fields(F.col("value"), UNDERSCORE))
+    text = F.coalesce(F.col("value"), F.lit(""))
+    staged = split_once(lines, "_parts", split_fields(text, UNDERSCORE))
     parsed: dict[str, Column] = {}
     for pos, (name, typ) in enumerate(ACTION_FIELDS):
         raw = field(F.col("_parts"), pos)

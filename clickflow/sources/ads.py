@@ -24,8 +24,9 @@ AD_SCHEMA = T.StructType(
 
 
 def parse_ad_lines(lines: DataFrame) -> DataFrame:
-    """All lines with their five text fields and a ``valid`` flag."""
-    staged = split_once(lines, "_parts", split_fields(F.col("value"), ASCII_WHITESPACE_RUN))
+    """All lines with their five text fields and a ``valid`` flag (null lines are invalid)."""
+    text = F.coalesce(F.col("value"), F.lit(""))
+    staged = split_once(lines, "_parts", split_fields(text, ASCII_WHITESPACE_RUN))
     return staged.select(
         "src_file",
         "line_no",

@@ -65,6 +65,7 @@ ACTION_LINES = [
     ("f1", 11, GOOD + "___", None),
     ("f1", 12, "_____________", "too_few_fields"),
     ("f1", 13, "2026-04-01_+7_s-1_3_2026-04-01 10:00:00_null_-0_1.5_null_null_null_null_9", "bad_click_product_id"),
+    ("f1", 14, None, "too_few_fields"),
 ]
 
 
@@ -90,12 +91,14 @@ def test_ad_lines_split_on_whitespace_runs(spark):
         ("a", 3, " 104 north n1 u4 ad-a"),
         ("a", 4, "105 south s1 u5"),
         ("a", 5, "106 south s1 u5 017 extra"),
+        ("a", 6, None),
     ]
     got = {r["line_no"]: r for r in parse_ad_lines(spark.createDataFrame(rows, LINE_SCHEMA)).collect()}
     assert got[2]["ad_id"] == "ad-b" and got[2]["valid"]
     assert got[3]["ts"] == "" and got[3]["ad_id"] == "u4" and got[3]["valid"]
     assert not got[4]["valid"]
     assert got[5]["ad_id"] == "017" and got[5]["valid"]
+    assert got[6]["valid"] is False
 
 
 @pytest.mark.parametrize(
