@@ -10,7 +10,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clickflow.operators.layout import colocate_by_key, compact, route_by_rule, tag_partition
 from clickflow.operators.ranking import with_position
