@@ -15,10 +15,11 @@ Outputs are idempotent per epoch, which turns Spark's at-least-once
   current result is published after each epoch as a committed version;
 * matching lines go to the file sink, whose own log makes it exactly-once.
 
-Hop counts need each session's whole order, which a late line can change, so
-that job keeps the actions of every session in an appended store and, per
-epoch, recomputes hops only for the sessions the epoch touched: new count =
-previous count - old hops of those sessions + their new hops.
+Hop counts need each session's whole order, which a late line can change. That
+job keeps every session's actions in Spark's state store as a map from
+10-minute slice to the slice's sorted actions; an epoch rewrites only the
+slices it touches and emits the change of the affected hop counts, which are
+folded into a small committed table.
 """
 
 from __future__ import annotations
@@ -28,13 +29,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from clickflow.functions.validation import is_ascii_digits
 from clickflow.operators.ranking import top_n_per_group
 from clickflow.plans.ads import HOUR_MS
 from clickflow.plans.categories import category_counts
-from clickflow.plans.conversion import DEFAULT_PATH, page_hop_counts
+from clickflow.plans.conversion import DEFAULT_PATH, session_slice
 from clickflow.plans.service_log import search_lines, word_count
 from clickflow.sources.actions import ACTION_SCHEMA, parse_action_lines
 from clickflow.sources.ads import valid_ad_clicks
@@ -76,13 +77,6 @@ HOP_SCHEMA = T.StructType(
         T.StructField("hop_count", T.LongType()),
     ]
 )
-STEP_SCHEMA = T.StructType(
-    [
-        T.StructField("session_id", T.StringType()),
-        T.StructField("action_time", T.StringType()),
-        T.StructField("page_id", T.LongType()),
-    ]
-)
 
 
 def read_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -254,47 +248,133 @@ def read_warn_lines(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- page hops with late lines ----------------------------------------------------------
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DELTA_SCHEMA = "from_page long, to_page long, delta long"
+SLICE_KEY_SCHEMA = T.StructType([T.StructField("slice", T.StringType())])
+SLICE_VALUE_SCHEMA = T.StructType(
+    [
+        T.StructField("times", T.ArrayType(T.StringType())),
+        T.StructField("pages", T.ArrayType(T.LongType())),
+    ]
+)
+
+
+class SessionHops(StatefulProcessor):
+    """Keeps each session's actions by 10-minute slice; emits changes of wanted hop counts.
+
+    State per session is a map from slice to that slice's actions sorted by
+    (time, page), so an epoch reads and rewrites only the slices it touches,
+    however long the session. A late action changes the hops inside its
+    slice and, when it becomes a slice's first or last action or opens a new
+    slice, the hops that link neighbouring slices. The processor emits the
+    difference between the affected hops before and after the epoch.
+    """
+
+    def __init__(self, wanted):
+        self.wanted = {(int(a), int(b)) for a, b in wanted}
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.slices = handle.getMapState("slices", SLICE_KEY_SCHEMA, SLICE_VALUE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues=None):
+        import bisect
+        from collections import Counter
+
+        import pandas as pd
+
+        arrived = pd.concat(list(rows), ignore_index=True)
+        delta: Counter = Counter()
+
+        def count(pages, sign):
+            for a, b in zip(pages, pages[1:]):
+                if (a, b) in self.wanted:
+                    delta[(a, b)] += sign
+
+        stored = {}
+
+        def items_of(s):
+            if s not in stored:
+                value = self.slices.getValue((s,))
+                stored[s] = list(zip(value[0], (int(p) for p in value[1]))) if value else []
+            return stored[s]
+
+        old_keys = sorted(k[0] for k in self.slices.keys())
+        touched = {}
+        for s, part in arrived.groupby("slice"):
+            old = items_of(s)
+            new = sorted(old + list(zip(part["action_time"], (int(p) for p in part["page_id"]))))
+            touched[s] = (old, new)
+
+        def ends(s, after):
+            seq = (touched[s][1] if after else touched[s][0]) if s in touched else items_of(s)
+            return seq[0][1], seq[-1][1]
+
+        for old, new in touched.values():
+            count([p for _, p in old], -1)
+            count([p for _, p in new], +1)
+        opened = sorted(set(touched) - set(old_keys))
+        for a, b in zip(old_keys, old_keys[1:]):
+            i = bisect.bisect_right(opened, a)
+            if a in touched or b in touched or (i < len(opened) and opened[i] < b):
+                count([ends(a, False)[1], ends(b, False)[0]], -1)
+        new_keys = sorted(set(old_keys) | set(touched))
+        for a, b in zip(new_keys, new_keys[1:]):
+            if a in touched or b in touched:
+                count([ends(a, True)[1], ends(b, True)[0]], +1)
+
+        for s, (_, new) in touched.items():
+            self.slices.updateValue((s,), ([t for t, _ in new], [p for _, p in new]))
+        out = [(a, b, n) for (a, b), n in delta.items() if n]
+        if out:
+            yield pd.DataFrame(out, columns=["from_page", "to_page", "delta"])
+
+    def close(self) -> None:
+        pass
+
 
 def start_page_hop_counts(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
     path: Sequence[int] = DEFAULT_PATH,
     max_files_per_trigger: int | None = None, available_now: bool = True, interval: str = "10 seconds",
 ) -> StreamingQuery:
-    """Hop counts along ``path`` kept exact as late and out-of-order lines arrive."""
-    store = VersionedTable(spark, f"{out_dir.rstrip('/')}/steps", STEP_SCHEMA)
-    published = VersionedTable(spark, f"{out_dir.rstrip('/')}/hops", HOP_SCHEMA)
-    wanted = list(path)
+    """Hop counts along ``path`` kept exact as late and out-of-order lines arrive.
+
+    Needs the RocksDB state store provider
+    (``spark.sql.streaming.stateStore.providerClass``), which keeps per-slice
+    map entries of a long session separately instead of as one value.
+    """
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", "")
+    if provider != ROCKSDB_PROVIDER:
+        raise RuntimeError(f"set spark.sql.streaming.stateStore.providerClass to {ROCKSDB_PROVIDER}")
+    wanted = [(int(a), int(b)) for a, b in zip(list(path)[:-1], list(path)[1:])]
+    published = VersionedTable(spark, out_dir, HOP_SCHEMA)
+    steps = (
+        parse_action_lines(read_line_stream(spark, landing_dir, max_files_per_trigger))
+        .where(F.col("reason").isNull())
+        .select("session_id", session_slice().alias("slice"), "action_time", "page_id")
+    )
+    deltas = steps.groupBy("session_id").transformWithStateInPandas(
+        statefulProcessor=SessionHops(wanted),
+        outputStructType=DELTA_SCHEMA,
+        outputMode="Append",
+        timeMode="None",
+    )
 
-    def update(batch: DataFrame, epoch_id: int) -> None:
+    def fold(batch: DataFrame, epoch_id: int) -> None:
         version = epoch_id + 1
-        steps = (
-            parse_action_lines(batch)
-            .where(F.col("reason").isNull())
-            .select(*STEP_SCHEMA.fieldNames())
-        )
-        store.write(steps, version)
-        touched = store.read(version).select("session_id").distinct()
-        before_rows = store.read_appended(upto=version - 1).join(touched, "session_id", "left_semi")
-        after_rows = store.read_appended(upto=version).join(touched, "session_id", "left_semi")
-        before = page_hop_counts(before_rows, wanted)
-        after = page_hop_counts(after_rows, wanted)
         previous = published.read(published.latest_version(below=version))
+        changes = batch.groupBy("from_page", "to_page").agg(F.sum("delta").alias("hop_count"))
         current = (
-            previous.unionByName(after)
-            .unionByName(before.select("from_page", "to_page", (-F.col("hop_count")).alias("hop_count")))
+            previous.unionByName(changes)
             .groupBy("from_page", "to_page")
             .agg(F.sum("hop_count").alias("hop_count"))
             .where(F.col("hop_count") > 0)
         )
         published.write(current, version)
 
-    writer = (
-        read_line_stream(spark, landing_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(update)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    writer = deltas.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()
 
 
 def read_page_hop_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return VersionedTable(spark, f"{out_dir.rstrip('/')}/hops", HOP_SCHEMA).read()
+    return VersionedTable(spark, out_dir, HOP_SCHEMA).read()

@@ -56,7 +56,11 @@ def test_stream_visit_jobs_equal_batch_jobs(spark, scratch_dir):
     out = _feed(spark, [WAVE_1, WAVE_2], jobs.start_category_counts, os.path.join(scratch_dir, "counts"))
     assert _rows(jobs.read_published(spark, out, jobs.CATEGORY_COUNTS_SCHEMA)) == _rows(categories.category_counts(actions))
 
-    out = _feed(spark, [WAVE_1, WAVE_2], jobs.start_page_hop_counts, os.path.join(scratch_dir, "hops"))
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", jobs.ROCKSDB_PROVIDER)
+    try:
+        out = _feed(spark, [WAVE_1, WAVE_2], jobs.start_page_hop_counts, os.path.join(scratch_dir, "hops"))
+    finally:
+        spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
     got = _rows(jobs.read_page_hop_counts(spark, out))
     assert got == _rows(conversion.page_hop_counts(actions)) == [(1, 2, 1), (2, 3, 2)]
 
