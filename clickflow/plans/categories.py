@@ -7,10 +7,11 @@ per-category drill-downs (top sessions, top cities) count clicks only.
 
 Plan shape (``top_sessions_per_category``): one scan that parses the lines,
 an ``explode`` of contributed ids and one partially aggregated count per
-(category, session); from that aggregate, the category totals give a global
-top-n (``TakeOrderedAndProject``, broadcast since its size is bounded by n)
-that filters the click counts, which are ranked with a ``WindowGroupLimit``
-on both sides of the last shuffle. A hot session costs one row per map task.
+(category, session); from that aggregate (its shuffle is reused), the
+category totals give a global top-n (``TakeOrderedAndProject``, broadcast
+since its size is bounded by n) that is joined to the click counts, which are
+ranked with a ``WindowGroupLimit`` on both sides of the last shuffle. A hot
+session costs one row per map task.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.actions import CLICK, ORDER, PAY, action_kind, category_ids, is_click
 from clickflow.operators.ranking import top_n_per_group, top_rows
-from clickflow.operators.relational import cogroup, inner_join, keep_matching, zip_by_position
+from clickflow.operators.relational import cogroup, inner_join, zip_by_position
 from clickflow.plans.sql_common import CONTRIBUTIONS_CTE
 from clickflow.sources.actions import valid_actions
 from clickflow.sources.lines import VISIT_LOG, read_log
@@ -81,7 +82,9 @@ def top_per_top_category(actions: DataFrame, by: str, n: int = 10, k: int = 10)
     per = _count_kinds(category_contributions(actions, by), by)
     totals = per.groupBy("category_id").agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
     top = top_rows(totals, ranking(), n, "rank").select("category_id")
-    clicks = keep_matching(per.where(F.col("click_count") > 0), top, ["category_id"], small=True)
+    # An inner join with the broadcast top n (a semi join would be pushed below
+    # the aggregate and split the plan into two scans of the log).
+    clicks = per.where(F.col("click_count") > 0).join(F.broadcast(top), "category_id")
     ranked = top_n_per_group(clicks, ["category_id"], [F.desc("click_count"), F.asc(by)], k)
     return ranked.select("category_id", by, "click_count", "rank")
 
