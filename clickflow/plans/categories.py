@@ -98,11 +98,16 @@ def top_cities_per_category(actions: DataFrame, n: int = 10, k: int = 10) -> Dat
 
 
 def category_city_clicks_with_pays(actions: DataFrame) -> DataFrame:
-    """Clicks per (category, city) for categories that were also paid, with the pay count."""
-    left = _category_clicks(actions, "city_id").groupBy("category_id", "city_id").agg(
-        F.count(F.lit(1)).alias("click_count")
+    """Clicks per (category, city) for categories that were also paid, with the pay count.
+
+    Both sides come from one count per (category, city) over a single scan:
+    the clicks are its rows, the payment totals its sums per category.
+    """
+    per = _count_kinds(category_contributions(actions, "city_id"), "city_id")
+    left = per.where(F.col("click_count") > 0).select("category_id", "city_id", "click_count")
+    right = (
+        per.groupBy("category_id").agg(F.sum("pay_count").alias("pay_count")).where(F.col("pay_count") > 0)
     )
-    right = category_counts(actions).where(F.col("pay_count") > 0).select("category_id", "pay_count")
     return inner_join(left, right, ["category_id"]).select("category_id", "city_id", "click_count", "pay_count")
 
 

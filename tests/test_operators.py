@@ -75,6 +75,13 @@ def test_zip_by_position(spark):
         bad.collect()
 
 
+def test_keep_matching(spark):
+    rows = pairs(spark, [("a", 1), ("b", 2), ("a", 3), (None, 4)])
+    keys = spark.createDataFrame([("a",), ("c",)], "k string")
+    assert sorted_rows(J.keep_matching(rows, keys, ["k"], small=True)) == [("a", 1), ("a", 3)]
+    assert sorted_rows(J.keep_matching(rows, keys, ["k"])) == [("a", 1), ("a", 3)]
+
+
 def test_lookup_with_default(spark):
     rows = ints(spark, [1, 2], "k")
     table = spark.createDataFrame([(1, 10)], "k int, x int")
