@@ -25,6 +25,7 @@ from clickflow.operators.relational import cogroup, inner_join, zip_by_position
 from clickflow.plans.sql_common import CONTRIBUTIONS_CTE
 from clickflow.sources.actions import valid_actions
 from clickflow.sources.lines import VISIT_LOG, read_log
+from clickflow.sources.sinks import ensure_checkpoint_dir
 
 COUNT_COLUMNS = ["click_count", "order_count", "pay_count"]
 
@@ -122,8 +123,13 @@ def category_click_order_cities(actions: DataFrame) -> DataFrame:
 
 
 def zip_click_pay_rankings(actions: DataFrame) -> DataFrame:
-    """Pair the i-th category by clicks with the i-th category by payments."""
-    counts = category_counts(actions)
+    """Pair the i-th category by clicks with the i-th category by payments.
+
+    The counts (one row per category) are checkpointed once so both rankings
+    read them instead of each scanning the log.
+    """
+    ensure_checkpoint_dir(actions.sparkSession)
+    counts = category_counts(actions).checkpoint(eager=True)
     by_clicks = counts.select(F.col("category_id").alias("by_clicks"), "click_count")
     by_pays = counts.select(F.col("category_id").alias("by_pays"), "pay_count")
     zipped = zip_by_position(

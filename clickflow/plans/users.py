@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickflow.functions.actions import NO_LIST, is_click, is_pay
 from clickflow.operators.aggregates import bucket_max, count_by_key
 from clickflow.operators.ranking import top_rows, with_position
-from clickflow.operators.relational import intersect_distinct, subtract_rows, union_all
+from clickflow.operators.relational import subtract_rows
 from clickflow.plans.sql_common import ACTIONS_CTE
 from clickflow.sources.actions import valid_actions
 from clickflow.sources.lines import VISIT_LOG, read_log
@@ -35,11 +35,26 @@ def _pay_users(actions: DataFrame) -> DataFrame:
 
 
 def union_click_pay_users(actions: DataFrame) -> DataFrame:
-    return union_all(_click_users(actions), _pay_users(actions))
+    """Users of all click and all payment actions, duplicates kept.
+
+    An action is one kind only, so the concatenation of the two sides is the
+    actions that are either; one filter reads the log once instead of a union
+    of two scans (:func:`clickflow.operators.relational.union_all` is the
+    general form).
+    """
+    return actions.where(is_click() | is_pay()).select("user_id")
 
 
 def click_and_pay_users(actions: DataFrame) -> DataFrame:
-    return intersect_distinct(_click_users(actions), _pay_users(actions))
+    """Distinct users with at least one click and one payment.
+
+    One partially aggregated pass per user instead of intersecting two scans
+    (:func:`clickflow.operators.relational.intersect_distinct` is the general form).
+    """
+    per_user = actions.groupBy("user_id").agg(
+        F.count_if(is_click()).alias("_clicks"), F.count_if(is_pay()).alias("_pays")
+    )
+    return per_user.where((F.col("_clicks") > 0) & (F.col("_pays") > 0)).select("user_id")
 
 
 def click_never_pay_users(actions: DataFrame) -> DataFrame:
