@@ -56,14 +56,32 @@ def cogroup(
     tagged = left.select(*keys, F.lit(0).alias("_side"), F.col(left_value).alias("_v")).unionByName(
         right.select(*keys, F.lit(1).alias("_side"), F.col(right_value).alias("_v"))
     )
+    return cogroup_tagged(tagged, keys, "_side", "_v", (0, 1), (left_name, right_name), distinct)
+
+
+def cogroup_tagged(
+    tagged: DataFrame,
+    keys: Sequence[str],
+    side: str,
+    value: str,
+    sides: tuple,
+    names: tuple[str, str],
+    distinct: bool = False,
+) -> DataFrame:
+    """:func:`cogroup` over rows that already carry their side in column ``side``.
+
+    Use it when both sides come from one input (one scan instead of a union
+    of two); rows whose side is not in ``sides`` are ignored.
+    """
+    rows = tagged.where(F.col(side).isin(list(sides))).select(*keys, side, value)
     if distinct:
-        tagged = tagged.distinct()
+        rows = rows.distinct()
 
-    def side(i: int, name: str) -> Column:
-        items = F.collect_list(F.when(F.col("_side") == F.lit(i), F.struct(F.col("_v").alias("v"))))
+    def collect(tag, name: str) -> Column:
+        items = F.collect_list(F.when(F.col(side) == F.lit(tag), F.struct(F.col(value).alias("v"))))
         return F.transform(F.array_sort(items), lambda s: s["v"]).alias(name)
 
-    return tagged.groupBy(*keys).agg(side(0, left_name), side(1, right_name))
+    return rows.groupBy(*keys).agg(collect(sides[0], names[0]), collect(sides[1], names[1]))
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame, on: Sequence[str], small: bool = False) -> DataFrame:

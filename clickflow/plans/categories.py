@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.actions import CLICK, ORDER, PAY, action_kind, category_ids, is_click
 from clickflow.operators.ranking import top_n_per_group, top_rows
-from clickflow.operators.relational import cogroup, inner_join, zip_by_position
+from clickflow.operators.relational import cogroup_tagged, inner_join, zip_by_position
 from clickflow.plans.sql_common import CONTRIBUTIONS_CTE
 from clickflow.sources.actions import valid_actions
 from clickflow.sources.lines import VISIT_LOG, read_log
@@ -113,12 +113,10 @@ def category_city_clicks_with_pays(actions: DataFrame) -> DataFrame:
 
 
 def category_click_order_cities(actions: DataFrame) -> DataFrame:
-    """Per category, the sorted distinct cities that clicked it and that ordered it."""
+    """Per category, the sorted distinct cities that clicked it and that ordered it (one scan)."""
     contrib = category_contributions(actions, "city_id")
-    clicks = contrib.where(F.col("kind") == F.lit(CLICK)).select("category_id", "city_id")
-    orders = contrib.where(F.col("kind") == F.lit(ORDER)).select("category_id", "city_id")
-    return cogroup(
-        clicks, orders, ["category_id"], "city_id", "city_id", "click_cities", "order_cities", distinct=True
+    return cogroup_tagged(
+        contrib, ["category_id"], "kind", "city_id", (CLICK, ORDER), ("click_cities", "order_cities"), distinct=True
     )
 
 
