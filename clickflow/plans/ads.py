@@ -18,7 +18,7 @@ from clickflow.operators.layout import rebalance
 from clickflow.operators.ranking import top_n_per_group, with_position
 from clickflow.plans.sql_common import AD_CLICKS_CTE
 from clickflow.sources.ads import valid_ad_clicks
-from clickflow.sources.lines import AD_LOG, LINE_SCHEMA, read_log
+from clickflow.sources.lines import AD_LOG, LINE_SCHEMA, log_path, read_log, read_log_lines
 from clickflow.sources.sinks import (
     new_output_dir,
     read_records,
@@ -152,7 +152,8 @@ def rebalance_ad_log_from_logs(
     spark: SparkSession, source_dir: str, out_dir: str | None = None, files: int = 16
 ) -> DataFrame:
     out = out_dir or new_output_dir(spark, "ad-log-rebalanced")
-    return rebalance_lines(read_log(spark, source_dir, AD_LOG), out, files)
+    # The round-robin shuffle of the rebalance already spreads the rows.
+    return rebalance_lines(read_log_lines(spark, log_path(source_dir, AD_LOG)), out, files)
 
 
 # --- reference SQL (DuckDB) --------------------------------------------------------------
