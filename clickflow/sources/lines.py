@@ -39,15 +39,17 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def spread_coarse_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread ``df`` over ``min_partitions`` tasks when its input has fewer splits.
+    """Spread ``df`` over the cluster's cores when its scan would leave most of them idle.
 
-    A Parquet row group cannot be split, so a small file written as one row
+    A Parquet row group cannot be split, so a file written as one large row
     group is read by a single task and every per-line step (splitting,
-    validation) would run on one core. Only then is the input redistributed;
-    a large input already has more splits than cores and is left untouched.
+    validation) runs on one core. When the scan has at most a quarter as many
+    splits as there are cores, the lines are redistributed round-robin;
+    otherwise the input is left untouched, since shuffling raw lines costs more
+    than the parse it would spread.
     """
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
+    if df.rdd.getNumPartitions() * 4 <= want:
         return df.repartition(want)
     return df
 
