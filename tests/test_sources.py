@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import types as T
 
-from clickflow.sources.lines import from_collection, number_range, read_text
+from clickflow.sources.lines import from_collection, number_range, read_text, read_text_log
 from clickflow.sources.sinks import (
     collect_result,
     pair_line,
@@ -29,6 +29,29 @@ def test_read_text_gives_one_row_per_line(spark, scratch_dir):
     assert all(r["src_file"].endswith("a.log") for r in rows)
 
 
+def test_text_logs_become_numbered_line_tables(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "raw")
+    os.makedirs(folder)
+    # Made-up log files for the test: many lines, a trailing CR, blank lines.
+    lines_a = [f"INFO:line {i}" + ("\r" if i % 7 == 0 else "") for i in range(1, 3001)]
+    lines_b = ["WARN:x", "", "ERROR:y"]
+    for name, lines in (("a.log", lines_a), ("b.log", lines_b)):
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write("\n".join(lines) + "\n")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "4096")
+    try:
+        got = read_text_log(spark, folder).collect()
+    finally:
+        spark.conf.set(key, before)
+    by_file = {}
+    for r in got:
+        by_file.setdefault(os.path.basename(r["src_file"]), {})[r["line_no"]] = r["value"]
+    assert by_file["a.log"] == {i + 1: v for i, v in enumerate(lines_a)}
+    assert by_file["b.log"] == {i + 1: v for i, v in enumerate(lines_b)}
+
+
 def test_generated_tables(spark):
     schema = T.StructType([T.StructField("v", T.IntegerType())])
     assert from_collection(spark, [], schema).count() == 0
