@@ -67,12 +67,6 @@ def top_categories_per_day(actions: DataFrame, n: int = 10) -> DataFrame:
     return top_n_per_group(counts, ["date"], ranking(), n).select("date", "rank", "category_id", *COUNT_COLUMNS)
 
 
-def _category_clicks(actions: DataFrame, by: str) -> DataFrame:
-    return actions.where(is_click()).select(
-        F.col("click_category_id").cast("string").alias("category_id"), F.col(by)
-    )
-
-
 def top_per_top_category(actions: DataFrame, by: str, n: int = 10, k: int = 10) -> DataFrame:
     """For each of the top ``n`` categories, the ``k`` values of ``by`` with most clicks on it.
 

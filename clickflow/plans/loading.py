@@ -19,15 +19,6 @@ from clickflow.sources.ads import AD_COLUMNS, AD_SCHEMA, parse_ad_lines
 from clickflow.sources.lines import AD_LOG, VISIT_LOG, read_log
 from clickflow.sources.sinks import new_output_dir, read_records, write_records
 
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("src_file", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
-
 
 def load_user_actions(lines: DataFrame, actions_dir: str, quarantine_dir: str) -> DataFrame:
     """Write the typed actions and the quarantined lines; return the actions read back."""

@@ -55,6 +55,16 @@ ACTION_SCHEMA = T.StructType(
 
 TOO_FEW_FIELDS = "too_few_fields"
 
+# Lines set aside by the loaders, with the reason they failed validation.
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("src_file", T.StringType(), True),
+        T.StructField("line_no", T.LongType(), True),
+        T.StructField("value", T.StringType(), True),
+        T.StructField("reason", T.StringType(), True),
+    ]
+)
+
 
 def _reason(parts: Column, parsed: dict[str, Column]) -> Column:
     rule = F.when(F.size(parts) < F.lit(FIELD_COUNT), F.lit(TOO_FEW_FIELDS))

@@ -37,19 +37,11 @@ from clickflow.plans.ads import HOUR_MS
 from clickflow.plans.categories import category_counts
 from clickflow.plans.conversion import DEFAULT_PATH, session_slice
 from clickflow.plans.service_log import search_lines, word_count
-from clickflow.sources.actions import ACTION_SCHEMA, parse_action_lines
+from clickflow.sources.actions import ACTION_SCHEMA, QUARANTINE_SCHEMA, parse_action_lines
 from clickflow.sources.ads import valid_ad_clicks
 from clickflow.sources.lines import LINE_SCHEMA
 from clickflow.sources.versioned import VersionedTable
 
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("src_file", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
 CATEGORY_COUNTS_SCHEMA = T.StructType(
     [T.StructField("category_id", T.StringType())]
     + [T.StructField(c, T.LongType()) for c in ("click_count", "order_count", "pay_count")]
