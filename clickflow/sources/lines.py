@@ -74,24 +74,24 @@ def read_text(spark: SparkSession, path: str, min_partitions: int | None = None)
     return df
 
 
-def read_text_log(spark: SparkSession, path: str) -> DataFrame:
-    """Raw text log files as a line table: ``src_file, line_no, value``.
-
-    Lines end at ``\n`` only, so a trailing CR stays in ``value``. Files are
-    read in splits like any text input; a line's number is its place within
-    its split (rows of a split keep file order) plus the lines of the file's
-    earlier splits, found from one count per (file, split). No file is read
-    whole by one task and nothing passes through the driver.
-    """
-    raw = spark.read.option("lineSep", "\n").text(path).select(
+def text_with_positions(raw: DataFrame) -> DataFrame:
+    """Select what :func:`number_text_lines` needs from a text read (batch or stream)."""
+    return raw.select(
         F.col("_metadata.file_path").alias("src_file"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"),
         F.col("value"),
     )
-    within = raw.withColumn(
-        "_n", F.row_number().over(Window.partitionBy("src_file", "_block").orderBy("_seq"))
-    )
+
+
+def number_text_lines(positioned: DataFrame) -> DataFrame:
+    """``src_file, line_no, value`` from text rows tagged with their file split.
+
+    A line's number is its place within its split (rows of a split keep file
+    order) plus the lines of the file's earlier splits, found from one count
+    per (file, split). No file is read whole by one task.
+    """
+    seq = positioned.withColumn("_seq", F.monotonically_increasing_id())
+    within = seq.withColumn("_n", F.row_number().over(Window.partitionBy("src_file", "_block").orderBy("_seq")))
     blocks = within.groupBy("src_file", "_block").agg(F.max("_n").alias("_lines"))
     earlier = Window.partitionBy("src_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("src_file", "_block", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset"))
@@ -100,6 +100,16 @@ def read_text_log(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_text_log(spark: SparkSession, path: str) -> DataFrame:
+    """Raw text log files as a line table: ``src_file, line_no, value``.
+
+    Lines end at ``\n`` only, so a trailing CR stays in ``value``. Files are
+    read in splits like any text input and numbered with
+    :func:`number_text_lines`; nothing passes through the driver.
+    """
+    return number_text_lines(text_with_positions(spark.read.option("lineSep", "\n").text(path)))
+
+
 def from_collection(spark: SparkSession, rows, schema) -> DataFrame:
     """Make a DataFrame from literal rows (may be empty) with an explicit schema."""
     return spark.createDataFrame(list(rows), schema=schema)

@@ -39,7 +39,7 @@ from clickflow.plans.conversion import DEFAULT_PATH, session_slice
 from clickflow.plans.service_log import search_lines, word_count
 from clickflow.sources.actions import ACTION_SCHEMA, QUARANTINE_SCHEMA, parse_action_lines
 from clickflow.sources.ads import valid_ad_clicks
-from clickflow.sources.lines import LINE_SCHEMA
+from clickflow.sources.lines import LINE_SCHEMA, number_text_lines, text_with_positions
 from clickflow.sources.versioned import VersionedTable
 
 CATEGORY_COUNTS_SCHEMA = T.StructType(
@@ -144,6 +144,43 @@ def start_action_loader(
     return _trigger(writer, available_now, interval).start()
 
 
+def start_text_action_loader(
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    interval: str = "10 seconds",
+) -> StreamingQuery:
+    """As :func:`start_action_loader`, for raw text log files landing in ``landing_dir``.
+
+    Each epoch numbers the lines of its new files (files arrive whole, so
+    numbering inside the epoch is exact) and then types and quarantines them.
+    """
+    table = actions_table(spark, out_dir)
+    raw = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        raw = raw.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    positioned = text_with_positions(raw.text(landing_dir))
+
+    def load(batch: DataFrame, epoch_id: int) -> None:
+        parsed = parse_action_lines(number_text_lines(batch)).persist()
+        try:
+            table.write(
+                {
+                    "rows": parsed.where(F.col("reason").isNull()).select(*ACTION_SCHEMA.fieldNames()),
+                    "quarantine": parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames()),
+                },
+                epoch_id + 1,
+            )
+        finally:
+            parsed.unpersist()
+
+    writer = positioned.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint_dir)
+    return _trigger(writer, available_now, interval).start()
+
+
 def read_loaded_actions(spark: SparkSession, out_dir: str) -> DataFrame:
     return actions_table(spark, out_dir).read_appended("rows")
 

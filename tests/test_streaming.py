@@ -86,3 +86,20 @@ def test_stream_log_jobs_equal_batch_jobs_on_real_files(spark, scratch_dir):
 
     out = _feed(spark, ad_waves, jobs.start_hourly_ad_clicks, os.path.join(scratch_dir, "hourly"))
     assert _rows(jobs.read_published(spark, out, jobs.HOURLY_SCHEMA)) == _rows(ads.hourly_ad_clicks_per_province(clicks))
+
+
+def test_text_files_stream_into_typed_actions(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "text-landing")
+    out, checkpoint = os.path.join(scratch_dir, "text-out"), os.path.join(scratch_dir, "text-checkpoint")
+    os.makedirs(landing)
+    waves = [WAVE_1, WAVE_2]
+    for i, rows in enumerate(waves):
+        with open(os.path.join(landing, f"part-{i}.log"), "w", newline="") as f:
+            f.write("\n".join(v for _, _, v in rows) + "\n")
+        query = jobs.start_text_action_loader(spark, landing, out, checkpoint, max_files_per_trigger=1)
+        query.awaitTermination()
+        assert query.exception() is None
+    got = jobs.read_loaded_actions(spark, out)
+    assert got.count() == 5
+    assert sorted(r["line_no"] for r in got.where(F.col("src_file").endswith("part-0.log")).collect()) == [1, 2, 3]
+    assert [r["line_no"] for r in jobs.read_loaded_quarantine(spark, out).collect()] == [4]
