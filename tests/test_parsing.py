@@ -108,3 +108,18 @@ def test_ad_lines_split_on_whitespace_runs(spark):
 def test_log_level(spark, value, level):
     df = spark.createDataFrame([(value,)], "value string")
     assert df.select(log_level().alias("l")).first()["l"] == level
+
+
+def test_split_fields_on_random_texts(spark):
+    import random
+
+    rng = random.Random(5)
+    alphabet = ["_", ",", " ", "\t", "\r", "\n", "\x0b", "a", "b", "é"]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randrange(0, 12))) for _ in range(400)]
+    seps = {UNDERSCORE: "_", COMMA: ",", SPACE: " ", ASCII_WHITESPACE_RUN: r"[ \t\n\x0b\x0c\r]+"}
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    cols = [split_fields(F.col("t"), sep).alias(f"p{j}") for j, sep in enumerate(seps)]
+    got = {r["i"]: r for r in df.select("i", *cols).collect()}
+    for i, text in enumerate(texts):
+        for j, py_sep in enumerate(seps.values()):
+            assert got[i][f"p{j}"] == java_split(text, py_sep), (text, py_sep)
