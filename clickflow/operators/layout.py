@@ -1,7 +1,8 @@
 """Partition layout, file layout and reuse. None of these change the rows.
 
 * :func:`compact` merges partitions without a shuffle (fewer, larger files);
-  it also narrows the upstream stage, so use it when the upstream is cheap.
+  that also narrows the upstream stage, so an expensive upstream asks for the
+  shuffling form.
 * :func:`rebalance` spreads rows round-robin over n partitions (even files).
 * :func:`colocate_by_key` puts equal keys in one partition (one file each).
 * :func:`route_by_rule` computes a route id; :func:`partition_by_route` places
@@ -18,8 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def compact(df: DataFrame, n: int) -> DataFrame:
-    return df.coalesce(n)
+def compact(df: DataFrame, n: int, parallel_upstream: bool = False) -> DataFrame:
+    """At most ``n`` partitions, hence at most ``n`` output files.
+
+    Without a shuffle by default: right when the upstream is cheap (re-writing
+    a stored table). With ``parallel_upstream`` the rows are shuffled into
+    ``n`` partitions instead, so an expensive upstream (parsing raw lines)
+    still runs on every core and only the final write is narrowed.
+    """
+    return df.repartition(n) if parallel_upstream else df.coalesce(n)
 
 
 def rebalance(df: DataFrame, n: int) -> DataFrame:

@@ -38,8 +38,9 @@ def archive_actions(actions: DataFrame, out_dir: str) -> DataFrame:
 
 
 def compact_actions(actions: DataFrame, out_dir: str, files: int = 8) -> DataFrame:
+    """Write the actions as at most ``files`` files; parsing stays spread over all cores."""
     rows = actions.select(*SAMPLE_COLUMNS)
-    write_records(compact(rows, files), out_dir)
+    write_records(compact(rows, files, parallel_upstream=True), out_dir)
     return read_records(actions.sparkSession, out_dir, rows.schema)
 
 

@@ -214,6 +214,7 @@ def test_with_next_matches_brute_force_with_a_hot_group(spark, split):
 def test_layout_keeps_rows(spark):
     df = ints(spark, list(range(100)))
     assert L.compact(df, 3).rdd.getNumPartitions() <= 3
+    assert L.compact(df, 3, parallel_upstream=True).rdd.getNumPartitions() <= 3
     assert L.rebalance(df, 7).rdd.getNumPartitions() == 7
     colocated = L.tag_partition(L.colocate_by_key(df.withColumn("k", F.col("v") % 10), 4, ["k"]))
     assert colocated.groupBy("k").agg(F.countDistinct("partition_id").alias("n")).where("n > 1").count() == 0
