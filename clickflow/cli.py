@@ -34,6 +34,7 @@ def available_jobs() -> dict[str, Callable]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse arguments, run the named job and write its result; returns the exit status."""
     parser = argparse.ArgumentParser(prog="clickflow", description="Run a clickflow log job.")
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("source_dir", nargs="?", help="folder holding visit_log, ad_log and app_log")

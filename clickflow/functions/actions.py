@@ -62,12 +62,15 @@ def basket_size() -> Column:
 
 
 def is_click() -> Column:
+    """True for click actions (a click category other than -1)."""
     return F.col("click_category_id") != F.lit(NO_CLICK)
 
 
 def is_order() -> Column:
+    """True for order actions under the one-kind rule."""
     return action_kind() == F.lit(ORDER)
 
 
 def is_pay() -> Column:
+    """True for payment actions under the one-kind rule."""
     return action_kind() == F.lit(PAY)

@@ -83,6 +83,7 @@ def count_by_key(df: DataFrame, keys: Sequence[str], name: str = "count") -> Dat
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
+    """Rows with duplicates removed (partial aggregation before the shuffle)."""
     return df.distinct()
 
 
@@ -92,6 +93,7 @@ def reduce_all(df: DataFrame, value: Column | str, name: str) -> DataFrame:
 
 
 def count_rows(df: DataFrame, name: str = "count") -> DataFrame:
+    """One row with the number of rows."""
     return df.agg(F.count(F.lit(1)).alias(name))
 
 

@@ -31,10 +31,12 @@ def compact(df: DataFrame, n: int, parallel_upstream: bool = False) -> DataFrame
 
 
 def rebalance(df: DataFrame, n: int) -> DataFrame:
+    """Round-robin over ``n`` partitions: near-equal partition and file sizes."""
     return df.repartition(n)
 
 
 def colocate_by_key(df: DataFrame, n: int, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition on ``keys`` so equal keys share a partition (and a file)."""
     return df.repartition(n, *keys)
 
 
@@ -49,6 +51,7 @@ def partition_by_route(df: DataFrame, n: int, route: Column) -> DataFrame:
 
 
 def tag_partition(df: DataFrame, name: str = "partition_id") -> DataFrame:
+    """Add the number of the partition holding each row."""
     return df.withColumn(name, F.spark_partition_id())
 
 

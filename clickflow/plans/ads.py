@@ -35,11 +35,13 @@ def _counts(clicks: DataFrame, *keys: str) -> DataFrame:
 
 
 def top_ads_per_province(clicks: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` most clicked ads per province; ties by ad id, cut at ``k``."""
     ranked = top_n_per_group(_counts(clicks, "province", "ad_id"), ["province"], [F.desc("click_count"), F.asc("ad_id")], k)
     return ranked.select("province", "ad_id", "click_count", "rank")
 
 
 def top_ads_per_city(clicks: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` most clicked ads per (province, city); ties by ad id."""
     counted = _counts(clicks, "province", "city", "ad_id")
     ranked = top_n_per_group(counted, ["province", "city"], [F.desc("click_count"), F.asc("ad_id")], k)
     return ranked.select("province", "city", "ad_id", "click_count", "rank")
@@ -85,11 +87,13 @@ def numeric_text_order(column: str):
 
 
 def sort_ad_ids_numeric(clicks: DataFrame) -> DataFrame:
+    """Distinct ad ids numbered in numeric order (digit-only ids first)."""
     ids = clicks.select("ad_id").distinct()
     return with_position(ids, numeric_text_order("ad_id")).select("position", "ad_id")
 
 
 def approx_distinct_users_per_province(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct clicking users per province."""
     return clicks.groupBy("province").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users"))
 
 

@@ -26,10 +26,12 @@ def orders(actions: DataFrame) -> DataFrame:
 
 
 def total_ordered_items(actions: DataFrame) -> DataFrame:
+    """Sum of basket sizes over all orders; null without orders."""
     return reduce_all(orders(actions), "basket_size", "total_items")
 
 
 def mean_basket_size_per_city(actions: DataFrame, truncate: bool = False) -> DataFrame:
+    """Per city: item sum, order count and mean basket size (true or truncated)."""
     return mean_by_key(
         orders(actions), ["city_id"], "basket_size", truncate, ("item_sum", "order_count", "mean_size")
     )
@@ -41,6 +43,7 @@ def peak_basket_sum_per_city(actions: DataFrame, zero: int = 0) -> DataFrame:
 
 
 def largest_baskets(actions: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` orders with the most category ids, ties by file and line."""
     ranked = top_rows(orders(actions), [F.desc("basket_size"), F.asc("src_file"), F.asc("line_no")], n, "rank")
     return ranked.select("rank", "src_file", "line_no", "session_id", "basket_size", "order_category_ids")
 

@@ -57,6 +57,7 @@ def ranking() -> list:
 
 
 def top_categories(actions: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` top categories by clicks, orders, payments, then id, with their rank."""
     ranked = top_rows(category_counts(actions), ranking(), n, "rank")
     return ranked.select("rank", "category_id", *COUNT_COLUMNS)
 
@@ -85,10 +86,12 @@ def top_per_top_category(actions: DataFrame, by: str, n: int = 10, k: int = 10)
 
 
 def top_sessions_per_category(actions: DataFrame, n: int = 10, k: int = 10) -> DataFrame:
+    """For each top category, the ``k`` sessions that clicked it most."""
     return top_per_top_category(actions, "session_id", n, k)
 
 
 def top_cities_per_category(actions: DataFrame, n: int = 10, k: int = 10) -> DataFrame:
+    """For each top category, the ``k`` cities that clicked it most."""
     return top_per_top_category(actions, "city_id", n, k)
 
 

@@ -35,6 +35,7 @@ SLICE_CHARS = 15
 
 
 def session_slice(action_time: Column | None = None, chars: int = SLICE_CHARS) -> Column:
+    """The 10-minute slice of an action: a prefix of its time, never null."""
     t = F.col("action_time") if action_time is None else action_time
     return F.coalesce(F.substring(t, 1, chars), F.lit(""))
 
@@ -46,6 +47,7 @@ def session_steps(actions: DataFrame, *extra: str) -> DataFrame:
 
 
 def wanted_hops(spark: SparkSession, path: Sequence[int]) -> DataFrame:
+    """The (from, to) pairs of neighbouring path pages as a small DataFrame."""
     pairs = sorted({(int(a), int(b)) for a, b in zip(path[:-1], path[1:])})
     schema = T.StructType([T.StructField("from_page", T.LongType()), T.StructField("to_page", T.LongType())])
     return spark.createDataFrame(pairs, schema)
@@ -91,6 +93,7 @@ def page_view_counts(actions: DataFrame, path: Sequence[int] = DEFAULT_PATH) ->
 
 
 def page_hop_counts(actions: DataFrame, path: Sequence[int] = DEFAULT_PATH) -> DataFrame:
+    """Counts of the path's wanted hops; hops that never occur have no row."""
     return _hops_with_views(actions, path).select("from_page", "to_page", "hop_count")
 
 

@@ -59,6 +59,7 @@ def route_users(actions: DataFrame, out_dir: str, m: int = 3) -> DataFrame:
 
 
 def tag_actions_with_partition(actions: DataFrame) -> DataFrame:
+    """Each action with the number of the partition that holds it."""
     return tag_partition(actions.select("src_file", "line_no", "session_id"), "partition_id")
 
 
@@ -81,6 +82,7 @@ PAGE_GROUP_SCHEMA = "src_file string, line_no long, page_group long, is_click bo
 
 
 def batch_map_actions(actions: DataFrame, fn=page_group_batches, schema=PAGE_GROUP_SCHEMA) -> DataFrame:
+    """Run a batch function (Arrow in, Arrow out) over the actions."""
     return map_batches(actions.select("src_file", "line_no", "page_id", "click_category_id"), fn, schema)
 
 

@@ -73,6 +73,7 @@ def load_actions_with_counters(lines: DataFrame, actions_dir: str) -> DataFrame:
 
 
 def count_valid_actions(lines: DataFrame) -> DataFrame:
+    """One row: the number of valid action lines, repeats counted."""
     return valid_actions(lines).agg(F.count(F.lit(1)).alias("action_count"))
 
 

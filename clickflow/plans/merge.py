@@ -44,6 +44,7 @@ def daily_counts_table(spark: SparkSession, target_dir: str) -> VersionedTable:
 
 
 def daily_category_counts(actions: DataFrame) -> DataFrame:
+    """Category counts per action date."""
     return _count_kinds(category_contributions(actions, "date"), "date")
 
 

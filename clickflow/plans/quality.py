@@ -17,6 +17,7 @@ from clickflow.sources.lines import VISIT_LOG, read_log
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each distinct raw line text once."""
     return lines.select("value").distinct()
 
 

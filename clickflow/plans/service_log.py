@@ -27,14 +27,17 @@ UPPER_CASE_COMMAND = ("tr", "a-z", "A-Z")
 
 
 def words(lines: DataFrame, separator: str = ASCII_WHITESPACE_RUN) -> DataFrame:
+    """One row per word of every line, split with the trailing-empty rule."""
     return lines.select(F.explode(split_fields(F.col("value"), separator)).alias("word"))
 
 
 def word_count(lines: DataFrame, separator: str = ASCII_WHITESPACE_RUN) -> DataFrame:
+    """Occurrences of each distinct word, split on runs of ASCII whitespace."""
     return words(lines, separator).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def word_count_single_space(lines: DataFrame) -> DataFrame:
+    """Occurrences of each distinct word, split on single spaces."""
     return word_count(lines, SPACE)
 
 
@@ -55,6 +58,7 @@ def search_lines(lines: DataFrame, query: str = "WARN") -> DataFrame:
 
 
 def log_level_counts(lines: DataFrame) -> DataFrame:
+    """Lines per level prefix (null when a line has none)."""
     return lines.groupBy(log_level().alias("level")).agg(F.count(F.lit(1)).alias("line_count"))
 
 

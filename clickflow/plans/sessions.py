@@ -23,6 +23,7 @@ QUANTILES = (0.5, 0.9, 0.99)
 
 
 def session_summary(actions: DataFrame) -> DataFrame:
+    """One row per session: users, time span, size, kinds and distinct pages."""
     kind = action_kind()
     return actions.groupBy("session_id").agg(
         F.countDistinct("user_id").alias("user_count"),

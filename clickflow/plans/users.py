@@ -23,6 +23,7 @@ from clickflow.sources.lines import VISIT_LOG, read_log
 
 
 def actions_per_user(actions: DataFrame) -> DataFrame:
+    """Actions of any kind per user."""
     return count_by_key(actions, ["user_id"], "action_count")
 
 
@@ -58,6 +59,7 @@ def click_and_pay_users(actions: DataFrame) -> DataFrame:
 
 
 def click_never_pay_users(actions: DataFrame) -> DataFrame:
+    """Click rows of users without any payment, one row per click."""
     return subtract_rows(_click_users(actions), _pay_users(actions))
 
 
@@ -77,6 +79,7 @@ def top_search_keywords(actions: DataFrame, n: int = 20) -> DataFrame:
 
 
 def file_latest_action_time(actions: DataFrame) -> DataFrame:
+    """Per source file, the greatest action time it holds."""
     return bucket_max(actions, "src_file", "action_time", "latest_action_time")
 
 

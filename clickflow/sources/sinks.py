@@ -59,6 +59,7 @@ def write_text(df: DataFrame, path: str, column: Column | str = "line") -> str:
 
 
 def read_text_lines(spark: SparkSession, path: str, name: str = "line") -> DataFrame:
+    """Read a text folder back, one row per line in column ``name``."""
     return spark.read.text(path).select(F.col("value").alias(name))
 
 
@@ -75,6 +76,7 @@ def write_records(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def read_records(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a Parquet folder back, with ``schema`` when given."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

@@ -108,6 +108,7 @@ def _snapshot_query(
 
 
 def actions_table(spark: SparkSession, out_dir: str) -> VersionedTable:
+    """The versioned table of typed actions and quarantined lines written by the loaders."""
     return VersionedTable(spark, out_dir, {"rows": ACTION_SCHEMA, "quarantine": QUARANTINE_SCHEMA})
 
 
@@ -182,10 +183,12 @@ def start_text_action_loader(
 
 
 def read_loaded_actions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All typed actions committed by a loader so far."""
     return actions_table(spark, out_dir).read_appended("rows")
 
 
 def read_loaded_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All quarantined lines committed by a loader so far."""
     return actions_table(spark, out_dir).read_appended("quarantine")
 
 
@@ -196,6 +199,7 @@ def start_category_counts(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, available_now: bool = True, interval: str = "10 seconds",
 ) -> StreamingQuery:
+    """Running category counts in state; the full table is published after each epoch."""
     lines = read_line_stream(spark, landing_dir, max_files_per_trigger)
     actions = parse_action_lines(lines).where(F.col("reason").isNull())
     out = VersionedTable(spark, out_dir, CATEGORY_COUNTS_SCHEMA)
@@ -243,6 +247,7 @@ def start_word_count(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, available_now: bool = True, interval: str = "10 seconds",
 ) -> StreamingQuery:
+    """Running word counts in state; the full table is published after each epoch."""
     lines = read_line_stream(spark, landing_dir, max_files_per_trigger)
     out = VersionedTable(spark, out_dir, WORD_COUNT_SCHEMA)
     return _snapshot_query(word_count(lines), out, checkpoint_dir, available_now, interval)
@@ -272,6 +277,7 @@ def start_warn_lines(
 
 
 def read_warn_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The matching lines written so far by the file sink."""
     return spark.read.schema(LINE_SCHEMA).parquet(out_dir)
 
 
@@ -406,4 +412,5 @@ def start_page_hop_counts(
 
 
 def read_page_hop_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest published hop counts."""
     return VersionedTable(spark, out_dir, HOP_SCHEMA).read()
