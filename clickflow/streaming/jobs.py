@@ -294,15 +294,26 @@ SLICE_VALUE_SCHEMA = T.StructType(
 )
 
 
+SLICE_INDEX_SCHEMA = T.StructType(
+    [
+        T.StructField("slices", T.ArrayType(T.StringType())),
+        T.StructField("firsts", T.ArrayType(T.LongType())),
+        T.StructField("lasts", T.ArrayType(T.LongType())),
+    ]
+)
+
+
 class SessionHops(StatefulProcessor):
     """Keeps each session's actions by 10-minute slice; emits changes of wanted hop counts.
 
     State per session is a map from slice to that slice's actions sorted by
-    (time, page), so an epoch reads and rewrites only the slices it touches,
-    however long the session. A late action changes the hops inside its
-    slice and, when it becomes a slice's first or last action or opens a new
-    slice, the hops that link neighbouring slices. The processor emits the
-    difference between the affected hops before and after the epoch.
+    (time, page), plus an index of the session's slices with their first and
+    last page. An epoch reads and rewrites only the slices it touches (a slice
+    new to the session is not read at all) and the index, however long the
+    session. A late action changes the hops inside its slice and, when it
+    becomes a slice's first or last action or opens a new slice, the hops
+    that link neighbouring slices. The processor emits the difference between
+    the affected hops before and after the epoch.
     """
 
     def __init__(self, wanted):
@@ -310,6 +321,7 @@ class SessionHops(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.slices = handle.getMapState("slices", SLICE_KEY_SCHEMA, SLICE_VALUE_SCHEMA)
+        self.index = handle.getValueState("index", SLICE_INDEX_SCHEMA)
 
     def handleInputRows(self, key, rows, timerValues=None):
         import bisect
@@ -317,7 +329,10 @@ class SessionHops(StatefulProcessor):
 
         import pandas as pd
 
-        arrived = pd.concat(list(rows), ignore_index=True)
+        grouped: dict = {}
+        for pdf in rows:
+            for sl, t, p in zip(pdf["slice"], pdf["action_time"], pdf["page_id"]):
+                grouped.setdefault(sl, []).append((t, int(p)))
         delta: Counter = Counter()
 
         def count(pages, sign):
@@ -325,24 +340,21 @@ class SessionHops(StatefulProcessor):
                 if (a, b) in self.wanted:
                     delta[(a, b)] += sign
 
-        stored = {}
+        stored = self.index.get() if self.index.exists() else None
+        old_keys = list(stored[0]) if stored else []
+        ends_before = {s: (int(f), int(l)) for s, f, l in zip(*stored)} if stored else {}
 
-        def items_of(s):
-            if s not in stored:
-                value = self.slices.getValue((s,))
-                stored[s] = list(zip(value[0], (int(p) for p in value[1]))) if value else []
-            return stored[s]
-
-        old_keys = sorted(k[0] for k in self.slices.keys())
         touched = {}
-        for s, part in arrived.groupby("slice"):
-            old = items_of(s)
-            new = sorted(old + list(zip(part["action_time"], (int(p) for p in part["page_id"]))))
-            touched[s] = (old, new)
+        for s, items in grouped.items():
+            old = []
+            if s in ends_before:
+                value = self.slices.getValue((s,))
+                old = list(zip(value[0], (int(p) for p in value[1])))
+            touched[s] = (old, sorted(old + items))
 
-        def ends(s, after):
-            seq = (touched[s][1] if after else touched[s][0]) if s in touched else items_of(s)
-            return seq[0][1], seq[-1][1]
+        ends_after = dict(ends_before)
+        for s, (_, new) in touched.items():
+            ends_after[s] = (new[0][1], new[-1][1])
 
         for old, new in touched.values():
             count([p for _, p in old], -1)
@@ -351,14 +363,17 @@ class SessionHops(StatefulProcessor):
         for a, b in zip(old_keys, old_keys[1:]):
             i = bisect.bisect_right(opened, a)
             if a in touched or b in touched or (i < len(opened) and opened[i] < b):
-                count([ends(a, False)[1], ends(b, False)[0]], -1)
+                count([ends_before[a][1], ends_before[b][0]], -1)
         new_keys = sorted(set(old_keys) | set(touched))
         for a, b in zip(new_keys, new_keys[1:]):
             if a in touched or b in touched:
-                count([ends(a, True)[1], ends(b, True)[0]], +1)
+                count([ends_after[a][1], ends_after[b][0]], +1)
 
         for s, (_, new) in touched.items():
             self.slices.updateValue((s,), ([t for t, _ in new], [p for _, p in new]))
+        self.index.update(
+            (new_keys, [ends_after[s][0] for s in new_keys], [ends_after[s][1] for s in new_keys])
+        )
         out = [(a, b, n) for (a, b), n in delta.items() if n]
         if out:
             yield pd.DataFrame(out, columns=["from_page", "to_page", "delta"])
