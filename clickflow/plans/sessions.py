@@ -50,6 +50,18 @@ def session_page_sequences(actions: DataFrame) -> DataFrame:
     return joined.select("session_id", pages.alias("pages"), F.size(pages).cast("long").alias("action_count"))
 
 
+def session_length_histogram(actions: DataFrame, width: int = 10) -> DataFrame:
+    """Sessions counted by length in actions, in bins ``[bin_start, bin_end]`` of ``width`` lengths.
+
+    A bounded summary of session sizes: two partial aggregates, one per
+    session and one per bin, however long the longest session is.
+    """
+    lengths = actions.groupBy("session_id").agg(F.count(F.lit(1)).alias("length"))
+    start = ((F.col("length") - 1) / F.lit(width)).cast("long") * F.lit(width) + F.lit(1)
+    binned = lengths.groupBy(start.alias("bin_start")).agg(F.count(F.lit(1)).alias("sessions"))
+    return binned.select("bin_start", (F.col("bin_start") + F.lit(width - 1)).alias("bin_end"), "sessions")
+
+
 def approx_session_length_quantiles(actions: DataFrame, quantiles=QUANTILES, accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles of actions per session (rank error at most 1/accuracy)."""
     lengths = actions.groupBy("session_id").agg(F.count(F.lit(1)).alias("length"))
@@ -72,6 +84,10 @@ def session_page_sequences_from_logs(spark: SparkSession, source_dir: str) -> Da
     return session_page_sequences(_actions(spark, source_dir))
 
 
+def session_length_histogram_from_logs(spark: SparkSession, source_dir: str, width: int = 10) -> DataFrame:
+    return session_length_histogram(_actions(spark, source_dir), width)
+
+
 def approx_session_length_quantiles_from_logs(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_session_length_quantiles(_actions(spark, source_dir))
 
@@ -92,3 +108,9 @@ FROM k GROUP BY session_id"""
 SESSION_PAGE_SEQUENCES_SQL = f"""WITH {ACTIONS_CTE}
 SELECT session_id, list(page_id ORDER BY action_time, page_id) AS pages, CAST(count(*) AS BIGINT) AS action_count
 FROM actions GROUP BY session_id"""
+
+SESSION_LENGTH_HISTOGRAM_SQL = f"""WITH {ACTIONS_CTE},
+lengths AS (SELECT session_id, count(*) AS length FROM actions GROUP BY session_id)
+SELECT CAST((length - 1) // 10 * 10 + 1 AS BIGINT) AS bin_start, CAST((length - 1) // 10 * 10 + 10 AS BIGINT) AS bin_end,
+       CAST(count(*) AS BIGINT) AS sessions
+FROM lengths GROUP BY 1, 2"""

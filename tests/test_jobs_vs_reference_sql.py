@@ -34,7 +34,7 @@ JOBS = [
     ]),
     (conversion, ["page_view_counts", "page_hop_counts", "page_conversion", "page_conversion_per_day",
                   "session_page_hops_all"]),
-    (sessions, ["session_summary", "session_page_sequences"]),
+    (sessions, ["session_summary", "session_page_sequences", "session_length_histogram"]),
     (ads, [
         "top_ads_per_province", "top_ads_per_city", "hourly_ad_clicks_per_province", "province_ad_lists",
         "file_province_arrays", "sort_ad_ids_numeric", "export_ad_counts_sequence_file", "rebalance_ad_log",
