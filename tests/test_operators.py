@@ -285,3 +285,11 @@ def test_custom_aggregate_matches_builtin_mean(spark):
     )
     want = {r["k"]: r["m"] for r in df.groupBy("k").agg(F.avg("v").alias("m")).collect()}
     assert {r["k"]: pytest.approx(want[r["k"]]) for r in got.collect()} == {k: pytest.approx(v) for k, v in want.items()}
+
+
+def test_positions_and_zip_on_empty_input(spark):
+    empty = spark.createDataFrame([], "k int")
+    assert R.with_position(empty, ["k"]).count() == 0
+    assert J.zip_by_position(empty, ["k"], empty.withColumnRenamed("k", "j"), ["j"]).count() == 0
+    assert R.top_rows(empty, ["k"], 3).count() == 0
+    assert A.reduce_all(empty, "k", "s").first()["s"] is None
