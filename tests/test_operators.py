@@ -293,3 +293,9 @@ def test_positions_and_zip_on_empty_input(spark):
     assert J.zip_by_position(empty, ["k"], empty.withColumnRenamed("k", "j"), ["j"]).count() == 0
     assert R.top_rows(empty, ["k"], 3).count() == 0
     assert A.reduce_all(empty, "k", "s").first()["s"] is None
+
+
+def test_route_rule_ignores_sign(spark):
+    df = spark.createDataFrame([(v,) for v in (-6, -4, -3, 0, 3, 4, None)], "u long")
+    got = dict((r["u"], r["route"]) for r in df.select("u", L.route_by_rule(F.col("u"), 3).alias("route")).collect())
+    assert got == {-6: 0, -4: 1, -3: 0, 0: 0, 3: 0, 4: 1, None: 0}
