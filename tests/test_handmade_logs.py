@@ -75,3 +75,25 @@ def test_top_ads_per_province(spark):
     assert got == [
         ("north", "ad-a", 1, 2), ("north", "ad-b", 1, 3), ("north", "ad-d", 2, 1), ("south-east", "ad-a", 1, 1)
     ]
+
+
+def test_late_lines_by_file_date(spark):
+    from clickflow.plans.quality import late_actions
+
+    line = "{d}_1_s_1_{d} 10:00:00_null_-1_-1_null_null_null_null_1"
+    # Made-up action lines in files of various dates.
+    rows = [
+        ("v/dt=2026-04-03/a.log", 1, line.format(d="2026-04-01")),
+        ("v/dt=2026-04-01/a.log", 2, line.format(d="2026-04-01")),
+        ("v/dt=2026-02-30/a.log", 3, line.format(d="2026-02-01")),
+        ("v/a.log", 4, line.format(d="2026-04-01")),
+        ("v/dt=2026-04-02/x/dt=2026-05-01/a.log", 5, line.format(d="2026-04-01")),
+        ("v/dt=2026-04-09/a.log", 6, line.format(d="2026-4-01")),
+        ("v/dt=2026-03-01/a.log", 7, line.format(d="2026-02-27")),
+    ]
+    got = sorted(tuple(r) for r in late_actions(valid_actions(spark.createDataFrame(rows, LINE_SCHEMA))).collect())
+    assert got == [
+        ("v/dt=2026-03-01/a.log", 7, "2026-02-27", "2026-03-01", 2),
+        ("v/dt=2026-04-02/x/dt=2026-05-01/a.log", 5, "2026-04-01", "2026-04-02", 1),
+        ("v/dt=2026-04-03/a.log", 1, "2026-04-01", "2026-04-03", 2),
+    ]
