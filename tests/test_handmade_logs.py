@@ -97,3 +97,25 @@ def test_late_lines_by_file_date(spark):
         ("v/dt=2026-04-02/x/dt=2026-05-01/a.log", 5, "2026-04-01", "2026-04-02", 1),
         ("v/dt=2026-04-03/a.log", 1, "2026-04-01", "2026-04-03", 2),
     ]
+
+
+def test_repeated_lines_keep_the_first_copy(spark):
+    from clickflow.plans.quality import dedup_actions, distinct_lines, duplicate_lines
+
+    a = ACTIONS[0]
+    # Made-up deliveries: the same line three times across files, an invalid line twice.
+    rows = [
+        ("v/dt=2024-03-02/h2.log", 1, a),
+        ("v/dt=2024-03-01/h1.log", 9, a),
+        ("v/dt=2024-03-01/h1.log", 3, a),
+        ("v/dt=2024-03-01/h1.log", 4, ACTIONS[1]),
+        ("v/dt=2024-03-01/h1.log", 5, "broken"),
+        ("v/dt=2024-03-02/h2.log", 2, "broken"),
+    ]
+    lines = spark.createDataFrame(rows, LINE_SCHEMA)
+    assert sorted(tuple(r) for r in duplicate_lines(lines).collect()) == [
+        (a, 3, "v/dt=2024-03-01/h1.log", 3), ("broken", 2, "v/dt=2024-03-01/h1.log", 5)
+    ]
+    kept = sorted((r["src_file"], r["line_no"]) for r in dedup_actions(lines).collect())
+    assert kept == [("v/dt=2024-03-01/h1.log", 3), ("v/dt=2024-03-01/h1.log", 4)]
+    assert distinct_lines(lines).count() == 3
