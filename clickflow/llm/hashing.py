@@ -18,6 +18,7 @@ SPACE[[9, 10, 11, 12, 13, 32]] = True
 PIECE = 1 << 16
 
 _BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 _POWERS: dict[int, np.ndarray] = {}
 
 
@@ -38,6 +39,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def distinct(x: np.ndarray) -> np.ndarray:
+    """The different values of ``x``, sorted."""
+    x = np.sort(x)
+    return x[np.concatenate([[True], x[1:] != x[:-1]])] if len(x) else x
+
+
 def pieces(text: bytes) -> Iterator[np.ndarray]:
     """``text`` in pieces of about PIECE bytes that end at white space; a longer word stays whole."""
     data, start = np.frombuffer(text, dtype=np.uint8), 0
@@ -56,7 +63,9 @@ def word_hashes(text: bytes) -> np.ndarray:
     for data in pieces(text):
         # a word's hash is the sum of byte * base ** place in the word: a difference of prefix sums, moved to place 0
         sums = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * _powers(_BASE, len(data)))])
-        edges = np.flatnonzero(np.diff(SPACE[data], prepend=True, append=True))
+        blank = np.ones(len(data) + 2, dtype=bool)
+        blank[1:-1] = SPACE[data]
+        edges = np.flatnonzero(blank[1:] != blank[:-1])
         starts, ends = edges[::2], edges[1::2]
-        found.append(mix((sums[ends] - sums[starts]) * _powers(pow(_BASE, -1, 1 << 64), len(data))[starts]))
+        found.append(mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data))[starts]))
     return np.concatenate(found)

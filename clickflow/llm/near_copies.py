@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from clickflow.llm.batches import map_rows
 from clickflow.llm.components import connected_components
-from clickflow.llm.hashing import mix, word_hashes
+from clickflow.llm.hashing import distinct, mix, word_hashes
 from clickflow.llm.tables import read_table
 from clickflow.sources.sinks import ensure_checkpoint_dir
 
@@ -51,7 +51,7 @@ def shingles(text: str | None) -> np.ndarray:
     total = np.full(count, min(len(words), WORDS), dtype=np.uint64)
     for place, factor in zip(range(min(len(words), WORDS)), _PLACE_FACTORS, strict=False):
         total += words[place : place + count] * factor
-    return np.unique(mix(total))
+    return distinct(mix(total))
 
 
 def _set_key(found: np.ndarray) -> int:
@@ -141,8 +141,16 @@ def _can_be_alike(a: str, b: str) -> Column:
     return (SHARE[1] * least >= SHARE[0] * most) & (later >= needed) & (common >= needed)
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of classes whose whole sets are alike."""
+def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of classes whose whole sets are alike.
+
+    Only classes in a pair have their sets made again, each from one of its documents.
+    """
+    pairs = pairs.checkpoint()
+    paired = pairs.select("a").union(pairs.select("b")).distinct().toDF("class").join(classes.select("class", "key"), "class")
+    chosen = texts.join(paired, "key").dropDuplicates(["key"]).select("class", "text")
+    sets = map_rows(chosen, lambda: lambda text: (shingles(text).view(np.int64),), {"grams": ("array<long>", pa.list_(pa.int64()))})
+    sets = sets.checkpoint()
     both = pairs.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     union = F.size("grams_a") + F.size("grams_b") - shared
@@ -176,7 +184,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     ).checkpoint()
     classes = described.where("n_shingles > 0").groupBy("class").agg(
         F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"), F.first("parts").alias("parts")
-    )
+    ).checkpoint()
 
     # the hub of an n-gram is the class in whose prefix it comes first
     first = Window.partitionBy("gram").orderBy("place", "class").rowsBetween(Window.unboundedPreceding, 0)
@@ -184,19 +192,13 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     followers = listed.where("class <> hub.class").distinct().checkpoint()
     members = followers.select("gram", "place", "class").union(followers.select("gram", "hub.place", "hub.class")).distinct()
 
-    # of the classes that share a prefix n-gram, the text of one document each
-    chosen = members.select("class").distinct().join(classes, "class").select("class", "key")
-    texts = docs.select(key, text_col).join(chosen, "key").select("class", text_col).dropDuplicates(["class"])
-    sets = map_rows(
-        texts, lambda: lambda text: (shingles(text).view(np.int64),), {"grams": ("array<long>", pa.list_(pa.int64()))}
-    ).checkpoint()
-
     known = members.join(classes.drop("key"), "class").checkpoint()
     side = F.struct("class", "place", "n_shingles", "parts")
     hubs = followers.select("gram", F.col("hub.class").alias("class")).distinct().join(known, ["gram", "class"])
     with_hub = known.select("gram", side.alias("x")).join(hubs.select("gram", side.alias("y")), "gram")
     pairs = with_hub.where((F.col("x.class") != F.col("y.class")) & _can_be_alike("x", "y"))
-    links = _links(_as_pairs(pairs), sets).checkpoint()
+    texts = docs.select(key, F.col(text_col).alias("text"))
+    links = _links(_as_pairs(pairs), classes, texts).checkpoint()
 
     roots = connected_components(links).select(F.col("node").alias("class"), "root")
     rooted = known.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
@@ -206,7 +208,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rest = apart.join(apart.withColumnRenamed("x", "y"), "gram").where(
         (F.col("x.class") < F.col("y.class")) & (F.col("x.root") != F.col("y.root")) & _can_be_alike("x", "y")
     )
-    all_links = links.union(_links(_as_pairs(rest), sets))
+    all_links = links.union(_links(_as_pairs(rest), classes, texts))
     return _label(described, connected_components(all_links))
 
 
