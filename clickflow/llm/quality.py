@@ -24,7 +24,8 @@ from clickflow.llm.hashing import SPACE, mix, pieces, word_hashes
 from clickflow.llm.tables import read_table
 
 BUCKET_BITS = 17
-GRAM_LENGTHS = (3, 4)
+#: Lengths of the character n-grams in bytes, each with a factor that spreads them over the buckets.
+GRAM_FACTORS = {3: 0x9E3779B1, 4: 0x85EBCA6B}
 #: A word that equals the one this many words before is a feature of its own, whatever the word.
 REPEAT_DISTANCES = (1, 2, 3)
 #: Every text is filled up with so many features without weight: a few words alone don't decide.
@@ -41,29 +42,23 @@ THRESHOLD = 0.3
 
 
 def text_features(text: str) -> np.ndarray:
-    """Buckets of all features of ``text``; an n-gram holds a blank at its ends only."""
+    """Buckets of all features of ``text``; a character n-gram holds a blank at its ends only."""
     data = text.encode()
     words = word_hashes(data)
-    found = [words]
-    for distance in REPEAT_DISTANCES:
-        again = np.count_nonzero(words[distance:] == words[:-distance])
-        found.append(mix(np.full(again, distance, dtype=np.uint64)))
+    repeats = [np.count_nonzero(words[d:] == words[:-d]) for d in REPEAT_DISTANCES]
+    whole = np.concatenate([words, mix(np.repeat(np.array(REPEAT_DISTANCES, dtype=np.uint64), repeats))])
+    found = [(whole >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]
     for piece in pieces(data):
-        padded = np.concatenate([[32], piece, [32]]).astype(np.uint64)
-        blank = SPACE[padded.astype(np.uint8)]
+        padded = np.full(len(piece) + 2, 32, dtype=np.uint32)
+        padded[1:-1] = piece
+        blank = SPACE[padded]
         padded[blank] = 32
-        for n in GRAM_LENGTHS:
-            count = len(padded) - n + 1
-            if count < 1:
-                continue
-            gram = np.full(count, n, dtype=np.uint64)
-            inside = np.ones(count, dtype=bool)
-            for i in range(n):
-                gram = (gram << np.uint64(8)) | padded[i : i + count]
-                if 0 < i < n - 1:
-                    inside &= ~blank[i : i + count]
-            found.append(mix(gram[inside]))
-    return (np.concatenate(found) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+        gram, inside = (padded[:-1] << np.uint32(8)) | padded[1:], np.ones(len(padded) - 1, dtype=bool)
+        for n, factor in GRAM_FACTORS.items():
+            gram = (gram[:-1] << np.uint32(8)) | padded[n - 1 :]
+            inside = inside[:-1] & ~blank[n - 2 : -1]
+            found.append(((gram[inside] * np.uint32(factor)) >> np.uint32(32 - BUCKET_BITS)).astype(np.int64))
+    return np.concatenate(found)
 
 
 class QualityModel(NamedTuple):
