@@ -103,13 +103,13 @@ def count_table(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, counts: np.ndarray, text_col: str) -> DataFrame:
-    """(gram, place, class) for the prefix of each set; a task gives the prefix of equal sets once."""
+    """(gram, place, n_shingles, class) for the prefix of each set; a task gives the prefix of equal sets once."""
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rarity, seen = shared.value, set()
         for batch in batches:
-            grams, sizes, keys = [], [], []
+            grams, lengths, sizes, keys = [], [], [], []
             for text in batch.column(0).to_pylist():
                 found = shingles(text)
                 key = _set_key(found)
@@ -118,43 +118,58 @@ def _prefixes(docs: DataFrame, counts: np.ndarray, text_col: str) -> DataFrame:
                 seen.add(key)
                 length = len(found) - -(-SHARE[0] * len(found) // SHARE[1]) + 1
                 grams.append(found[np.lexsort((found, rarity[_bucket(found)]))[:length]])
-                sizes.append(length)
+                lengths.append(length)
+                sizes.append(len(found))
                 keys.append(key)
             if keys:
-                places = np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(grams).view(np.int64)), pa.array(places), pa.array(np.repeat(np.array(keys), sizes))],
-                    names=["gram", "place", "class"],
-                )
+                places = np.concatenate([np.arange(n, dtype=np.int32) for n in lengths])
+                columns = [np.concatenate(grams).view(np.int64), places]
+                columns += [np.repeat(np.array(values, dtype=kind), lengths) for values, kind in ((sizes, np.int32), (keys, np.int64))]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "place", "n_shingles", "class"])
 
-    return docs.select(text_col).where(F.col(text_col).isNotNull()).mapInArrow(prefixes, "gram long, place int, class long")
+    return docs.select(text_col).where(F.col(text_col).isNotNull()).mapInArrow(
+        prefixes, "gram long, place int, n_shingles int, class long"
+    )
+
+
+def _needed(a: Column, b: Column) -> Column:
+    """Shared n-grams that sets of sizes ``a`` and ``b`` have at least if they are alike."""
+    return F.ceil(SHARE[0] * (a + b) / F.lit(sum(SHARE)))
 
 
-def _can_be_alike(a: str, b: str) -> Column:
-    """Length, positional and suffix filter for sets ``a`` and ``b`` that share the n-gram at their ``place``."""
-    size = {side: F.col(f"{side}.n_shingles") for side in (a, b)}
-    least, most = F.least(*size.values()), F.greatest(*size.values())
-    needed = F.ceil(SHARE[0] * (size[a] + size[b]) / F.lit(sum(SHARE)))
-    # if this is the first shared n-gram, all others come later in both sets
-    later = F.least(*[size[side] - F.col(f"{side}.place") for side in (a, b)])
-    common = F.aggregate(F.zip_with(f"{a}.parts", f"{b}.parts", lambda m, n: F.least(m, n)), F.lit(0), lambda total, n: total + n)
-    return (SHARE[1] * least >= SHARE[0] * most) & (later >= needed) & (common >= needed)
+def _candidates(met: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different classes ``x`` and ``y`` that met at an n-gram and pass the length and positional filters.
+
+    Each pair comes once, whatever the number of n-grams at which it met.
+    """
+    x, y = (F.col(f"{side}.n_shingles") for side in "xy")
+    alike_in_length = SHARE[1] * F.least(x, y) >= SHARE[0] * F.greatest(x, y)
+    # at the first n-gram that two sets share, all others that they share come later in both
+    later = F.least(x - F.col("x.place"), y - F.col("y.place"))
+    ends = F.col("x.class"), F.col("y.class")
+    possible = met.where((ends[0] != ends[1]) & alike_in_length & (later >= _needed(x, y)))
+    return possible.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
 
 def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of classes whose whole sets are alike.
+    """The candidate pairs whose whole sets are alike.
 
-    Only classes in a pair have their sets made again, each from one of its documents.
+    The suffix filter compares how many n-grams two sets have in each of a few parts. The sets that
+    pass are made again, each from the text of one of its documents, and intersected.
     """
-    pairs = pairs.checkpoint()
+    sides = [classes.select(F.col("class").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("parts").alias(f"parts_{c}")) for c in "ab"]
+    common = F.aggregate(F.zip_with("parts_a", "parts_b", lambda m, n: F.least(m, n)), F.lit(0), lambda total, n: total + n)
+    pairs = pairs.join(sides[0], "a").join(sides[1], "b").where(common >= _needed(F.col("n_a"), F.col("n_b"))).select("a", "b").checkpoint()
+
     paired = pairs.select("a").union(pairs.select("b")).distinct().toDF("class").join(classes.select("class", "key"), "class")
     chosen = texts.join(paired, "key").dropDuplicates(["key"]).select("class", "text")
-    sets = map_rows(chosen, lambda: lambda text: (shingles(text).view(np.int64),), {"grams": ("array<long>", pa.list_(pa.int64()))})
-    sets = sets.checkpoint()
+    sets = map_rows(
+        chosen, lambda: lambda text: (shingles(text).view(np.int64),), {"grams": ("array<long>", pa.list_(pa.int64()))}
+    ).checkpoint()
     both = pairs.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     union = F.size("grams_a") + F.size("grams_b") - shared
-    return both.where(SHARE[1] * shared >= SHARE[0] * union).select("a", "b")
+    return both.where(SHARE[1] * shared >= SHARE[0] * union).select("a", "b").checkpoint()
 
 
 def _keys(docs: DataFrame, id_col: str, text_col: str) -> Column:
@@ -187,35 +202,21 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     ).checkpoint()
 
     # the hub of an n-gram is the class in whose prefix it comes first
+    member = F.struct("place", "class", "n_shingles")
     first = Window.partitionBy("gram").orderBy("place", "class").rowsBetween(Window.unboundedPreceding, 0)
-    listed = _prefixes(docs, count_table(docs, text_col), text_col).withColumn("hub", F.first(F.struct("place", "class")).over(first))
-    followers = listed.where("class <> hub.class").distinct().checkpoint()
-    members = followers.select("gram", "place", "class").union(followers.select("gram", "hub.place", "hub.class")).distinct()
-
-    known = members.join(classes.drop("key"), "class").checkpoint()
-    side = F.struct("class", "place", "n_shingles", "parts")
-    hubs = followers.select("gram", F.col("hub.class").alias("class")).distinct().join(known, ["gram", "class"])
-    with_hub = known.select("gram", side.alias("x")).join(hubs.select("gram", side.alias("y")), "gram")
-    pairs = with_hub.where((F.col("x.class") != F.col("y.class")) & _can_be_alike("x", "y"))
+    listed = _prefixes(docs, count_table(docs, text_col), text_col).select("gram", member.alias("x"), F.first(member).over(first).alias("y"))
+    met = listed.where("x.class <> y.class").checkpoint()
     texts = docs.select(key, F.col(text_col).alias("text"))
-    links = _links(_as_pairs(pairs), classes, texts).checkpoint()
+    links = _links(_candidates(met), classes, texts)
 
+    # what is left are pairs from different components that share an n-gram
     roots = connected_components(links).select(F.col("node").alias("class"), "root")
-    rooted = known.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
-    open_grams = rooted.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("gram")
-    side = F.struct("class", "place", "n_shingles", "parts", "root")
-    apart = rooted.join(open_grams, "gram").select("gram", side.alias("x")).checkpoint()
-    rest = apart.join(apart.withColumnRenamed("x", "y"), "gram").where(
-        (F.col("x.class") < F.col("y.class")) & (F.col("x.root") != F.col("y.root")) & _can_be_alike("x", "y")
-    )
-    all_links = links.union(_links(_as_pairs(rest), classes, texts))
-    return _label(described, connected_components(all_links))
-
-
-def _as_pairs(met: DataFrame) -> DataFrame:
-    """Each pair of classes once, whatever the number of n-grams at which they met."""
-    ends = F.col("x.class"), F.col("y.class")
-    return met.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+    members = met.select("gram", "x.*").union(met.select("gram", "y.*")).distinct()
+    rooted = members.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
+    mixed = rooted.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("gram")
+    apart = rooted.join(mixed, "gram").select("gram", F.struct("place", "class", "n_shingles", "root").alias("x")).checkpoint()
+    rest = apart.join(apart.withColumnRenamed("x", "y"), "gram").where("x.class < y.class and x.root <> y.root")
+    return _label(described, connected_components(links.union(_links(_candidates(rest), classes, texts))))
 
 
 def _label(described: DataFrame, roots: DataFrame) -> DataFrame:
