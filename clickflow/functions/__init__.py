@@ -1,22 +1 @@
 """Column expressions: splitting, strict parsing, action kinds and log levels."""
-
-from clickflow.functions.actions import action_kind, basket_size, category_ids
-from clickflow.functions.logs import log_level
-from clickflow.functions.splitting import ASCII_WHITESPACE_RUN, COMMA, SPACE, UNDERSCORE, split_fields
-from clickflow.functions.validation import is_ascii_digits, is_long_text, parse_iso_date, parse_long
-
-__all__ = [
-    "ASCII_WHITESPACE_RUN",
-    "COMMA",
-    "SPACE",
-    "UNDERSCORE",
-    "action_kind",
-    "basket_size",
-    "category_ids",
-    "is_ascii_digits",
-    "is_long_text",
-    "log_level",
-    "parse_iso_date",
-    "parse_long",
-    "split_fields",
-]

@@ -37,11 +37,6 @@ def group_by_key(df: DataFrame, keys: Sequence[str], value: str, name: str = "va
     return df.groupBy(*keys).agg(F.transform(F.array_sort(items), lambda s: s["v"]).alias(name))
 
 
-def reduce_by_key(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Sum one or several measures per key."""
-    return df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
-
-
 def fold_by_key(df: DataFrame, keys: Sequence[str], value: str, zero: int = 0, name: str | None = None) -> DataFrame:
     """Keyed sum starting from ``zero`` once per key (``zero`` should be neutral).
 
@@ -82,21 +77,11 @@ def count_by_key(df: DataFrame, keys: Sequence[str], name: str = "count") -> Dat
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Rows with duplicates removed (partial aggregation before the shuffle)."""
-    return df.distinct()
-
-
 def reduce_all(df: DataFrame, value: Column | str, name: str) -> DataFrame:
     """Global sum; null on empty input, as in SQL."""
     return df.agg(F.sum(_c(value)).alias(name))
 
 
-def count_rows(df: DataFrame, name: str = "count") -> DataFrame:
-    """One row with the number of rows."""
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
 def aggregate_all(df: DataFrame, value: Column | str, bucket: Column | str, zero: int, name: str) -> DataFrame:
     """Two-level total: each bucket's partial is ``zero + sum``, then ``zero + sum(partials)``.
 
@@ -109,11 +94,6 @@ def aggregate_all(df: DataFrame, value: Column | str, bucket: Column | str, zero
     return per_bucket.agg((F.lit(zero) + F.coalesce(F.sum("_partial"), F.lit(0))).cast("long").alias(name))
 
 
-def fold_all(df: DataFrame, value: Column | str, bucket: Column | str, zero: int, name: str) -> DataFrame:
-    """:func:`aggregate_all` with the same function (sum) at both levels."""
-    return aggregate_all(df, value, bucket, zero, name)
-
-
 def bucket_arrays(
     df: DataFrame, bucket: str, order: str, value: str, name: str = "values"
 ) -> DataFrame:

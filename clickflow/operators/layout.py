@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,8 +52,3 @@ def partition_by_route(df: DataFrame, n: int, route: Column) -> DataFrame:
 def tag_partition(df: DataFrame, name: str = "partition_id") -> DataFrame:
     """Add the number of the partition holding each row."""
     return df.withColumn(name, F.spark_partition_id())
-
-
-def reuse_table(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
-    """Keep ``df`` for several jobs; spills to disk and is rebuilt from lineage if lost."""
-    return df.persist(level)

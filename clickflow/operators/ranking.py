@@ -52,21 +52,6 @@ def take_n(df: DataFrame, order: Sequence[Column | str], n: int, position: str =
     return top_rows(df, order, n, position).withColumn(position, F.col(position).cast("long"))
 
 
-def first_row(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """The first row of ``order``; no row on empty input."""
-    return df.orderBy(*_cols(order)).limit(1)
-
-
-def take_ordered(df: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
-    """Top ``n`` by ``order`` without a full sort (per-task top-k, then a merge)."""
-    return df.orderBy(*_cols(order)).limit(n)
-
-
-def sort_by(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Global sort on computed or multi-column keys (range-partitioned)."""
-    return df.orderBy(*_cols(order))
-
-
 def with_position(
     df: DataFrame,
     order: Sequence[Column | str],
@@ -76,13 +61,11 @@ def with_position(
     """Add ``name`` = 1-based place of each row in the total ``order``.
 
     The result stays range-partitioned and sorted on ``order``, so writing it
-    produces files that are in order. Unless ``partitions`` is given, the
-    range count is the larger of the shuffle partition setting and the
-    number of input splits, so range partitions grow with the input rather
-    than staying fixed as data grows.
+    produces files that are in order. Unless ``partitions`` is given, there
+    are as many ranges as shuffle partitions.
     """
     spark = df.sparkSession
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _cols(order)
     ensure_checkpoint_dir(spark)
     ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).checkpoint(eager=True)

@@ -84,23 +84,32 @@ def cogroup_tagged(
     return rows.groupBy(*keys).agg(collect(sides[0], names[0]), collect(sides[1], names[1]))
 
 
+def _renamed(table: DataFrame, on: Sequence[str]) -> tuple[list[Column], Column]:
+    """The ``on`` columns of ``table`` under new names, and the null-safe condition that matches them."""
+    return [table[c].alias(f"_on_{c}") for c in on], reduce(
+        lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_on_{c}")) for c in on]
+    )
+
+
 def keep_matching(rows: DataFrame, keys: DataFrame, on: Sequence[str], small: bool = False) -> DataFrame:
-    """Rows whose ``on`` columns occur in ``keys`` (left semi join).
+    """Rows whose ``on`` columns occur in ``keys`` (left semi join; null matches null).
 
     Pass ``small=True`` only when ``keys`` has a proven size bound (a top-n, a
     literal list); otherwise the planner decides at run time from its size.
     """
-    k = keys.select(*on)
-    return rows.join(F.broadcast(k) if small else k, list(on), "left_semi")
+    columns, matches = _renamed(keys, on)
+    k = keys.select(*columns)
+    return rows.join(F.broadcast(k) if small else k, matches, "left_semi")
 
 
 def lookup_with_default(
     rows: DataFrame, table: DataFrame, on: Sequence[str], value: str, default, small: bool = False
 ) -> DataFrame:
-    """Add ``value`` looked up in ``table`` by ``on``, or ``default`` where missing."""
-    t = table.select(*on, F.col(value).alias("_looked_up"))
-    joined = rows.join(F.broadcast(t) if small else t, list(on), "left")
-    return joined.withColumn(value, F.coalesce(F.col("_looked_up"), F.lit(default))).drop("_looked_up")
+    """Add ``value`` looked up in ``table`` by ``on`` (null matches null), or ``default`` where missing."""
+    columns, matches = _renamed(table, on)
+    t = table.select(*columns, F.col(value).alias("_looked_up"))
+    joined = rows.join(F.broadcast(t) if small else t, matches, "left")
+    return joined.select(*[c for c in rows.columns if c != value], F.coalesce("_looked_up", F.lit(default)).alias(value))
 
 
 def zip_by_position(
@@ -123,16 +132,6 @@ def zip_by_position(
     return joined.select(F.coalesce(check.cast("long"), pos).alias(position), *cols)
 
 
-def union_all(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Concatenate by column name, keeping duplicates."""
-    return left.unionByName(right)
-
-
-def intersect_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Distinct rows present on both sides (nulls compare equal)."""
-    return left.intersect(right)
-
-
 def subtract_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     """Left rows, duplicates kept, whose full value is absent from ``right``.
 

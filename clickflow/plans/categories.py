@@ -16,12 +16,12 @@ session costs one row per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.actions import CLICK, ORDER, PAY, action_kind, category_ids, is_click
 from clickflow.operators.ranking import top_n_per_group, top_rows
-from clickflow.operators.relational import cogroup_tagged, inner_join, zip_by_position
+from clickflow.operators.relational import cogroup_tagged, zip_by_position
 from clickflow.plans.sql_common import CONTRIBUTIONS_CTE
 from clickflow.sources.actions import valid_actions
 from clickflow.sources.lines import VISIT_LOG, read_log
@@ -71,15 +71,14 @@ def top_categories_per_day(actions: DataFrame, n: int = 10) -> DataFrame:
 def top_per_top_category(actions: DataFrame, by: str, n: int = 10, k: int = 10) -> DataFrame:
     """For each of the top ``n`` categories, the ``k`` values of ``by`` with most clicks on it.
 
-    One scan: contributions are counted per (category, ``by``) once; the
-    category totals (for the top n) and the click counts (for the per-category
-    ranking) are both read from that aggregate, whose shuffle Spark reuses.
+    One scan: contributions are counted per (category, ``by``) and checkpointed.
+    The category totals (for the top n) and the click counts (for the
+    per-category ranking) are both read from that table.
     """
-    per = _count_kinds(category_contributions(actions, by), by)
+    ensure_checkpoint_dir(actions.sparkSession)
+    per = _count_kinds(category_contributions(actions, by), by).checkpoint()
     totals = per.groupBy("category_id").agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
     top = top_rows(totals, ranking(), n, "rank").select("category_id")
-    # An inner join with the broadcast top n (a semi join would be pushed below
-    # the aggregate and split the plan into two scans of the log).
     clicks = per.where(F.col("click_count") > 0).join(F.broadcast(top), "category_id")
     ranked = top_n_per_group(clicks, ["category_id"], [F.desc("click_count"), F.asc(by)], k)
     return ranked.select("category_id", by, "click_count", "rank")
@@ -98,15 +97,13 @@ def top_cities_per_category(actions: DataFrame, n: int = 10, k: int = 10) -> Dat
 def category_city_clicks_with_pays(actions: DataFrame) -> DataFrame:
     """Clicks per (category, city) for categories that were also paid, with the pay count.
 
-    Both sides come from one count per (category, city) over a single scan:
-    the clicks are its rows, the payment totals its sums per category.
+    Clicks and payments are counted per (category, city) in one scan; a category's
+    payments are then summed over the rows of its cities.
     """
     per = _count_kinds(category_contributions(actions, "city_id"), "city_id")
-    left = per.where(F.col("click_count") > 0).select("category_id", "city_id", "click_count")
-    right = (
-        per.groupBy("category_id").agg(F.sum("pay_count").alias("pay_count")).where(F.col("pay_count") > 0)
-    )
-    return inner_join(left, right, ["category_id"]).select("category_id", "city_id", "click_count", "pay_count")
+    paid = F.sum("pay_count").over(Window.partitionBy("category_id"))
+    both = per.select("category_id", "city_id", "click_count", paid.alias("pay_count"))
+    return both.where((F.col("click_count") > 0) & (F.col("pay_count") > 0))
 
 
 def category_click_order_cities(actions: DataFrame) -> DataFrame:

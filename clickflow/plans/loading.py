@@ -1,13 +1,11 @@
 """Load jobs: raw log lines to typed tables, with a quarantine for bad lines.
 
-Each job parses the lines once. The parsed rows are persisted (memory, then
-local disk) for the two writes, typed rows and quarantined rows, so the raw
-input is read once; a lost executor's share is rebuilt from lineage.
+Each job writes typed rows in one pass over the lines and quarantined rows in a
+second. Reading a log twice is cheaper than holding all of it between the two.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,39 +17,35 @@ from clickflow.sources.ads import AD_COLUMNS, AD_SCHEMA, parse_ad_lines
 from clickflow.sources.lines import AD_LOG, VISIT_LOG, read_log
 from clickflow.sources.sinks import new_output_dir, read_records, write_records
 
+QUARANTINE_COLUMNS = ("src_file", "line_no", "value", "reason")
+
 
 def load_user_actions(lines: DataFrame, actions_dir: str, quarantine_dir: str) -> DataFrame:
-    """Write the typed actions and the quarantined lines; return the actions read back."""
-    parsed = parse_action_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_records(parsed.where(F.col("reason").isNull()).select(*ACTION_COLUMNS), actions_dir)
-        write_records(
-            parsed.where(F.col("reason").isNotNull()).select("src_file", "line_no", "value", "reason"),
-            quarantine_dir,
-        )
-    finally:
-        parsed.unpersist()
+    """Write the typed actions and, in a second pass, the quarantined lines; return the actions read back."""
+    parsed = parse_action_lines(lines)
+    write_records(parsed.where(F.col("reason").isNull()).select(*ACTION_COLUMNS), actions_dir)
+    write_records(
+        parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS),
+        quarantine_dir,
+    )
     return read_records(lines.sparkSession, actions_dir, ACTION_SCHEMA)
 
 
 def load_ad_clicks(lines: DataFrame, clicks_dir: str, quarantine_dir: str) -> DataFrame:
     """Write the typed clicks and the lines with fewer than five fields; return the clicks."""
-    parsed = parse_ad_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_records(parsed.where("valid").select(*AD_COLUMNS), clicks_dir)
-        write_records(
-            parsed.where(~F.col("valid")).select(
-                "src_file", "line_no", "value", F.lit("too_few_fields").alias("reason")
-            ),
-            quarantine_dir,
-        )
-    finally:
-        parsed.unpersist()
+    parsed = parse_ad_lines(lines)
+    write_records(parsed.where("valid").select(*AD_COLUMNS), clicks_dir)
+    write_records(
+        parsed.where(~F.col("valid")).select(
+            "src_file", "line_no", "value", F.lit("too_few_fields").alias("reason")
+        ),
+        quarantine_dir,
+    )
     return read_records(lines.sparkSession, clicks_dir, AD_SCHEMA)
 
 
-def load_actions_with_counters(lines: DataFrame, actions_dir: str) -> DataFrame:
-    """Write the typed actions and count total, valid and invalid lines in the same pass.
+def load_actions_with_counters(lines: DataFrame, actions_dir: str, quarantine_dir: str) -> DataFrame:
+    """Load as :func:`load_user_actions` does, and count total, valid and invalid lines while writing the actions.
 
     The counts are observed metrics of the write job itself, gathered in the
     stage that writes, so retried tasks are not counted twice.
@@ -64,6 +58,7 @@ def load_actions_with_counters(lines: DataFrame, actions_dir: str) -> DataFrame:
         valid_lines=F.count_if(F.col("reason").isNull()),
     )
     write_records(watched.where(F.col("reason").isNull()).select(*ACTION_COLUMNS), actions_dir)
+    write_records(parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS), quarantine_dir)
     m = obs.get
     total, valid = int(m.get("total_lines", 0) or 0), int(m.get("valid_lines", 0) or 0)
     schema = T.StructType(
@@ -101,10 +96,12 @@ def load_ad_clicks_from_logs(
 
 
 def load_actions_with_counters_from_logs(
-    spark: SparkSession, source_dir: str, actions_dir: str | None = None
+    spark: SparkSession, source_dir: str, actions_dir: str | None = None, quarantine_dir: str | None = None
 ) -> DataFrame:
     return load_actions_with_counters(
-        read_log(spark, source_dir, VISIT_LOG), actions_dir or new_output_dir(spark, "actions-counted")
+        read_log(spark, source_dir, VISIT_LOG),
+        actions_dir or new_output_dir(spark, "actions-counted"),
+        quarantine_dir or new_output_dir(spark, "actions-counted-quarantine"),
     )
 
 

@@ -16,32 +16,26 @@ from pyspark.sql import functions as F
 from clickflow.functions.actions import NO_LIST, is_click, is_pay
 from clickflow.operators.aggregates import bucket_max, count_by_key
 from clickflow.operators.ranking import top_rows, with_position
-from clickflow.operators.relational import subtract_rows
 from clickflow.plans.sql_common import ACTIONS_CTE
 from clickflow.sources.actions import valid_actions
 from clickflow.sources.lines import VISIT_LOG, read_log
 
+#: Rows that one array is expanded to at most.
+_EXPAND = 1_000
+
 
 def actions_per_user(actions: DataFrame) -> DataFrame:
     """Actions of any kind per user."""
     return count_by_key(actions, ["user_id"], "action_count")
 
 
-def _click_users(actions: DataFrame) -> DataFrame:
-    return actions.where(is_click()).select("user_id")
-
-
-def _pay_users(actions: DataFrame) -> DataFrame:
-    return actions.where(is_pay()).select("user_id")
-
 
 def union_click_pay_users(actions: DataFrame) -> DataFrame:
     """Users of all click and all payment actions, duplicates kept.
 
     An action is one kind only, so the concatenation of the two sides is the
     actions that are either; one filter reads the log once instead of a union
-    of two scans (:func:`clickflow.operators.relational.union_all` is the
-    general form).
+    of two scans.
     """
     return actions.where(is_click() | is_pay()).select("user_id")
 
@@ -49,8 +43,7 @@ def union_click_pay_users(actions: DataFrame) -> DataFrame:
 def click_and_pay_users(actions: DataFrame) -> DataFrame:
     """Distinct users with at least one click and one payment.
 
-    One partially aggregated pass per user instead of intersecting two scans
-    (:func:`clickflow.operators.relational.intersect_distinct` is the general form).
+    One partially aggregated pass per user instead of intersecting two scans.
     """
     per_user = actions.groupBy("user_id").agg(
         F.count_if(is_click()).alias("_clicks"), F.count_if(is_pay()).alias("_pays")
@@ -59,8 +52,20 @@ def click_and_pay_users(actions: DataFrame) -> DataFrame:
 
 
 def click_never_pay_users(actions: DataFrame) -> DataFrame:
-    """Click rows of users without any payment, one row per click."""
-    return subtract_rows(_click_users(actions), _pay_users(actions))
+    """Click rows of users without any payment, one row per click.
+
+    Clicks and payments are counted per user in one scan, and the clicks of users who never paid are
+    then expanded again, in blocks, so that no array grows with a user's number of clicks.
+    """
+    counts = actions.groupBy("user_id").agg(
+        F.count_if(is_click()).alias("_clicks"), F.count_if(is_pay()).alias("_pays")
+    )
+    last_block = F.floor((F.col("_clicks") - 1) / F.lit(_EXPAND))
+    blocks = counts.where((F.col("_clicks") > 0) & (F.col("_pays") == 0)).select(
+        "user_id", "_clicks", F.explode(F.sequence(F.lit(0).cast("long"), last_block)).alias("_block")
+    )
+    rows_left = F.least(F.lit(_EXPAND).cast("long"), F.col("_clicks") - F.col("_block") * _EXPAND)
+    return blocks.select("user_id", F.explode(F.sequence(F.lit(1).cast("long"), rows_left)).alias("_row")).select("user_id")
 
 
 def city_action_counts_desc(actions: DataFrame) -> DataFrame:

@@ -1,44 +1 @@
 """Sources and sinks: raw log lines, typed action and ad tables, output folders."""
-
-from clickflow.sources.actions import (
-    ACTION_COLUMNS,
-    ACTION_SCHEMA,
-    invalid_action_lines,
-    parse_action_lines,
-    valid_actions,
-)
-from clickflow.sources.ads import AD_COLUMNS, invalid_ad_lines, parse_ad_lines, valid_ad_clicks
-from clickflow.sources.lines import (
-    AD_LOG,
-    APP_LOG,
-    LINE_SCHEMA,
-    VISIT_LOG,
-    from_collection,
-    log_path,
-    number_range,
-    read_log,
-    read_log_lines,
-    read_text,
-)
-
-__all__ = [
-    "ACTION_COLUMNS",
-    "ACTION_SCHEMA",
-    "AD_COLUMNS",
-    "AD_LOG",
-    "APP_LOG",
-    "LINE_SCHEMA",
-    "VISIT_LOG",
-    "from_collection",
-    "invalid_action_lines",
-    "invalid_ad_lines",
-    "log_path",
-    "number_range",
-    "parse_action_lines",
-    "parse_ad_lines",
-    "read_log",
-    "read_log_lines",
-    "read_text",
-    "valid_actions",
-    "valid_ad_clicks",
-]

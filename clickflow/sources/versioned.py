@@ -14,8 +14,6 @@ a replayed stream epoch needs. Only one writer may work on a table at a time.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,21 +33,13 @@ class VersionedTable:
     def _data(self, part: str, version: int) -> str:
         return f"{self.root}/data/{part}/version={version}"
 
-    def _no_commits_yet(self) -> bool:
-        """True when the commit folder is a local path that does not exist yet (no read needed)."""
-        path = f"{self.root}/commits"
-        if "://" in path and not path.startswith("file:"):
-            return False
-        local = path[len("file:"):] if path.startswith("file:") else path
-        return not os.path.isdir(local.replace("///", "/", 1) if local.startswith("///") else local)
-
     def latest_version(self, below: int | None = None) -> int:
         """The highest committed version (below ``below`` if given); 0 if none."""
-        if self._no_commits_yet():
-            return 0
         try:
             commits = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/commits")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return 0
         if below is not None:
             commits = commits.where(F.col("version") < F.lit(below))

@@ -32,113 +32,73 @@ def sorted_rows(df):
 # --- joins and set operations ----------------------------------------------------
 
 
-def test_inner_join_and_cogroup(spark):
-    left = pairs(spark, [(1, "a"), (4, "b"), (6, "ac")], "int", "string")
-    right = pairs(spark, [(1, "c"), (4, "d"), (5, "ac")], "int", "string")
-    joined = J.inner_join(left, right.withColumnRenamed("v", "w"), ["k"])
-    assert sorted_rows(joined) == [(1, "a", "c"), (4, "b", "d")]
-    grouped = J.cogroup(left, right, ["k"], "v", "v")
-    assert sorted_rows(grouped) == [(1, ["a"], ["c"]), (4, ["b"], ["d"]), (5, [], ["ac"]), (6, ["ac"], [])]
+def test_inner_join_and_cogroup_with_null_and_repeated_keys(spark):
+    stock = pairs(spark, [("tea", 12), (None, 5), ("salt", 7), ("tea", 20)])
+    price = pairs(spark, [("tea", 3), (None, 9), ("oil", 40)])
+    joined = J.inner_join(stock, price.withColumnRenamed("v", "w"), ["k"])
+    assert sorted_rows(joined) == sorted([(None, 5, 9), ("tea", 12, 3), ("tea", 20, 3)], key=repr)
+    grouped = {r[0]: (sorted(r[1]), sorted(r[2])) for r in J.cogroup(stock, price, ["k"], "v", "v").collect()}
+    assert grouped == {"tea": ([12, 20], [3]), None: ([5], [9]), "salt": ([7], []), "oil": ([], [40])}
 
 
-def test_join_repeated_keys_multiply(spark):
-    items = [("a", 1), ("a", 2), ("b", 1), ("c", 2), ("b", 3)]
-    joined = J.inner_join(pairs(spark, items), pairs(spark, items).withColumnRenamed("v", "w"), ["k"])
-    counts = {k: n for k, n in joined.groupBy("k").count().collect()}
-    assert counts == {"a": 4, "b": 4, "c": 1}
+def test_subtract_keeps_left_duplicates_and_matches_nulls(spark):
+    left = ints(spark, [50, 50, 61, None, 72])
+    assert sorted_rows(J.subtract_rows(left, ints(spark, [61, None, 99]))) == [(50,), (50,), (72,)]
+    assert sorted_rows(J.subtract_rows(left.where("v > 99"), left)) == []
 
 
-def test_null_keys_match(spark):
-    left = pairs(spark, [(None, 1), ("x", 2)])
-    right = pairs(spark, [(None, 3)]).withColumnRenamed("v", "w")
-    assert sorted_rows(J.inner_join(left, right, ["k"])) == [(None, 1, 3)]
-
-
-def test_set_operations(spark):
-    a, b = ints(spark, [1, 2, 3, 4]), ints(spark, list(range(3, 10)))
-    assert J.union_all(a, b).count() == 11
-    assert sorted_rows(J.intersect_distinct(a, b)) == [(3,), (4,)]
-    assert sorted_rows(J.subtract_rows(a, b)) == [(1,), (2,)]
-
-
-def test_subtract_keeps_left_duplicates_and_nulls(spark):
-    left = ints(spark, [1, 1, 2, 3, 3, None])
-    right = ints(spark, [3, None])
-    assert sorted_rows(J.subtract_rows(left, right)) == [(1,), (1,), (2,)]
-
-
-def test_zip_by_position(spark):
-    z = J.zip_by_position(ints(spark, [1, 2, 3, 4], "a"), ["a"], ints(spark, [3, 4, 5, 6], "b"), ["b"])
-    assert sorted_rows(z) == [(1, 1, 3), (2, 2, 4), (3, 3, 5), (4, 4, 6)]
-    bad = J.zip_by_position(ints(spark, [1, 2, 3, 4], "a"), ["a"], ints(spark, [4, 5], "b"), ["b"])
+def test_zip_by_position_orders_both_sides_and_refuses_unequal_lengths(spark):
+    late, early = ints(spark, [30, 10, 20], "a"), ints(spark, [700, 900, 800], "b")
+    assert sorted_rows(J.zip_by_position(late, ["a"], early, ["b"])) == [(1, 10, 700), (2, 20, 800), (3, 30, 900)]
     with pytest.raises(Exception):
-        bad.collect()
-
+        J.zip_by_position(late, ["a"], early.where("b < 900"), ["b"]).collect()
 
-def test_keep_matching(spark):
-    rows = pairs(spark, [("a", 1), ("b", 2), ("a", 3), (None, 4)])
-    keys = spark.createDataFrame([("a",), ("c",)], "k string")
-    assert sorted_rows(J.keep_matching(rows, keys, ["k"], small=True)) == [("a", 1), ("a", 3)]
-    assert sorted_rows(J.keep_matching(rows, keys, ["k"])) == [("a", 1), ("a", 3)]
 
-
-def test_lookup_with_default(spark):
-    rows = ints(spark, [1, 2], "k")
-    table = spark.createDataFrame([(1, 10)], "k int, x int")
-    assert sorted_rows(J.lookup_with_default(rows, table, ["k"], "x", 0, small=True)) == [(1, 10), (2, 0)]
+@pytest.mark.parametrize("small", [True, False])
+def test_lookups_match_null_keys(spark, small):
+    rows = pairs(spark, [("x", 1), (None, 2), ("y", 3)])
+    table = spark.createDataFrame([("x", 10), (None, 20), ("z", 30)], "k string, n int")
+    assert sorted_rows(J.keep_matching(rows, table, ["k"], small=small)) == sorted([("x", 1), (None, 2)], key=repr)
+    found = J.lookup_with_default(rows, table, ["k"], "n", 0, small=small)
+    assert sorted_rows(found) == sorted([("x", 1, 10), (None, 2, 20), ("y", 3, 0)], key=repr)
 
 
 # --- aggregates ----------------------------------------------------------------------
 
 
-def test_keyed_aggregates(spark):
-    df = pairs(spark, [("a", 1), ("b", 2), ("a", 3), ("c", 1), ("b", 3)])
-    assert sorted_rows(A.reduce_by_key(df, ["k"], ["v"])) == [("a", 4), ("b", 5), ("c", 1)]
-    assert sorted_rows(A.count_by_key(df, ["k"])) == [("a", 2), ("b", 2), ("c", 1)]
-    assert sorted_rows(A.group_by_key(pairs(spark, [("a", 2), ("a", 1), ("b", 1)]), ["k"], "v")) == [
-        ("a", [1, 2]), ("b", [1])
-    ]
-    folded = A.fold_by_key(pairs(spark, [("a", 2), ("b", 3), ("c", 4), ("a", 6)]), ["k"], "v", 0)
-    assert sorted_rows(folded) == [("a", 8), ("b", 3), ("c", 4)]
+def test_keyed_aggregates_keep_the_null_key(spark):
+    df = pairs(spark, [("n", 40), (None, 1), ("n", 2), (None, 1), ("m", 0)])
+    assert sorted_rows(A.count_by_key(df, ["k"])) == sorted([("n", 2), (None, 2), ("m", 1)], key=repr)
+    assert sorted_rows(A.group_by_key(df, ["k"], "v")) == sorted([("n", [2, 40]), (None, [1, 1]), ("m", [0])], key=repr)
+    assert sorted_rows(A.fold_by_key(df, ["k"], "v", 0)) == sorted([("n", 42), (None, 2), ("m", 0)], key=repr)
 
 
-def test_means(spark):
-    df = pairs(spark, [("a", 88), ("a", 91), ("a", 95), ("b", 95), ("b", 93), ("b", 98), ("c", 4)])
-    got = {r["k"]: r["mean"] for r in A.mean_by_key(df, ["k"], "v").collect()}
-    assert got == {"a": pytest.approx(274 / 3), "b": pytest.approx(286 / 3), "c": 4.0}
-    t = pairs(spark, [("a", 1), ("a", 2), ("b", 1), ("c", 2), ("b", 3)])
-    assert {r["k"]: r["mean"] for r in A.mean_by_key(t, ["k"], "v", truncate=True).collect()} == {
-        "a": 1.0, "b": 2.0, "c": 2.0
-    }
+def test_means_true_and_truncated(spark):
+    df = pairs(spark, [("p", 7), ("p", 8), ("q", -3), ("q", -4), ("r", 6)])
+    means = lambda truncate: {r["k"]: r["mean"] for r in A.mean_by_key(df, ["k"], "v", truncate=truncate).collect()}
+    assert means(False) == {"p": 7.5, "q": -3.5, "r": 6.0}
+    assert means(True) == {"p": 7.0, "q": -3.0, "r": 6.0}
 
 
-def test_bucketed_aggregates(spark):
+def test_bucketed_aggregates_apply_the_start_value_per_bucket(spark):
     df = spark.createDataFrame(
-        [("a", 1, 0), ("a", 2, 1), ("a", 3, 1), ("c", 1, 2), ("b", 3, 2)], "k string, v int, bucket int"
-    )
-    assert sorted_rows(A.aggregate_by_key(df, ["k"], "v", "bucket", 10, "s")) == [("a", 20), ("b", 10), ("c", 10)]
-    df0 = spark.createDataFrame(
-        [("a", 1, 0), ("a", 2, 1), ("b", 1, 1), ("c", 2, 2), ("b", 3, 2)], "k string, v int, bucket int"
+        [("s", 9, 0), ("s", 4, 0), ("s", 30, 5), ("t", 2, 5)], "k string, v int, bucket int"
     )
-    assert sorted_rows(A.aggregate_by_key(df0, ["k"], "v", "bucket", 0, "s")) == [("a", 3), ("b", 4), ("c", 2)]
-    four = spark.createDataFrame([(i, i - 1) for i in range(1, 5)], "v int, bucket int")
-    assert A.aggregate_all(four, "v", "bucket", 0, "t").first()["t"] == 10
-    assert A.aggregate_all(four, "v", "bucket", 10, "t").first()["t"] == 60
-    assert A.fold_all(four, "v", "bucket", 10, "t").first()["t"] == 60
-    two = spark.createDataFrame([(1, 0, 1), (2, 0, 2), (3, 1, 1), (4, 1, 2)], "v int, bucket int, o int")
-    assert sorted_rows(A.bucket_arrays(two, "bucket", "o", "v")) == [(0, [1, 2]), (1, [3, 4])]
-    assert sorted_rows(A.bucket_max(two, "bucket", "v", "m")) == [(0, 2), (1, 4)]
-
-
-def test_global_aggregates_and_observation(spark):
-    df = ints(spark, [1, 2, 3, 4])
-    assert A.reduce_all(df, "v", "s").first()["s"] == 10
-    assert A.count_rows(df).first()["count"] == 4
-    assert A.reduce_all(df.where("v > 9"), "v", "s").first()["s"] is None
-    watched, obs = A.observed(pairs(spark, [("a", 1), ("a", 2), ("a", 4)]), "sum", total=F.sum("v"))
+    assert sorted_rows(A.aggregate_by_key(df, ["k"], "v", "bucket", 0, "peaks")) == [("s", 39), ("t", 2)]
+    assert sorted_rows(A.aggregate_by_key(df, ["k"], "v", "bucket", 20, "peaks")) == [("s", 50), ("t", 20)]
+    # two buckets and the final sum each start from 100
+    assert A.aggregate_all(df, "v", "bucket", 100, "total").first()["total"] == 45 + 300
+    assert sorted_rows(A.bucket_arrays(df, "bucket", "v", "k")) == [(0, ["s", "s"]), (5, ["t", "s"])]
+    assert sorted_rows(A.bucket_max(df, "bucket", "v", "most")) == [(0, 9), (5, 30)]
+
+
+def test_global_sum_and_observation(spark):
+    df = pairs(spark, [("u", 15), ("w", None), ("w", 6)])
+    assert A.reduce_all(df, "v", "s").first()["s"] == 21
+    assert A.reduce_all(df.where("v > 99"), "v", "s").first()["s"] is None
+    watched, obs = A.observed(df, "sum", total=F.sum("v"))
     watched.write.format("noop").mode("overwrite").save()
-    assert obs.get["total"] == 7
-    assert sorted_rows(A.distinct_rows(ints(spark, [1, 2, 3, 4, 3, 5, 1, 6]))) == [(i,) for i in range(1, 7)]
+    assert obs.get["total"] == 21
 
 
 def test_count_pivot_fills_zero(spark):
@@ -148,22 +108,17 @@ def test_count_pivot_fills_zero(spark):
 
 
 def test_group_by_expression(spark):
-    got = A.group_by_expr(ints(spark, [1, 2, 3, 4]), F.col("v") % 2, "parity", ["v"])
-    assert sorted((r["parity"], [x["v"] for x in r["rows"]]) for r in got.collect()) == [(0, [2, 4]), (1, [1, 3])]
+    got = A.group_by_expr(ints(spark, [105, 23, 210, 44]), F.col("v") % 5, "rest", ["v"])
+    assert {r["rest"]: sorted(x["v"] for x in r["rows"]) for r in got.collect()} == {0: [105, 210], 3: [23], 4: [44]}
 
 
 # --- ordering ----------------------------------------------------------------------------
 
 
-def test_sorts_and_limits(spark):
-    df = ints(spark, [1, 2, 3, 4])
-    assert [r["v"] for r in R.take_ordered(df, [F.desc("v")], 1).collect()] == [4]
-    assert [tuple(r) for r in R.take_n(df, ["v"], 1).collect()] == [(1, 1)]
-    assert [r["v"] for r in R.first_row(df, ["v"]).collect()] == [1]
-    assert R.first_row(df.where("v > 9"), ["v"]).count() == 0
-    texts = spark.createDataFrame([(t,) for t in ["1", "22", "12", "2", "3"]], "t string")
-    ordered = R.sort_by(texts, [F.col("t").cast("int")])
-    assert [r["t"] for r in ordered.collect()] == ["1", "2", "3", "12", "22"]
+def test_take_n_numbers_the_first_rows(spark):
+    df = ints(spark, [17, 5, 5, 11])
+    assert [tuple(r) for r in R.take_n(df, ["v"], 3).collect()] == [(5, 1), (5, 2), (11, 3)]
+    assert R.take_n(df.where("v > 99"), ["v"], 3).count() == 0
 
 
 def test_top_n_per_group_cuts_ties(spark):
@@ -221,7 +176,6 @@ def test_layout_keeps_rows(spark):
     routed = L.tag_partition(L.partition_by_route(df, 2, L.route_by_rule(F.col("v"), 3)))
     bad = routed.where(((F.col("v") % 3 == 0) & (F.col("partition_id") != 0)) | ((F.col("v") % 3 != 0) & (F.col("partition_id") != 1)))
     assert bad.count() == 0
-    assert sorted_rows(L.reuse_table(df)) == sorted_rows(df)
 
 
 def test_samples_stay_within_bounds(spark):
@@ -252,9 +206,9 @@ def test_map_batches_and_row_function(spark):
 
 
 def test_pipe_command(spark):
-    df = spark.createDataFrame([("hello",), ("how",), ("are",), ("you",)], "w string").repartition(2)
-    got = sorted(r["line"] for r in U.pipe_command(df, "w", ["sed", "s/^/>>>/"]).collect())
-    assert got == [">>>are", ">>>hello", ">>>how", ">>>you"]
+    df = spark.createDataFrame([("one line",), ("",), ("naïve  text",)], "w string").repartition(2)
+    got = sorted(r["line"] for r in U.pipe_command(df, "w", ["sed", "s/$/;/"]).collect())
+    assert got == [";", "naïve  text;", "one line;"]
     with pytest.raises(Exception):
         U.pipe_command(df, "w", ["false"]).collect()
 

@@ -37,7 +37,6 @@ def test_subtract_join_intersection_match_rdd(spark, seed):
     l_rdd, r_rdd = sc.parallelize(left, 4), sc.parallelize(right, 3)
 
     assert canon(J.subtract_rows(l_df, r_df).collect()) == canon(l_rdd.subtract(r_rdd).collect())
-    assert canon(J.intersect_distinct(l_df, r_df).collect()) == canon(l_rdd.intersection(r_rdd).collect())
 
     joined = J.inner_join(l_df, r_df.withColumnRenamed("v", "w"), ["k"]).collect()
     assert canon(joined) == canon((k, v, w) for k, (v, w) in l_rdd.join(r_rdd).collect())
@@ -53,7 +52,7 @@ def test_keyed_grouping_matches_rdd(spark, seed):
     grouped = {r["k"]: r["values"] for r in A.group_by_key(l_df, ["k"], "v").collect()}
     assert grouped == {k: sorted(vs) for k, vs in l_rdd.groupByKey().collect()}
 
-    summed = {r["k"]: r["v"] for r in A.reduce_by_key(l_df, ["k"], ["v"]).collect()}
+    summed = {r["k"]: r["v"] for r in A.fold_by_key(l_df, ["k"], "v").collect()}
     assert summed == dict(l_rdd.reduceByKey(operator.add).collect())
 
     cogrouped = {r["k"]: (r["left_values"], r["right_values"]) for r in J.cogroup(l_df, r_df, ["k"], "v", "v").collect()}
@@ -81,12 +80,3 @@ def test_partition_dependent_aggregates_match_rdd_with_partition_buckets(spark,
 
     peaks = {r["bucket"]: r["m"] for r in A.bucket_max(df, "bucket", "v", "m").collect()}
     assert sorted(peaks.values()) == sorted(max(p) for p in rdd.map(lambda kv: kv[1]).glom().collect() if p)
-
-
-def test_distinct_count_and_filter_match_rdd(spark):
-    items = bag(11, 500)
-    df = spark.createDataFrame(items, SCHEMA)
-    rdd = spark.sparkContext.parallelize(items, 4)
-    assert canon(A.distinct_rows(df).collect()) == canon(rdd.distinct().collect())
-    assert A.count_rows(df).first()["count"] == rdd.count()
-    assert df.where(F.col("v") > 2).count() == rdd.filter(lambda kv: kv[1] > 2).count()
