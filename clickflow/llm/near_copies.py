@@ -39,6 +39,9 @@ SLICE_BITS = 12
 #: Parts that a set is divided into for the suffix filter.
 PARTS = 16
 
+#: Keys are looked up in a broadcast table of at most this many hash buckets before texts are shuffled.
+KEY_BUCKETS = 1 << 22
+
 _PLACE_FACTORS = mix(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -132,6 +135,17 @@ def _prefixes(docs: DataFrame, counts: np.ndarray, text_col: str) -> DataFrame:
     )
 
 
+def _maybe_among(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The ``rows`` whose ``key`` may be in ``keys``, or with ``left_anti`` those whose key surely isn't.
+
+    Rows and keys meet by hash bucket, so what is broadcast has a fixed largest size. With many more
+    keys than buckets most rows may be among them; the exact join that follows then does the work.
+    """
+    bucket = lambda key: F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS))
+    buckets = keys.select(bucket("key").cast("int").alias("bucket")).distinct()
+    return rows.join(F.broadcast(buckets), bucket("key") == F.col("bucket"), how)
+
+
 def _needed(a: Column, b: Column) -> Column:
     """Shared n-grams that sets of sizes ``a`` and ``b`` have at least if they are alike."""
     return F.ceil(SHARE[0] * (a + b) / F.lit(sum(SHARE)))
@@ -161,8 +175,8 @@ def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     common = F.aggregate(F.zip_with("parts_a", "parts_b", lambda m, n: F.least(m, n)), F.lit(0), lambda total, n: total + n)
     pairs = pairs.join(sides[0], "a").join(sides[1], "b").where(common >= _needed(F.col("n_a"), F.col("n_b"))).select("a", "b").checkpoint()
 
-    paired = pairs.select("a").union(pairs.select("b")).distinct().toDF("class").join(classes.select("class", "key"), "class")
-    chosen = texts.join(paired, "key").dropDuplicates(["key"]).select("class", "text")
+    paired = pairs.select("a").union(pairs.select("b")).distinct().toDF("class").join(classes.select("class", "key"), "class").checkpoint()
+    chosen = _maybe_among(texts, paired).join(paired, "key").dropDuplicates(["key"]).select("class", "text")
     sets = map_rows(
         chosen, lambda: lambda text: (shingles(text).view(np.int64),), {"grams": ("array<long>", pa.list_(pa.int64()))}
     ).checkpoint()
@@ -242,9 +256,14 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with the smallest id; repeated rows go, too."""
-    copies = _grouped(docs, id_col, text_col).where("key <> first").select("key").distinct()
-    kept = docs.select("*", _keys(docs, id_col, text_col)).join(copies, "key", "left_anti")
-    return kept.dropDuplicates(["key"]).select(*docs.columns)
+    grouped = _grouped(docs, id_col, text_col).checkpoint()
+    copies = grouped.where("key <> first").select("key").distinct().checkpoint()
+    repeated = grouped.groupBy("key").count().where("count > 1").select("key")
+    doubtful = copies.union(repeated).checkpoint()
+    keyed = docs.select("*", _keys(docs, id_col, text_col))
+    # most documents are not in doubt and stay where they are
+    kept = _maybe_among(keyed, doubtful).join(copies, "key", "left_anti").dropDuplicates(["key"])
+    return kept.unionByName(_maybe_among(keyed, doubtful, "left_anti")).select(*docs.columns)
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
