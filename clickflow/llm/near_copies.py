@@ -169,7 +169,7 @@ def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     """The candidate pairs whose whole sets are alike.
 
     The suffix filter compares how many n-grams two sets have in each of a few parts. The sets that
-    pass are made again, each from the text of one of its documents, and intersected.
+    pass are made again, each from the text of one of its documents, and compared.
     """
     sides = [classes.select(F.col("class").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("parts").alias(f"parts_{c}")) for c in "ab"]
     common = F.aggregate(F.zip_with("parts_a", "parts_b", lambda m, n: F.least(m, n)), F.lit(0), lambda total, n: total + n)
@@ -177,13 +177,19 @@ def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
 
     paired = pairs.select("a").union(pairs.select("b")).distinct().toDF("class").join(classes.select("class", "key"), "class").checkpoint()
     chosen = _maybe_among(texts, paired).join(paired, "key").dropDuplicates(["key"]).select("class", "text")
-    sets = map_rows(
-        chosen, lambda: lambda text: (shingles(text).view(np.int64),), {"grams": ("array<long>", pa.list_(pa.int64()))}
-    ).checkpoint()
-    both = pairs.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")
-    shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    union = F.size("grams_a") + F.size("grams_b") - shared
-    return both.where(SHARE[1] * shared >= SHARE[0] * union).select("a", "b").checkpoint()
+    # texts travel, not sets: they take less room, and a set is quickly made from its text
+    both = pairs.join(chosen.toDF("a", "text_a"), "a").join(chosen.toDF("b", "text_b"), "b")
+
+    def compare():
+        def alike(text_a, text_b):
+            a, b = shingles(text_a), shingles(text_b)
+            union = len(distinct(np.concatenate([a, b])))
+            return (SHARE[1] * (len(a) + len(b) - union) >= SHARE[0] * union,)
+
+        return alike
+
+    compared = map_rows(both.select(F.struct("a", "b").alias("pair"), "text_a", "text_b"), compare, {"alike": ("boolean", pa.bool_())})
+    return compared.where("alike").select("pair.*").checkpoint()
 
 
 def _keys(docs: DataFrame, id_col: str, text_col: str) -> Column:
