@@ -123,20 +123,19 @@ def train_on_tables(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROW
 
     def counter():
         def count(text, quality):
-            buckets, counts = np.unique(text_features(text), return_counts=True)
-            return quality, buckets.astype("<i4").tobytes(), counts.astype("<i4").tobytes()
+            features = text_features(text)
+            buckets, counts = np.unique(features, return_counts=True)
+            shares = counts / (len(features) + BLANK_FEATURES)
+            return quality, buckets.astype("<i4").tobytes(), shares.astype("<f4").tobytes()
 
         return count
 
-    fields = {"quality": ("int", pa.int32()), "buckets": ("binary", pa.binary()), "counts": ("binary", pa.binary())}
-    found = sorted(map_rows(texts.select("doc_id", "text", "quality"), counter, fields).limit(2 * rows).collect())
-    samples, truth = [], []
-    for row in found:
-        counts = np.frombuffer(row["counts"], dtype="<i4")
-        if len(counts):
-            samples.append((np.frombuffer(row["buckets"], dtype="<i4"), counts / (counts.sum() + BLANK_FEATURES)))
-            truth.append(row["quality"])
-    return train(samples, truth)
+    fields = {"quality": ("int", pa.int32()), "buckets": ("binary", pa.binary()), "shares": ("binary", pa.binary())}
+    counted = map_rows(texts.select("doc_id", "text", "quality"), counter, fields)
+    found = sorted(counted.where(F.length("buckets") > 0).limit(2 * rows).collect())
+    # views of what was collected: the driver holds it once
+    samples = [(np.frombuffer(row["buckets"], dtype="<i4"), np.frombuffer(row["shares"], dtype="<f4")) for row in found]
+    return train(samples, [row["quality"] for row in found])
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
