@@ -2,6 +2,11 @@
 
     spark-submit -m clickflow <job> <source_dir> <output_dir>
     python -m clickflow --list
+    python -m clickflow line_table <text_dir> <tables_dir>/visit_log.parquet
+    python -m clickflow merge_daily_category_counts <source_dir> <output_dir> --target <table_dir>
+
+``line_table`` turns the text files of one log into the table that the other
+jobs read. ``--target`` names the lasting table that a merge adds to.
 
 Jobs are the ``<job>_from_logs(spark, source_dir)`` functions of
 :mod:`clickflow.plans`. The session is taken as configured by the launcher
@@ -12,6 +17,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 import pkgutil
 import sys
 from collections.abc import Callable
@@ -39,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("source_dir", nargs="?", help="folder holding visit_log, ad_log and app_log")
     parser.add_argument("output_dir", nargs="?", help="new folder for the result (Parquet)")
+    parser.add_argument("--target", help="folder of the table that a merge job keeps up to date")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
 
@@ -51,10 +58,14 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see --list")
 
+    options = {"target_dir": args.target} if args.target else {}
+    if not options.keys() <= inspect.signature(jobs[args.job]).parameters.keys():
+        parser.error(f"{args.job} keeps no table, so it takes no --target")
+
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"clickflow-{args.job}").getOrCreate()
-    result = jobs[args.job](spark, args.source_dir)
+    result = jobs[args.job](spark, args.source_dir, **options)
     result.write.mode("errorifexists").parquet(args.output_dir)
     return 0
 

@@ -83,7 +83,7 @@ def contains_text(query: str) -> Callable[..., Column]:
 
 def table_function(handler: type, return_type: T.StructType | str):
     """A user-defined table function from a class with ``eval`` yielding tuples."""
-    return F.udtf(handler, returnType=return_type)
+    return F.udtf(handler, returnType=return_type, useArrow=True)
 
 
 class OrderItems:

@@ -8,13 +8,14 @@ on nothing else (not on how Spark splits the input).
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.actions import basket_size, is_click, is_order
 from clickflow.operators.aggregates import aggregate_all, aggregate_by_key, mean_by_key, reduce_all
 from clickflow.operators.ranking import top_rows
-from clickflow.operators.udf import ORDER_ITEMS_SCHEMA, OrderItems, table_function
+from clickflow.operators.udf import ORDER_ITEMS_SCHEMA, OrderItems, custom_aggregate, table_function
 from clickflow.plans.sql_common import ACTIONS_CTE, duck_split
 from clickflow.sources.actions import parse_action_lines, valid_actions
 from clickflow.sources.lines import VISIT_LOG, read_log
@@ -42,6 +43,35 @@ def peak_basket_sum_per_city(actions: DataFrame, zero: int = 0) -> DataFrame:
     return aggregate_by_key(orders(actions), ["city_id"], "basket_size", "src_file", zero, "peak_sum")
 
 
+def basket_size_variance_per_city(actions: DataFrame) -> DataFrame:
+    """Per city: order count, mean basket size and its population variance.
+
+    Shows a user-defined mergeable aggregate. A state is three sums, so a city with very many
+    orders reaches its last task as one row for each input partition.
+    """
+    sums = ["order_count", "item_sum", "square_sum"]
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        size = rows["basket_size"].astype("int64")
+        return merge(pd.DataFrame({"city_id": rows["city_id"], "order_count": 1, "item_sum": size, "square_sum": size * size}))
+
+    def merge(states: pd.DataFrame) -> pd.DataFrame:
+        return states.groupby("city_id", as_index=False, dropna=False)[sums].sum()
+
+    def finish(states: pd.DataFrame) -> pd.DataFrame:
+        mean = states["item_sum"] / states["order_count"]
+        variance = (states["square_sum"] / states["order_count"] - mean * mean).clip(lower=0.0)
+        return pd.DataFrame({"city_id": states["city_id"], "order_count": states["order_count"], "mean_size": mean, "size_variance": variance})
+
+    rows = orders(actions).select("city_id", "basket_size")
+    city = f"city_id {rows.schema['city_id'].dataType.simpleString()}"
+    return custom_aggregate(
+        rows, ["city_id"], add, merge, finish,
+        f"{city}, order_count long, item_sum long, square_sum long",
+        f"{city}, order_count long, mean_size double, size_variance double",
+    )
+
+
 def largest_baskets(actions: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` orders with the most category ids, ties by file and line."""
     ranked = top_rows(orders(actions), [F.desc("basket_size"), F.asc("src_file"), F.asc("line_no")], n, "rank")
@@ -95,6 +125,10 @@ def mean_basket_size_per_city_from_logs(spark: SparkSession, source_dir: str) ->
     return mean_basket_size_per_city(_actions(spark, source_dir))
 
 
+def basket_size_variance_per_city_from_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return basket_size_variance_per_city(_actions(spark, source_dir))
+
+
 def truncated_mean_basket_size_per_city_from_logs(spark: SparkSession, source_dir: str) -> DataFrame:
     return mean_basket_size_per_city(_actions(spark, source_dir), truncate=True)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.actions import CLICK, ORDER, PAY, action_kind, category_ids, is_click
 from clickflow.operators.ranking import top_n_per_group, top_rows
-from clickflow.operators.relational import cogroup_tagged, zip_by_position
+from clickflow.operators.relational import cogroup_tagged, lookup_with_default, zip_by_position
 from clickflow.plans.sql_common import CONTRIBUTIONS_CTE
 from clickflow.sources.actions import valid_actions
 from clickflow.sources.lines import VISIT_LOG, read_log
@@ -68,6 +68,21 @@ def top_categories_per_day(actions: DataFrame, n: int = 10) -> DataFrame:
     return top_n_per_group(counts, ["date"], ranking(), n).select("date", "rank", "category_id", *COUNT_COLUMNS)
 
 
+def top_categories_with_previous_rank(actions: DataFrame, n: int = 10) -> DataFrame:
+    """The top n categories of each date with ``previous_rank``, their rank on the day before.
+
+    It is 0 for a category that was not among the top n then. The ranking has n rows a day and is
+    checkpointed, so the log is read once.
+    """
+    ensure_checkpoint_dir(actions.sparkSession)
+    top = top_categories_per_day(actions, n).checkpoint()
+    day = F.col("date").try_cast("date")
+    following = top.where(F.date_format(day, "yyyy-MM-dd") == F.col("date")).select(
+        F.date_format(F.date_add(day, 1), "yyyy-MM-dd").alias("date"), "category_id", F.col("rank").alias("previous_rank")
+    )
+    return lookup_with_default(top, following, ["date", "category_id"], "previous_rank", 0)
+
+
 def top_per_top_category(actions: DataFrame, by: str, n: int = 10, k: int = 10) -> DataFrame:
     """For each of the top ``n`` categories, the ``k`` values of ``by`` with most clicks on it.
 
@@ -168,6 +183,10 @@ def top_cities_per_category_from_logs(spark: SparkSession, source_dir: str, n: i
     return top_cities_per_category(_actions(spark, source_dir), n, k)
 
 
+def top_categories_with_previous_rank_from_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return top_categories_with_previous_rank(valid_actions(read_log(spark, source_dir, VISIT_LOG)))
+
+
 def category_city_clicks_with_pays_from_logs(spark: SparkSession, source_dir: str) -> DataFrame:
     return category_city_clicks_with_pays(_actions(spark, source_dir))
 
@@ -234,6 +253,12 @@ SELECT * FROM (
 TOP_SESSIONS_PER_CATEGORY_SQL = _top_per_top_sql("session_id", "session_id")
 TOP_CITIES_PER_CATEGORY_SQL = _top_per_top_sql("city_id", "city_id")
 
+TOP_CATEGORIES_WITH_PREVIOUS_RANK_SQL = f"""WITH top AS ({TOP_CATEGORIES_PER_DAY_SQL})
+SELECT t.date, t.rank, t.category_id, t.click_count, t.order_count, t.pay_count,
+       CAST(coalesce(p.rank, 0) AS INTEGER) AS previous_rank
+FROM top t LEFT JOIN top p
+  ON p.category_id = t.category_id AND p.date = strftime(TRY_CAST(t.date AS DATE) - INTERVAL 1 DAY, '%Y-%m-%d')"""
+
 CATEGORY_CITY_CLICKS_WITH_PAYS_SQL = f"""WITH {CONTRIBUTIONS_CTE},
 counts AS ({_COUNTS}),
 l AS (

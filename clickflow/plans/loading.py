@@ -14,7 +14,7 @@ from clickflow.operators.aggregates import observed
 from clickflow.plans.sql_common import ACTIONS_CTE, AD_CLICKS_CTE
 from clickflow.sources.actions import ACTION_COLUMNS, ACTION_SCHEMA, parse_action_lines, valid_actions
 from clickflow.sources.ads import AD_COLUMNS, AD_SCHEMA, parse_ad_lines
-from clickflow.sources.lines import AD_LOG, VISIT_LOG, read_log
+from clickflow.sources.lines import AD_LOG, VISIT_LOG, read_log, read_text_log
 from clickflow.sources.sinks import new_output_dir, read_records, write_records
 
 QUARANTINE_COLUMNS = ("src_file", "line_no", "value", "reason")
@@ -75,6 +75,11 @@ def count_valid_actions(lines: DataFrame) -> DataFrame:
 # --- jobs from the raw log folder ------------------------------------------------
 
 
+def line_table_from_logs(spark: SparkSession, text_dir: str) -> DataFrame:
+    """The raw text files of one log as the line table that all other jobs read."""
+    return read_text_log(spark, text_dir)
+
+
 def load_user_actions_from_logs(
     spark: SparkSession, source_dir: str, actions_dir: str | None = None, quarantine_dir: str | None = None
 ) -> DataFrame:

@@ -120,8 +120,10 @@ def backfill_daily_category_counts(
     return read_daily_category_counts(spark, target)
 
 
-def merge_daily_category_counts_from_logs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return backfill_daily_category_counts(spark, source_dir)
+def merge_daily_category_counts_from_logs(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    return backfill_daily_category_counts(spark, source_dir, target_dir)
 
 
 MERGE_DAILY_CATEGORY_COUNTS_SQL = f"""WITH {CONTRIBUTIONS_CTE}

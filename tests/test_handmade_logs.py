@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clickflow.plans import ads, categories, conversion
+from clickflow.plans import ads, baskets, categories, conversion
 from clickflow.sources.actions import valid_actions
 from clickflow.sources.ads import valid_ad_clicks
 from clickflow.sources.lines import LINE_SCHEMA
@@ -119,3 +119,27 @@ def test_repeated_lines_keep_the_first_copy(spark):
     kept = sorted((r["src_file"], r["line_no"]) for r in dedup_actions(lines).collect())
     assert kept == [("v/dt=2024-03-01/h1.log", 3), ("v/dt=2024-03-01/h1.log", 4)]
     assert distinct_lines(lines).count() == 3
+
+
+def _lines(spark, values):
+    return valid_actions(spark.createDataFrame([("visit/h.log", i + 1, v) for i, v in enumerate(values)], LINE_SCHEMA))
+
+
+def test_previous_rank_is_that_of_the_day_before(spark):
+    # made-up clicks: 7 is first on the 1st and second on the 2nd; on the 4th the day before has no clicks
+    clicks = [("01", 7), ("01", 7), ("01", 8), ("02", 9), ("02", 9), ("02", 7), ("04", 9)]
+    actions = _lines(spark, [f"2024-03-{d}_1_s_1_2024-03-{d} 10:00:00_null_{c}_1_null_null_null_null_3" for d, c in clicks])
+    got = rows(categories.top_categories_with_previous_rank(actions, 2), "date", "rank", "category_id", "previous_rank")
+    assert got == [
+        ("2024-03-01", 1, "7", 0), ("2024-03-01", 2, "8", 0),
+        ("2024-03-02", 1, "9", 0), ("2024-03-02", 2, "7", 1),
+        ("2024-03-04", 1, "9", 0),
+    ]
+
+
+def test_basket_size_variance(spark):
+    # made-up orders of 1 and 3 items in city 3, and of 2 items in city 5
+    orders = [("7", 3), ("7,8,8", 3), ("7,9", 5)]
+    actions = _lines(spark, [f"2024-03-01_1_s_1_2024-03-01 10:00:00_null_-1_-1_{ids}_{ids}_null_null_{c}" for ids, c in orders])
+    got = rows(baskets.basket_size_variance_per_city(actions), "city_id", "order_count", "mean_size", "size_variance")
+    assert [tuple(map(float, r)) for r in got] == [(3, 2, 2, 1), (5, 1, 2, 0)]

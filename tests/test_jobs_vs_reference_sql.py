@@ -29,7 +29,7 @@ JOBS = [
     (loading, ["load_user_actions", "load_ad_clicks", "load_actions_with_counters", "count_valid_actions"]),
     (categories, [
         "category_counts", "top_categories", "top_sessions_per_category", "top_cities_per_category",
-        "top_categories_per_day", "category_city_clicks_with_pays", "category_click_order_cities",
+        "top_categories_per_day", "top_categories_with_previous_rank", "category_city_clicks_with_pays", "category_click_order_cities",
         "zip_click_pay_rankings",
     ]),
     (conversion, ["page_view_counts", "page_hop_counts", "page_conversion", "page_conversion_per_day",
