@@ -1,12 +1,15 @@
 """Score texts by the difference of two language models: one of wanted texts, one of all.
 
-Both are n-gram models over the same vocabulary, smoothed alike, so they differ
-in what they were counted on alone. A text's score is the mean over its tokens
-of the target model's loss less the background model's loss. It is negative
-for texts that resemble the wanted ones more than texts do in general.
-
-Tokens are bytes: the vocabulary is small, covers every language, and makes
-both models tables of fixed size that are counted exactly over all texts.
+Both are bigram models over the same vocabulary of words. Background counts
+are scaled to the size of the target, so both models are smoothed alike and
+differ in what they were counted on alone. A text's score is the mean over its
+words of the target model's loss less the background model's loss. It is
+negative for texts that resemble the wanted ones more than texts do in general.
+
+Bigrams are counted over all texts, and their table grows with the corpus. Few
+of them can each make up more than a given share of all words; these are sent
+to every task. Words that end other bigrams meet the table in a join, in which
+no key can be hot.
 """
 
 from __future__ import annotations
@@ -15,103 +18,132 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.llm.batches import map_rows
-from clickflow.llm.tables import read_table
+from clickflow.llm.hashing import word_hashes
+from clickflow.llm.tables import maybe_among, read_table
+from clickflow.sources.sinks import ensure_checkpoint_dir
+
+#: Words are told apart by so many bits of their hash; both models share these entries.
+VOCABULARY_BITS = 18
+#: Weight of the single-word model, in observations.
+SMOOTHING = 5.0
+#: A bigram is frequent above one in so many words; no more bigrams than this can be.
+FREQUENT = 1 << 20
+#: Bigrams counted at a time in a task, and rows handed back at a time.
+PIECE, ROWS = 1 << 22, 1 << 16
+
 
-#: The most frequent bytes of the texts are tokens, and all others together are the last one.
-VOCABULARY = 128
-#: Weight of the next shorter context, in observations.
-SMOOTHING = 50.0
-#: Tokens worked on at a time.
-PIECE = 1 << 20
+def bigrams(text: str) -> np.ndarray:
+    """Each word of ``text``, A-Z lower-cased, with the one before it as one number; entry 0 stands before the first."""
+    words = (word_hashes(text.encode().lower()) >> np.uint64(64 - VOCABULARY_BITS)).astype(np.int64)
+    return (np.concatenate([[0], words[:-1]]).astype(np.int64) << VOCABULARY_BITS) | words if len(words) else words
 
 
-def _sums(texts: DataFrame, count, size: int) -> np.ndarray:
-    """Add up ``count(text)``, indices below ``size``, over all texts: how often each index came."""
+def count_bigrams(texts: DataFrame) -> DataFrame:
+    """(gram, n) from ``texts``, one string column without nulls. A gram may come several times, with parts of its count."""
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(size, dtype=np.int64)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, held = [], 0
         for text in (t for batch in batches for t in [*batch.column(0).to_pylist(), None]):
-            for found in count(text) if text is not None else ():
-                waiting.append(found)
-                held += len(found)
-            if waiting and (held > PIECE or text is None):
-                totals += np.bincount(np.concatenate(waiting), minlength=size)
+            if text is not None:
+                waiting.append(bigrams(text))
+                held += len(waiting[-1])
+            if held > PIECE:
+                yield from counted(waiting)
                 waiting, held = [], 0
-        used = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(totals[used])], names=["entry", "n"])
+        if held:
+            yield from counted(waiting)
 
-    totals = np.zeros(size, dtype=np.int64)
-    rows = texts.mapInArrow(counted, "entry int, n long").groupBy("entry").agg(F.sum("n").alias("n"))
-    for entry, n in rows.collect():  # at most ``size`` rows
-        totals[entry] = n
-    return totals
+    def counted(waiting: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        grams, n = np.unique(np.concatenate(waiting), return_counts=True)
+        for at in range(0, len(grams), ROWS):
+            yield pa.RecordBatch.from_arrays([pa.array(grams[at : at + ROWS]), pa.array(n[at : at + ROWS])], names=["gram", "n"])
 
+    return texts.mapInArrow(count, "gram long, n long")
 
-def trigrams(text: str, tokens: np.ndarray) -> Iterator[np.ndarray]:
-    """Each token of ``text`` with the two before it as one number, in pieces; two line breaks stand before the text."""
-    data = np.frombuffer(b"\n\n" + text.encode(), dtype=np.uint8)
-    for start in range(0, len(data) - 2, PIECE):
-        piece = tokens[data[start : start + PIECE + 2]]
-        yield (piece[:-2] * VOCABULARY + piece[1:-1]) * VOCABULARY + piece[2:]
 
+def _loss(n: Column, before: Column, word: Column, total: float, scale: float = 1.0) -> Column:
+    """Negative log probability of a word after another one, from the counts of both, of each alone and of all words."""
+    alone = (word * scale + 1) / (total * scale + (1 << VOCABULARY_BITS))
+    return -F.log((n * scale + SMOOTHING * alone) / (before * scale + SMOOTHING))
 
-def find_vocabulary(texts: DataFrame) -> np.ndarray:
-    """The token of each of the 256 bytes, by the frequency of bytes in ``texts`` (one string column)."""
-    counts = _sums(texts, lambda text: [np.frombuffer(text.encode(), dtype=np.uint8)], 256)
-    tokens = np.full(256, VOCABULARY - 1, dtype=np.int64)
-    tokens[np.argsort(-counts, kind="stable")[: VOCABULARY - 1]] = np.arange(VOCABULARY - 1)
-    return tokens
 
-
-def losses(counts: np.ndarray) -> np.ndarray:
-    """Negative log probability of each token after two others; each context length is smoothed by the next shorter."""
-    three = counts.reshape(VOCABULARY, VOCABULARY, VOCABULARY).astype(np.float64)
-    two, one = three.sum(axis=0), three.sum(axis=(0, 1))
-    chance = (one + 1) / (one.sum() + VOCABULARY)
-    chance = (two + SMOOTHING * chance) / (two.sum(axis=1, keepdims=True) + SMOOTHING)
-    chance = (three + SMOOTHING * chance) / (three.sum(axis=2, keepdims=True) + SMOOTHING)
-    return -np.log(chance).ravel()
+def loss_differences(texts: DataFrame, wanted: DataFrame) -> tuple[DataFrame, int]:
+    """(gram, n, difference) for all bigrams of ``texts`` and ``wanted``, and the number of words in ``texts``."""
+    ensure_checkpoint_dir(texts.sparkSession)
+    parts = count_bigrams(texts).withColumn("m", F.lit(0)).union(count_bigrams(wanted).select("gram", F.lit(0), "n"))
+    sums = F.sum("n").alias("n"), F.sum("m").alias("m")
+    grams = parts.groupBy("gram").agg(*sums).checkpoint()
+    total, target = (n or 0 for n in grams.agg(*sums).first())
+    first, last = F.shiftright("gram", VOCABULARY_BITS), F.col("gram").bitwiseAND((1 << VOCABULARY_BITS) - 1)
+    # one row for each entry of the vocabulary at most
+    before, word = (grams.groupBy(key.alias(f"{name}_at")).agg(F.sum("n").alias(f"{name}_n"), F.sum("m").alias(f"{name}_m"))
+                    for key, name in ((first, "before"), (last, "word")))
+    joined = grams.join(F.broadcast(before), first == F.col("before_at")).join(F.broadcast(word), last == F.col("word_at"))
+    counts = lambda kind: (F.col(kind), F.col(f"before_{kind}"), F.col(f"word_{kind}"))
+    difference = _loss(*counts("m"), target) - _loss(*counts("n"), total, target / total if target and total else 1.0)
+    return joined.where("n > 0").select("gram", "n", difference.alias("difference")), total
 
 
 def score_cross_entropy(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row (id, ``n_tokens``, ``target_loss``, ``background_loss``, ``score``) for each row of ``docs``.
+    """One row (id, ``n_tokens``, ``score``) for each different pair of id and text in ``docs``.
 
     The background model is counted on all texts of ``docs`` and the target model on all of
-    ``target``, in the column of the same name. Null and empty texts have no tokens; their losses and
-    their score are null. Without target texts, the target model finds all tokens equally likely.
+    ``target``, in the column of the same name. Texts that are null or without words have no tokens
+    and a null score. Without target texts, the target model finds all words equally likely.
     """
     texts, wanted = (t.select(text_col).where(F.col(text_col).isNotNull()) for t in (docs, target))
-    tokens = find_vocabulary(texts)
-    tables = [losses(_sums(t, lambda text: trigrams(text, tokens), VOCABULARY**3)).astype(np.float32) for t in (wanted, texts)]
-    shared = docs.sparkSession.sparkContext.broadcast(tables)
+    model, total = loss_differences(texts, wanted)
+    model = model.checkpoint()
+    frequent = model.where(F.col("n") * FREQUENT > total).select("gram", "difference").toArrow()  # at most FREQUENT rows
+    grams, differences = (frequent.column(c).to_numpy() for c in ("gram", "difference"))
+    order = np.argsort(grams)
+    shared = docs.sparkSession.sparkContext.broadcast((grams[order], differences[order].astype(np.float32)))
+
+    def places(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the bigrams ``found`` are among the frequent ones, and which of them are."""
+        known = shared.value[0]
+        at = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
+        return at, known[at] == found if len(known) else np.zeros(len(found), dtype=bool)
 
     def scorer():
-        target_loss, background_loss = shared.value
-
         def score(text):
-            if not text:
-                return 0, None, None, None
-            n = wanted_sum = general_sum = 0
-            for found in trigrams(text, tokens):
-                n += len(found)
-                wanted_sum += float(target_loss[found].sum(dtype=np.float64))
-                general_sum += float(background_loss[found].sum(dtype=np.float64))
-            return n, wanted_sum / n, general_sum / n, (wanted_sum - general_sum) / n
+            found = bigrams(text or "")
+            at, known = places(found)
+            return len(found), float(shared.value[1][at[known]].sum(dtype=np.float64))
 
         return score
 
-    double = ("double", pa.float64())
-    fields = {"n_tokens": ("long", pa.int64()), "target_loss": double, "background_loss": double, "score": double}
-    return map_rows(docs.select(id_col, text_col), scorer, fields)
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, text in ((k, t) for batch in batches for k, t in zip(*[c.to_pylist() for c in batch.columns], strict=True)):
+            found = bigrams(text)
+            found = found[~places(found)[1]]
+            for start in range(0, len(found), ROWS):
+                part = found[start : start + ROWS]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), key)), pa.array(part)], names=["key", "gram"])
+
+    key = F.xxhash64(id_col, text_col)
+    described = map_rows(
+        docs.select(F.struct(key.alias("key"), F.col(id_col).alias("id")).alias("row"), text_col),
+        scorer,
+        {"n_tokens": ("long", pa.int64()), "total": ("double", pa.float64())},
+    ).select("row.key", "row.id", "n_tokens", "total", F.lit(1).alias("rows"))
+    others = docs.where(F.col(text_col).isNotNull()).select(key.alias("key"), text_col).mapInArrow(rare, "key long, gram long")
+    met = others.join(model.where(F.col("n") * FREQUENT <= total), "gram").select("key", F.col("difference").alias("total"))
+    # a row that comes again adds the same tokens and differences again, so the mean stays
+    summed = described.unionByName(met, allowMissingColumns=True).groupBy("key").agg(
+        F.first("id", ignorenulls=True).alias(id_col), F.sum("n_tokens").alias("tokens"), F.sum("total").alias("total"), F.sum("rows").alias("rows")
+    )
+    score = F.when(F.col("tokens") > 0, F.col("total") / F.col("tokens"))
+    return summed.select(id_col, (F.col("tokens") / F.col("rows")).cast("long").alias("n_tokens"), score.alias("score"))
 
 
 def cross_entropy_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of all documents, with those labelled as good and harmless as the target."""
-    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    good = docs.join(labels.where("quality = 1 and toxic = 0"), "doc_id", "left_semi")
-    return score_cross_entropy(docs, good)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    good = read_table(spark, folder, "labels").where("quality = 1 and toxic = 0").select(F.col("doc_id").alias("key"))
+    wanted = maybe_among(docs.withColumnRenamed("doc_id", "key"), good).join(good, "key", "left_semi")
+    return score_cross_entropy(docs, wanted)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from clickflow.llm.batches import map_rows
 from clickflow.llm.components import connected_components
 from clickflow.llm.hashing import distinct, mix, word_hashes
-from clickflow.llm.tables import read_table
+from clickflow.llm.tables import maybe_among, read_table
 from clickflow.sources.sinks import ensure_checkpoint_dir
 
 WORDS = 5
@@ -39,9 +39,6 @@ SLICE_BITS = 12
 #: Parts that a set is divided into for the suffix filter.
 PARTS = 16
 
-#: Keys are looked up in a broadcast table of at most this many hash buckets before texts are shuffled.
-KEY_BUCKETS = 1 << 22
-
 _PLACE_FACTORS = mix(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -135,17 +132,6 @@ def _prefixes(docs: DataFrame, counts: np.ndarray, text_col: str) -> DataFrame:
     )
 
 
-def _maybe_among(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The ``rows`` whose ``key`` may be in ``keys``, or with ``left_anti`` those whose key surely isn't.
-
-    Rows and keys meet by hash bucket, so what is broadcast has a fixed largest size. With many more
-    keys than buckets most rows may be among them; the exact join that follows then does the work.
-    """
-    bucket = lambda key: F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS))
-    buckets = keys.select(bucket("key").cast("int").alias("bucket")).distinct()
-    return rows.join(F.broadcast(buckets), bucket("key") == F.col("bucket"), how)
-
-
 def _needed(a: Column, b: Column) -> Column:
     """Shared n-grams that sets of sizes ``a`` and ``b`` have at least if they are alike."""
     return F.ceil(SHARE[0] * (a + b) / F.lit(sum(SHARE)))
@@ -176,7 +162,7 @@ def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     pairs = pairs.join(sides[0], "a").join(sides[1], "b").where(common >= _needed(F.col("n_a"), F.col("n_b"))).select("a", "b").checkpoint()
 
     paired = pairs.select("a").union(pairs.select("b")).distinct().toDF("class").join(classes.select("class", "key"), "class").checkpoint()
-    chosen = _maybe_among(texts, paired).join(paired, "key").dropDuplicates(["key"]).select("class", "text")
+    chosen = maybe_among(texts, paired).join(paired, "key").dropDuplicates(["key"]).select("class", "text")
     # texts travel, not sets: they take less room, and a set is quickly made from its text
     both = pairs.join(chosen.toDF("a", "text_a"), "a").join(chosen.toDF("b", "text_b"), "b")
 
@@ -268,8 +254,8 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     doubtful = copies.union(repeated).checkpoint()
     keyed = docs.select("*", _keys(docs, id_col, text_col))
     # most documents are not in doubt and stay where they are
-    kept = _maybe_among(keyed, doubtful).join(copies, "key", "left_anti").dropDuplicates(["key"])
-    return kept.unionByName(_maybe_among(keyed, doubtful, "left_anti")).select(*docs.columns)
+    kept = maybe_among(keyed, doubtful).join(copies, "key", "left_anti").dropDuplicates(["key"])
+    return kept.unionByName(maybe_among(keyed, doubtful, "left_anti")).select(*docs.columns)
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
