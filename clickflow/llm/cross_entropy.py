@@ -24,14 +24,15 @@ from pyspark.sql import functions as F
 from clickflow.llm.batches import map_rows
 from clickflow.llm.hashing import word_hashes
 from clickflow.llm.tables import maybe_among, read_table
-from clickflow.sources.sinks import ensure_checkpoint_dir
+from clickflow.sources.sinks import new_output_dir
 
 #: Words are told apart by so many bits of their hash; both models share these entries.
 VOCABULARY_BITS = 18
+ENTRIES = 1 << VOCABULARY_BITS
 #: Weight of the single-word model, in observations.
 SMOOTHING = 5.0
 #: A bigram is frequent above one in so many words; no more bigrams than this can be.
-FREQUENT = 1 << 20
+FREQUENT = 1 << 21
 #: Bigrams counted at a time in a task, and rows handed back at a time.
 PIECE, ROWS = 1 << 22, 1 << 16
 
@@ -65,27 +66,19 @@ def count_bigrams(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "gram long, n long")
 
 
-def _loss(n: Column, before: Column, word: Column, total: float, scale: float = 1.0) -> Column:
-    """Negative log probability of a word after another one, from the counts of both, of each alone and of all words."""
-    alone = (word * scale + 1) / (total * scale + (1 << VOCABULARY_BITS))
-    return -F.log((n * scale + SMOOTHING * alone) / (before * scale + SMOOTHING))
+def _difference(log, n, m, before: tuple, word: tuple, totals: tuple[int, int]):
+    """Target loss less background loss of a word after another one, for columns or arrays.
 
+    ``n`` and ``m`` count the bigram in the background and the target; ``before`` and ``word`` are such
+    pairs of counts for its first and its last word, and ``totals`` for all words.
+    """
+    scale = totals[1] / totals[0] if all(totals) else 1.0
 
-def loss_differences(texts: DataFrame, wanted: DataFrame) -> tuple[DataFrame, int]:
-    """(gram, n, difference) for all bigrams of ``texts`` and ``wanted``, and the number of words in ``texts``."""
-    ensure_checkpoint_dir(texts.sparkSession)
-    parts = count_bigrams(texts).withColumn("m", F.lit(0)).union(count_bigrams(wanted).select("gram", F.lit(0), "n"))
-    sums = F.sum("n").alias("n"), F.sum("m").alias("m")
-    grams = parts.groupBy("gram").agg(*sums).checkpoint()
-    total, target = (n or 0 for n in grams.agg(*sums).first())
-    first, last = F.shiftright("gram", VOCABULARY_BITS), F.col("gram").bitwiseAND((1 << VOCABULARY_BITS) - 1)
-    # one row for each entry of the vocabulary at most
-    before, word = (grams.groupBy(key.alias(f"{name}_at")).agg(F.sum("n").alias(f"{name}_n"), F.sum("m").alias(f"{name}_m"))
-                    for key, name in ((first, "before"), (last, "word")))
-    joined = grams.join(F.broadcast(before), first == F.col("before_at")).join(F.broadcast(word), last == F.col("word_at"))
-    counts = lambda kind: (F.col(kind), F.col(f"before_{kind}"), F.col(f"word_{kind}"))
-    difference = _loss(*counts("m"), target) - _loss(*counts("n"), total, target / total if target and total else 1.0)
-    return joined.where("n > 0").select("gram", "n", difference.alias("difference")), total
+    def chance(both, first, last, total, scale):
+        alone = (last * scale + 1) / (total * scale + ENTRIES)
+        return (both * scale + SMOOTHING * alone) / (first * scale + SMOOTHING)
+
+    return log(chance(n, before[0], word[0], totals[0], scale)) - log(chance(m, before[1], word[1], totals[1], 1.0))
 
 
 def score_cross_entropy(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -95,13 +88,37 @@ def score_cross_entropy(docs: DataFrame, target: DataFrame, id_col: str = "doc_i
     ``target``, in the column of the same name. Texts that are null or without words have no tokens
     and a null score. Without target texts, the target model finds all words equally likely.
     """
+    spark = docs.sparkSession
     texts, wanted = (t.select(text_col).where(F.col(text_col).isNotNull()) for t in (docs, target))
-    model, total = loss_differences(texts, wanted)
-    model = model.checkpoint()
-    frequent = model.where(F.col("n") * FREQUENT > total).select("gram", "difference").toArrow()  # at most FREQUENT rows
-    grams, differences = (frequent.column(c).to_numpy() for c in ("gram", "difference"))
-    order = np.argsort(grams)
-    shared = docs.sparkSession.sparkContext.broadcast((grams[order], differences[order].astype(np.float32)))
+    parts = count_bigrams(texts).withColumn("m", F.lit(0)).union(count_bigrams(wanted).select("gram", F.lit(0), "n"))
+    sums = F.sum("n").alias("n"), F.sum("m").alias("m")
+    path = new_output_dir(spark, "bigrams")
+    parts.groupBy("gram").agg(*sums).write.parquet(path)
+    grams = spark.read.schema("gram long, n long, m long").parquet(path)
+    totals = tuple(n or 0 for n in grams.agg(*sums).first())
+
+    # one row for each entry of the vocabulary at most
+    first, last = F.shiftright("gram", VOCABULARY_BITS), F.col("gram").bitwiseAND(ENTRIES - 1)
+    margins = []
+    for entry in (first, last):
+        found, counts = grams.groupBy(entry.cast("int").alias("entry")).agg(*sums).toArrow(), np.zeros((2, ENTRIES))
+        counts[:, found.column("entry").to_numpy()] = found.column("n").to_numpy(), found.column("m").to_numpy()
+        margins.append(counts)
+
+    # a bigram counts as seen once in the background and never in the target; the others have a correction
+    rows = pa.table({"entry": np.arange(ENTRIES), **{f"{side}_{k}": c for side, m in zip(("first", "last"), margins, strict=True) for k, c in zip("nm", m, strict=True)}})
+    entries = spark.createDataFrame(rows)
+    joined = grams.where("n > 1 or (n = 1 and m > 0)")
+    for side, entry in (("first", first), ("last", last)):
+        joined = joined.join(F.broadcast(entries.select(F.col("entry").alias(side), f"{side}_n", f"{side}_m")), entry == F.col(side))
+    around = tuple((F.col(f"{side}_n"), F.col(f"{side}_m")) for side in ("first", "last"))
+    correction = _difference(F.log, F.col("n"), F.col("m"), *around, totals) - _difference(F.log, F.lit(1), F.lit(0), *around, totals)
+    corrections = joined.select("gram", "n", correction.cast("float").alias("correction"))
+
+    frequent = corrections.where(F.col("n") * FREQUENT > totals[0]).toArrow()  # at most FREQUENT rows
+    known, values = (frequent.column(c).to_numpy() for c in ("gram", "correction"))
+    order = np.argsort(known)
+    shared = spark.sparkContext.broadcast((known[order], values[order], *margins))
 
     def places(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the bigrams ``found`` are among the frequent ones, and which of them are."""
@@ -110,10 +127,13 @@ def score_cross_entropy(docs: DataFrame, target: DataFrame, id_col: str = "doc_i
         return at, known[at] == found if len(known) else np.zeros(len(found), dtype=bool)
 
     def scorer():
+        _, values, before, word = shared.value
+
         def score(text):
             found = bigrams(text or "")
-            at, known = places(found)
-            return len(found), float(shared.value[1][at[known]].sum(dtype=np.float64))
+            at, is_known = places(found)
+            around = tuple(before[:, found >> VOCABULARY_BITS]), tuple(word[:, found & (ENTRIES - 1)])
+            return len(found), float(_difference(np.log, 1, 0, *around, totals).sum() + values[at[is_known]].sum(dtype=np.float64))
 
         return score
 
@@ -132,7 +152,7 @@ def score_cross_entropy(docs: DataFrame, target: DataFrame, id_col: str = "doc_i
         {"n_tokens": ("long", pa.int64()), "total": ("double", pa.float64())},
     ).select("row.key", "row.id", "n_tokens", "total", F.lit(1).alias("rows"))
     others = docs.where(F.col(text_col).isNotNull()).select(key.alias("key"), text_col).mapInArrow(rare, "key long, gram long")
-    met = others.join(model.where(F.col("n") * FREQUENT <= total), "gram").select("key", F.col("difference").alias("total"))
+    met = others.join(corrections.where(F.col("n") * FREQUENT <= totals[0]), "gram").select("key", F.col("correction").cast("double").alias("total"))
     # a row that comes again adds the same tokens and differences again, so the mean stays
     summed = described.unionByName(met, allowMissingColumns=True).groupBy("key").agg(
         F.first("id", ignorenulls=True).alias(id_col), F.sum("n_tokens").alias("tokens"), F.sum("total").alias("total"), F.sum("rows").alias("rows")
