@@ -5,15 +5,15 @@ They exist so users can bring their own logic, and each keeps data in Arrow
 batches rather than moving rows one at a time:
 
 * :func:`map_batches` runs a function over Arrow record batches (``mapInArrow``).
-* :func:`pipe_command` streams each batch of lines through an external program.
+* :func:`pipe_command` streams the lines of each partition through an external program.
 * :func:`row_function` wraps a vectorised pandas function as a column function.
 * :func:`table_function` wraps a Python class that yields many rows per input row.
 * :func:`custom_aggregate` runs a mergeable aggregate in two levels: partial
   states inside each partition, then a merge per key, so a hot key never
   reaches one task as raw rows.
 
-Functions shipped to executors are closures over plain values so they
-unpickle on workers that only have pandas and pyarrow.
+Workers need pandas and pyarrow, and whatever modules the user's functions and
+classes come from.
 """
 
 from __future__ import annotations
@@ -40,28 +40,52 @@ def map_batches(
 
 
 def pipe_command(df: DataFrame, column: str, command: Sequence[str], output: str = "line") -> DataFrame:
-    """Feed each batch of ``column`` (one line per value) to ``command``; one row per output line.
+    """Stream the values of ``column``, one per line, through ``command``; one row per output line.
 
-    The command runs on the executors, once per Arrow batch, and must exist
+    The command runs on the executors, once per partition, and must exist
     there. A non-zero exit status fails the task and so the job. Null values
-    are sent as empty lines; values must not contain line feeds.
+    are sent as empty lines; values must not contain line feeds. Output bytes
+    that are not UTF-8 become replacement characters.
     """
     argv = list(command)
     schema = T.StructType([T.StructField(output, T.StringType(), True)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import subprocess
-
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            values = batch.column(0).to_pylist()
-            data = "".join(("" if v is None else v) + "\n" for v in values).encode("utf-8")
-            done = subprocess.run(argv, input=data, stdout=subprocess.PIPE, check=True)
-            lines = done.stdout.decode("utf-8", errors="surrogateescape").split("\n")
-            if lines and lines[-1] == "":
-                lines.pop()
+        from itertools import islice
+        from threading import Thread
+
+        process = subprocess.Popen(argv, stdin=subprocess.PIPE, stdout=subprocess.PIPE)
+        failed = []
+
+        def feed() -> None:
+            reading = True
+            try:
+                for batch in batches:
+                    data = "".join(("" if v is None else v) + "\n" for v in batch.column(0).to_pylist())
+                    try:
+                        if reading:
+                            process.stdin.write(data.encode("utf-8"))
+                    except BrokenPipeError:  # the command has read enough
+                        reading = False
+            except Exception as error:
+                failed.append(error)
+                process.kill()
+            finally:
+                try:
+                    process.stdin.close()
+                except BrokenPipeError:
+                    pass
+
+        feeder = Thread(target=feed, daemon=True)
+        feeder.start()
+        while lines := [line.removesuffix(b"\n").decode("utf-8", errors="replace") for line in islice(process.stdout, 10_000)]:
             yield pa.RecordBatch.from_arrays([pa.array(lines, pa.string())], names=[output])
+        feeder.join()
+        if failed:
+            raise failed[0]
+        if status := process.wait():
+            raise subprocess.CalledProcessError(status, argv)
 
     return df.select(F.col(column)).mapInArrow(run, schema)
 

@@ -80,9 +80,11 @@ def merge_daily_category_counts(lines: DataFrame, target_dir: str) -> int:
     """Merge a batch of raw visit-log lines into the target; returns the new version.
 
     Every source file of the batch is recorded, including files without a
-    valid action, so re-running the batch adds nothing.
+    valid action, so re-running the batch adds nothing. The lines are parsed
+    once: their counts are checkpointed to the shared folder.
     """
-    counts = file_daily_counts(lines)
+    ensure_checkpoint_dir(lines.sparkSession)
+    counts = file_daily_counts(lines).checkpoint()
     present = lines.select("src_file").distinct().join(counts.select("src_file").distinct(), "src_file", "left_anti")
     empty = present.select("src_file", *[F.lit(None).cast(f.dataType).alias(f.name) for f in counts.schema.fields[1:]])
     return merge_file_counts(counts.unionByName(empty), target_dir)

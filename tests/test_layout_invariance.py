@@ -66,7 +66,9 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("name", sorted(ACTION_JOBS))
-def test_core_plans_have_no_python_evaluation(visit_lines, name):
+def test_core_plans_have_no_python_evaluation(visit_lines, monkeypatch, name):
+    # without its checkpoints, a job is one plan from the scan to the result
+    monkeypatch.setattr(type(visit_lines), "checkpoint", lambda df, eager=True: df)
     plan = _plan(ACTION_JOBS[name](valid_actions(visit_lines)))
     for marker in ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas"):
         assert marker not in plan

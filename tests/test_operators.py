@@ -213,6 +213,14 @@ def test_pipe_command(spark):
         U.pipe_command(df, "w", ["false"]).collect()
 
 
+def test_pipe_command_runs_once_per_partition_and_takes_any_bytes(spark):
+    lines = spark.range(0, 25_000, 1, 2).selectExpr("cast(id as string) as w")
+    assert sorted(int(r["line"]) for r in U.pipe_command(lines, "w", ["wc", "-l"]).collect()) == [12_500, 12_500]
+    assert U.pipe_command(lines, "w", ["head", "-n", "1"]).count() == 2
+    odd = U.pipe_command(lines.limit(1), "w", ["printf", r"a\377\n\nb"]).collect()
+    assert [r["line"] for r in odd] == ["a\ufffd", "", "b"]
+
+
 def test_table_function(spark):
     items = U.table_function(U.OrderItems, U.ORDER_ITEMS_SCHEMA)
     spark.udtf.register("order_items", items)

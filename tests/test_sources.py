@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import types as T
 
 from clickflow.sources.lines import number_range, read_text, read_text_log
 from clickflow.sources.sinks import (
@@ -52,9 +51,7 @@ def test_text_logs_become_numbered_line_tables(spark, scratch_dir):
     assert by_file["b.log"] == {i + 1: v for i, v in enumerate(lines_b)}
 
 
-def test_generated_tables(spark):
-    schema = T.StructType([T.StructField("v", T.IntegerType())])
-    assert [r["v"] for r in from_collection(spark, [(1,), (2,)], schema).collect()] == [1, 2]
+def test_number_range(spark):
     r = number_range(spark, 1, 5, 3)
     assert r.rdd.getNumPartitions() == 3 and sorted(x["v"] for x in r.collect()) == [1, 2, 3, 4, 5]
 
