@@ -6,10 +6,14 @@ differ in what they were counted on alone. A text's score is the mean over its
 words of the target model's loss less the background model's loss. It is
 negative for texts that resemble the wanted ones more than texts do in general.
 
-Bigrams are counted over all texts, and their table grows with the corpus. Few
-of them can each make up more than a given share of all words; these are sent
-to every task. Words that end other bigrams meet the table in a join, in which
-no key can be hot.
+Words and bigrams are counted over all texts, and their tables grow with the
+corpus. Few of them can each make up more than a given share of all words; these
+are sent to every task. Other words meet the table of bigrams in a join, and so
+do the places in texts where other bigrams stand. No key can be hot in these joins.
+
+A bigram is one 64-bit number with 32 bits of the hash of each of its words.
+Among n different words, a word shares its number with another one with a
+chance of about n / 2**32.
 """
 
 from __future__ import annotations
@@ -26,21 +30,21 @@ from clickflow.llm.hashing import word_hashes
 from clickflow.llm.tables import maybe_among, read_table
 from clickflow.sources.sinks import new_output_dir
 
-#: Words are told apart by so many bits of their hash; both models share these entries.
-VOCABULARY_BITS = 18
-ENTRIES = 1 << VOCABULARY_BITS
+#: Bits of a word's hash in a bigram, and the largest number they make.
+WORD_BITS = 32
+WORD = (1 << WORD_BITS) - 1
 #: Weight of the single-word model, in observations.
 SMOOTHING = 5.0
-#: A bigram is frequent above one in so many words; no more bigrams than this can be.
+#: A word or bigram is frequent above one in so many words; no more words or bigrams than this can be.
 FREQUENT = 1 << 21
 #: Bigrams counted at a time in a task, and rows handed back at a time.
 PIECE, ROWS = 1 << 22, 1 << 16
 
 
 def bigrams(text: str) -> np.ndarray:
-    """Each word of ``text``, A-Z lower-cased, with the one before it as one number; entry 0 stands before the first."""
-    words = (word_hashes(text.encode().lower()) >> np.uint64(64 - VOCABULARY_BITS)).astype(np.int64)
-    return (np.concatenate([[0], words[:-1]]).astype(np.int64) << VOCABULARY_BITS) | words if len(words) else words
+    """Each word of ``text``, A-Z lower-cased, with the one before it as one number; 0 stands before the first and for no word."""
+    words = np.maximum(word_hashes(text.encode().lower()) >> np.uint64(64 - WORD_BITS), np.uint64(1)).astype(np.int64)
+    return (np.concatenate([[0], words[:-1]]).astype(np.int64) << WORD_BITS) | words if len(words) else words
 
 
 def count_bigrams(texts: DataFrame) -> DataFrame:
@@ -66,19 +70,19 @@ def count_bigrams(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "gram long, n long")
 
 
-def _difference(log, n, m, before: tuple, word: tuple, totals: tuple[int, int]):
-    """Target loss less background loss of a word after another one, for columns or arrays.
+def _places(known: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Where each value of ``found`` is in the sorted ``known``; the length of ``known`` for those that are not."""
+    at = np.searchsorted(known, found)
+    if len(known):
+        at[known[np.minimum(at, len(known) - 1)] != found] = len(known)
+    return at
 
-    ``n`` and ``m`` count the bigram in the background and the target; ``before`` and ``word`` are such
-    pairs of counts for its first and its last word, and ``totals`` for all words.
-    """
-    scale = totals[1] / totals[0] if all(totals) else 1.0
 
-    def chance(both, first, last, total, scale):
-        alone = (last * scale + 1) / (total * scale + ENTRIES)
-        return (both * scale + SMOOTHING * alone) / (first * scale + SMOOTHING)
-
-    return log(chance(n, before[0], word[0], totals[0], scale)) - log(chance(m, before[1], word[1], totals[1], 1.0))
+def _sorted(table: pa.Table, *otherwise: float) -> list[np.ndarray]:
+    """The columns of ``table`` in the order of the first. Each other one ends with its value for what is not in the first."""
+    keys, *values = (c.to_numpy() for c in table.columns)
+    order = np.argsort(keys)
+    return [keys[order], *[np.append(v[order], v.dtype.type(o)) for v, o in zip(values, otherwise, strict=True)]]
 
 
 def score_cross_entropy(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -97,50 +101,63 @@ def score_cross_entropy(docs: DataFrame, target: DataFrame, id_col: str = "doc_i
     grams = spark.read.schema("gram long, n long, m long").parquet(path)
     totals = tuple(n or 0 for n in grams.agg(*sums).first())
 
-    # one row for each entry of the vocabulary at most
-    first, last = F.shiftright("gram", VOCABULARY_BITS), F.col("gram").bitwiseAND(ENTRIES - 1)
-    margins = []
-    for entry in (first, last):
-        found, counts = grams.groupBy(entry.cast("int").alias("entry")).agg(*sums).toArrow(), np.zeros((2, ENTRIES))
-        counts[:, found.column("entry").to_numpy()] = found.column("n").to_numpy(), found.column("m").to_numpy()
-        margins.append(counts)
-
-    # a bigram counts as seen once in the background and never in the target; the others have a correction
-    rows = pa.table({"entry": np.arange(ENTRIES), **{f"{side}_{k}": c for side, m in zip(("first", "last"), margins, strict=True) for k, c in zip("nm", m, strict=True)}})
-    entries = spark.createDataFrame(rows)
-    joined = grams.where("n > 1 or (n = 1 and m > 0)")
-    for side, entry in (("first", first), ("last", last)):
-        joined = joined.join(F.broadcast(entries.select(F.col("entry").alias(side), f"{side}_n", f"{side}_m")), entry == F.col(side))
-    around = tuple((F.col(f"{side}_n"), F.col(f"{side}_m")) for side in ("first", "last"))
-    correction = _difference(F.log, F.col("n"), F.col("m"), *around, totals) - _difference(F.log, F.lit(1), F.lit(0), *around, totals)
-    corrections = joined.select("gram", "n", correction.cast("float").alias("correction"))
-
-    frequent = corrections.where(F.col("n") * FREQUENT > totals[0]).toArrow()  # at most FREQUENT rows
-    known, values = (frequent.column(c).to_numpy() for c in ("gram", "correction"))
-    order = np.argsort(known)
-    shared = spark.sparkContext.broadcast((known[order], values[order], *margins))
-
-    def places(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the bigrams ``found`` are among the frequent ones, and which of them are."""
-        known = shared.value[0]
-        at = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
-        return at, known[at] == found if len(known) else np.zeros(len(found), dtype=bool)
+    # each bigram once for its first word and once for its last
+    sides = grams.select("gram", "n", "m", F.explode(F.array(
+        F.struct(F.shiftrightunsigned("gram", WORD_BITS).alias("word"), F.lit(False).alias("last")),
+        F.struct(F.col("gram").bitwiseAND(F.lit(WORD)).alias("word"), F.lit(True).alias("last")),
+    )).alias("side")).select("gram", "n", "m", "side.*")
+    path = new_output_dir(spark, "words")
+    sides.groupBy("word").agg(*[
+        F.sum(F.when(F.col("last") == last, F.col(k)).otherwise(0)).alias(f"{side}_{k}") for side, last in (("first", False), ("last", True)) for k in "nm"
+    ]).write.parquet(path)
+    counts = spark.read.schema("word long, first_n long, first_m long, last_n long, last_m long").parquet(path)
+    size = max(counts.where("word > 0").count(), 1)
+    scale = totals[1] / totals[0] if all(totals) else 1.0
+
+    # The target's loss less the background's is ``ending`` of a bigram less ``starting`` of its first word. n and m
+    # count in the background and the target. Both take columns or numbers.
+    def ending(log, n, m, last_n, last_m):
+        alone_n, alone_m = (last_n * scale + 1) / (totals[0] * scale + size), (last_m + 1) / (totals[1] + size)
+        return log((n * scale + SMOOTHING * alone_n) / (m + SMOOTHING * alone_m))
+
+    def starting(log, first_n, first_m):
+        return log((first_n * scale + SMOOTHING) / (first_m + SMOOTHING))
+
+    # Tasks take bigrams, and words that are not frequent, as seen once in the background and never in the target.
+    # All others have corrections; a bigram may have one for each of its words.
+    last, first = (F.col("last_n"), F.col("last_m")), (F.col("first_n"), F.col("first_m"))
+    is_frequent = F.greatest("first_n", "last_n") * FREQUENT > totals[0]  # at most FREQUENT words, and the start of texts
+    common = counts.where(is_frequent)
+    scored = sides.where("n > 0")
+    ended = scored.where("last and (n > 1 or m > 0)").join(F.broadcast(common.select("word", "last_n", "last_m")), "word")
+    ended = ended.select("gram", "n", (ending(F.log, F.col("n"), F.col("m"), *last) - ending(F.log, F.lit(1), F.lit(0), *last)).cast("float").alias("correction"))
+    once = ending(np.log, 1, 0, 1, 0), starting(np.log, 1, 0)
+    others = scored.join(F.broadcast(common.select("word")), "word", "left_anti").join(counts.where(~is_frequent), "word")
+    others = others.where("if(last, last_n > 1 or last_m > 0, first_n > 1 or first_m > 0)").select(
+        "gram", F.when(F.col("last"), ending(F.log, F.col("n"), F.col("m"), *last) - float(once[0])).otherwise(float(once[1]) - starting(F.log, *first)).cast("float").alias("correction")
+    )
+
+    # both words of a frequent bigram are frequent, so it has one correction at most
+    known = ended.where(F.col("n") * FREQUENT > totals[0]).select("gram", "correction").toArrow()
+    words = common.select("word", ending(F.log, F.lit(1), F.lit(0), *last), starting(F.log, *first)).toArrow()
+    shared = spark.sparkContext.broadcast((_sorted(known, 0), _sorted(words, *once)))
+    corrections = ended.where(F.col("n") * FREQUENT <= totals[0]).select("gram", "correction").union(others)
 
     def scorer():
-        _, values, before, word = shared.value
+        (known, values), (words, ends, starts) = shared.value
 
         def score(text):
             found = bigrams(text or "")
-            at, is_known = places(found)
-            around = tuple(before[:, found >> VOCABULARY_BITS]), tuple(word[:, found & (ENTRIES - 1)])
-            return len(found), float(_difference(np.log, 1, 0, *around, totals).sum() + values[at[is_known]].sum(dtype=np.float64))
+            at = _places(words, np.concatenate([found[:1] >> WORD_BITS, found & WORD]))
+            return len(found), float(ends[at[1:]].sum() - starts[at[:-1]].sum() + values[_places(known, found)].sum(dtype=np.float64))
 
         return score
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value[0][0]
         for key, text in ((k, t) for batch in batches for k, t in zip(*[c.to_pylist() for c in batch.columns], strict=True)):
             found = bigrams(text)
-            found = found[~places(found)[1]]
+            found = found[_places(known, found) == len(known)]
             for start in range(0, len(found), ROWS):
                 part = found[start : start + ROWS]
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), key)), pa.array(part)], names=["key", "gram"])
@@ -151,8 +168,8 @@ def score_cross_entropy(docs: DataFrame, target: DataFrame, id_col: str = "doc_i
         scorer,
         {"n_tokens": ("long", pa.int64()), "total": ("double", pa.float64())},
     ).select("row.key", "row.id", "n_tokens", "total", F.lit(1).alias("rows"))
-    others = docs.where(F.col(text_col).isNotNull()).select(key.alias("key"), text_col).mapInArrow(rare, "key long, gram long")
-    met = others.join(corrections.where(F.col("n") * FREQUENT <= totals[0]), "gram").select("key", F.col("correction").cast("double").alias("total"))
+    places = docs.where(F.col(text_col).isNotNull()).select(key.alias("key"), text_col).mapInArrow(rare, "key long, gram long")
+    met = places.join(corrections, "gram").select("key", F.col("correction").cast("double").alias("total"))
     # a row that comes again adds the same tokens and differences again, so the mean stays
     summed = described.unionByName(met, allowMissingColumns=True).groupBy("key").agg(
         F.first("id", ignorenulls=True).alias(id_col), F.sum("n_tokens").alias("tokens"), F.sum("total").alias("total"), F.sum("rows").alias("rows")
