@@ -86,7 +86,7 @@ def _sorted(table: pa.Table, *otherwise: float) -> list[np.ndarray]:
 
 
 def score_cross_entropy(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row (id, ``n_tokens``, ``score``) for each different pair of id and text in ``docs``.
+    """One row (id, ``n_tokens``, ``score``) for each row of ``docs``.
 
     The background model is counted on all texts of ``docs`` and the target model on all of
     ``target``, in the column of the same name. Texts that are null or without words have no tokens
@@ -170,12 +170,16 @@ def score_cross_entropy(docs: DataFrame, target: DataFrame, id_col: str = "doc_i
     ).select("row.key", "row.id", "n_tokens", "total", F.lit(1).alias("rows"))
     places = docs.where(F.col(text_col).isNotNull()).select(key.alias("key"), text_col).mapInArrow(rare, "key long, gram long")
     met = places.join(corrections, "gram").select("key", F.col("correction").cast("double").alias("total"))
-    # a row that comes again adds the same tokens and differences again, so the mean stays
+    # rows of the same id and text are summed together: all of them have their mean, and each is given back
     summed = described.unionByName(met, allowMissingColumns=True).groupBy("key").agg(
         F.first("id", ignorenulls=True).alias(id_col), F.sum("n_tokens").alias("tokens"), F.sum("total").alias("total"), F.sum("rows").alias("rows")
     )
     score = F.when(F.col("tokens") > 0, F.col("total") / F.col("tokens"))
-    return summed.select(id_col, (F.col("tokens") / F.col("rows")).cast("long").alias("n_tokens"), score.alias("score"))
+    one = F.struct(F.col(id_col).alias("id"), (F.col("tokens") / F.col("rows")).cast("long").alias("n_tokens"), score.alias("score")).alias("one")
+    # in blocks, so that no array grows with the number of equal rows
+    blocks = summed.select(one, "rows", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("rows") - 1) / ROWS))).alias("block"))
+    again = F.sequence(F.lit(1).cast("long"), F.least(F.lit(ROWS).cast("long"), F.col("rows") - F.col("block") * ROWS))
+    return blocks.select("one", F.explode(again)).select(F.col("one.id").alias(id_col), "one.n_tokens", "one.score")
 
 
 def cross_entropy_scores(spark: SparkSession, folder: str) -> DataFrame:
