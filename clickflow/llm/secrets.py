@@ -3,8 +3,8 @@
 Known forms are regular expressions. Random-looking strings are found by
 Shannon entropy: a window slides over each candidate string, the counts of
 its characters are updated by the one that enters and the one that leaves,
-and stretches where the entropy reaches the limit of the string's character
-class are reported. Strings that an allow-list explains (UUIDs, plain words,
+and stretches where the entropy reaches the limit for the window's kinds of
+characters are reported. Strings that an allow-list explains (UUIDs, plain words,
 documented example keys) are left alone.
 
 Everything is a column expression, so a scan is one pass without a shuffle.
@@ -15,7 +15,6 @@ from __future__ import annotations
 import math
 from functools import reduce
 from operator import or_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,30 +31,27 @@ MIN_ASSIGNED = 6
 #: Span kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "entropy")
 
-#: A whole run of token characters, with a digit in it and at least one window long.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+#: A whole run of token characters at least one window long, with a digit or with letters of both cases.
+CANDIDATE = (
+    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9]|[a-z+/_=-]*[A-Z][A-Z+/_=-]*[a-z]|[A-Z+/_=-]*[a-z][a-z+/_=-]*[A-Z])"
+    r"[A-Za-z0-9+/_=-]{20,}"
+)
 ALLOWED = (
-    r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",  # UUID
-    r"^[a-z0-9]{1,15}([-_/][a-z0-9]{1,15})+$",  # words and numbers joined into a path or title
+    r"^[-_/]*[a-z0-9]{1,15}+(?:[-_/]++[a-z0-9]{1,15}+)++[-_/]*$",  # words and numbers joined into a path or title
+    r"^(?:[-_/+=]*+[A-Z]?+[a-z]{2,}+)++[-_/+=]*$",  # words, capitalised or not, joined into a name
     r"^[0-9_=/+-]*$",  # numbers, dates and rules of signs
+    r"(?<![0-9a-z])[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}(?![0-9a-z])",  # UUID
     r"EXAMPLE",  # keys that vendors print in their manuals
     r"(.)\1{7}",  # padding
 )
-
-
-class CharacterClass(NamedTuple):
-    """Strings made of ``alphabet`` alone; ``min_entropy`` in bits per character of one window."""
-
-    alphabet: str
-    min_entropy: float
-
-
-#: The first class that covers a string is its class.
-CLASSES = (
-    CharacterClass("0123456789abcdefABCDEF", 3.0),
-    CharacterClass("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 3.7),
-)
 WINDOW = 20
+#: Least entropy of a window in bits per character: of hexadecimal digits, of digits and letters of one case, of others.
+HEX_LIMIT, ONE_CASE_LIMIT, LIMIT = 3.0, 3.4, 3.7
+ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+#: What a character adds to the counts of a window, each in a byte: digits, upper case, lower case, signs, all that is not hexadecimal.
+_KINDS = [
+    c.isdigit() | c.isupper() << 8 | c.islower() << 16 | (not c.isalnum()) << 24 | (c not in "0123456789abcdefABCDEF") << 32 for c in ALPHABET
+]
 
 _SPAN = "struct<start:int,rank:int,end:int>"
 
@@ -110,21 +106,30 @@ def _bits(count: Column) -> Column:
     return F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(F.lit(0.0))
 
 
+def _limit(kinds: Column) -> Column:
+    """Least entropy of a window with these counts of ``_KINDS``. Digits alone and letters alone get no lower limit."""
+    none = lambda byte: kinds.bitwiseAND(F.lit(255 << 8 * byte)) == 0
+    digits = kinds.bitwiseAND(F.lit(255))
+    return (
+        F.when((digits == 0) | (digits == WINDOW), LIMIT)
+        .when(none(4), HEX_LIMIT)
+        .when(none(3) & (none(1) | none(2)), ONE_CASE_LIMIT)
+        .otherwise(LIMIT)
+    )
+
+
 def _random_stretch(string: Column) -> Column:
     """(first, last): where the windows of ``string`` that look random begin and end; nulls if none does.
 
     With c counts over a window of w characters, entropy is log2(w) - sum(c log2 c) / w.
     The sum is carried along: only the counts of the entering and the leaving character change it.
     """
-    alphabet, limit = F.lit(CLASSES[-1].alphabet), F.lit(CLASSES[-1].min_entropy)
-    for c in reversed(CLASSES[:-1]):
-        covered = F.length(F.translate(string, c.alphabet, "")) == 0
-        alphabet = F.when(covered, F.lit(c.alphabet)).otherwise(alphabet)
-        limit = F.when(covered, F.lit(c.min_entropy)).otherwise(limit)
-    symbols = F.transform(F.split(string, ""), lambda ch: F.instr(alphabet, ch))
+    symbols = F.transform(F.split(string, ""), lambda ch: F.instr(F.lit(ALPHABET), ch))
+    kind = lambda symbol: F.coalesce(F.get(F.array(*[F.lit(k).cast("long") for k in _KINDS]), symbol - 1), F.lit(0).cast("long"))
     start = F.struct(
-        F.array_repeat(F.lit(0), len(CLASSES[-1].alphabet)).alias("counts"),
+        F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"),
         F.lit(0.0).alias("sum"),
+        F.lit(0).cast("long").alias("kinds"),
         F.lit(None).cast("int").alias("first"),
         F.lit(None).cast("int").alias("last"),
     )
@@ -142,13 +147,16 @@ def _random_stretch(string: Column) -> Column:
         more, less = count(step["enters"]), count(step["leaves"])
         changed = _bits(more + 1) - _bits(more) + _bits(less - 1) - _bits(less)
         total = state["sum"] + F.when(step["enters"] == step["leaves"], F.lit(0.0)).otherwise(changed)
-        random = (step["end"] >= WINDOW) & (F.lit(math.log2(WINDOW)) - total / WINDOW >= limit)
+        kinds = state["kinds"] + kind(step["enters"]) - kind(step["leaves"])
+        entropy = F.lit(math.log2(WINDOW)) - total / WINDOW
+        random = (step["end"] >= WINDOW) & (entropy >= HEX_LIMIT) & (entropy >= _limit(kinds))
         return F.struct(
             F.transform(
                 state["counts"],
                 lambda n, i: n + (i + 1 == step["enters"]).cast("int") - (i + 1 == step["leaves"]).cast("int"),
             ).alias("counts"),
             total.alias("sum"),
+            kinds.alias("kinds"),
             F.coalesce(state["first"], F.when(random, step["end"] - WINDOW)).alias("first"),
             F.when(random, step["end"]).otherwise(state["last"]).alias("last"),
         )
