@@ -36,14 +36,19 @@ CANDIDATE = (
     r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9]|[a-z+/_=-]*[A-Z][A-Z+/_=-]*[a-z]|[A-Z+/_=-]*[a-z][a-z+/_=-]*[A-Z])"
     r"[A-Za-z0-9+/_=-]{20,}"
 )
+#: Candidates that are nothing else.
 ALLOWED = (
     r"^[-_/]*[a-z0-9]{1,15}+(?:[-_/]++[a-z0-9]{1,15}+)++[-_/]*$",  # words and numbers joined into a path or title
     r"^(?:[-_/+=]*+[A-Z]?+[a-z]{2,}+)++[-_/+=]*$",  # words, capitalised or not, joined into a name
     r"^[0-9_=/+-]*$",  # numbers, dates and rules of signs
-    r"(?<![0-9a-z])[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}(?![0-9a-z])",  # UUID
-    r"EXAMPLE",  # keys that vendors print in their manuals
-    r"(.)\1{7}",  # padding
 )
+#: Parts that are no secret, whatever stands beside them.
+EXPLAINED = (
+    r"(?<![0-9a-z])[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}(?![0-9a-z])"  # UUID
+    r"|[A-Za-z0-9+/]{30}EXAMPLEKEY|EXAMPLE"  # keys that vendors print in their manuals
+    r"|(.)\1{7,}"  # padding
+)
+
 WINDOW = 20
 #: Least entropy of a window in bits per character: of hexadecimal digits, of digits and letters of one case, of others.
 HEX_LIMIT, ONE_CASE_LIMIT, LIMIT = 3.0, 3.4, 3.7
@@ -164,14 +169,29 @@ def _random_stretch(string: Column) -> Column:
     return F.aggregate(steps, start, slide, lambda state: F.struct(state["first"].alias("first"), state["last"].alias("last")))
 
 
+def _unexplained(run: Column, base: Column) -> Column:
+    """The candidates within ``run`` that remain when the spans of ``base`` and explained parts are cut out of it."""
+    touching = F.filter(base, lambda b: (b["start"] < run["end"]) & (run["start"] < b["end"]))
+    known = F.transform(touching, lambda b: F.struct(
+        F.greatest(b["start"] - run["start"], F.lit(0)).alias("start"), (F.least(b["end"], run["end"]) - run["start"]).alias("end")
+    ))
+    explained = F.transform(_matches(run["match"], EXPLAINED), lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end")))
+    blank = lambda text, cut: F.concat(
+        F.substring(text, F.lit(1), cut["start"]), F.repeat(F.lit(" "), cut["end"] - cut["start"]), F.substring(text, cut["end"] + 1, F.length(text))
+    )
+    cuts = F.concat(known, F.coalesce(explained, F.array().cast("array<struct<start:int,end:int>>")))
+    left = F.filter(
+        _matches(F.aggregate(cuts, run["match"], blank), CANDIDATE),
+        lambda m: ~reduce(or_, [F.rlike(m["match"], F.lit(pattern)) for pattern in ALLOWED]),
+    )
+    placed = F.transform(left, lambda m: F.struct((run["start"] + m["start"]).alias("at"), m["match"].alias("match")))
+    return F.coalesce(placed, F.array().cast("array<struct<at:int,match:string>>"))
+
+
 def _entropy_spans(text: Column, base: Column) -> Column:
     """Random-looking stretches outside the spans of ``base``."""
-    candidates = F.filter(
-        _matches(text, CANDIDATE),
-        lambda m: ~F.exists(base, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
-        & ~reduce(or_, [F.rlike(m["match"], F.lit(pattern)) for pattern in ALLOWED]),
-    )
-    placed = F.transform(candidates, lambda m: F.struct(m["start"].alias("at"), _random_stretch(m["match"]).alias("part")))
+    candidates = F.flatten(F.transform(_matches(text, CANDIDATE), lambda run: _unexplained(run, base)))
+    placed = F.transform(candidates, lambda m: F.struct(m["at"], _random_stretch(m["match"]).alias("part")))
     found = F.filter(placed, lambda p: p["part"]["first"].isNotNull())
     spans = F.transform(found, lambda p: _span(p["at"] + p["part"]["first"], "entropy", p["at"] + p["part"]["last"]))
     return F.coalesce(spans, _none())
