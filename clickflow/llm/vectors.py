@@ -23,17 +23,19 @@ QUERIES_PER_BLOCK = 1_024
 Block = dict[str, np.ndarray]
 
 
-def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """(id, vector of doubles) of the vectors that can be compared.
+def usable_vectors(table: DataFrame, id_col: str, vector_col: str, *others: str) -> DataFrame:
+    """(id, vector of doubles) and the columns ``others`` of the vectors that can be compared.
 
     Null and empty vectors and those with a null or non-finite component are left out, as are null
-    ids. If vectors have different lengths, those of the most common length take part.
+    ids. Vectors of different lengths can't be compared, so they are an error.
     """
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    rows = table.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    rows = table.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), *others)
     rows = rows.where(F.col("id").isNotNull() & (F.size("vector") > 0) & F.forall("vector", finite))
-    lengths = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return rows.where(F.size("vector") == F.lit(lengths["length"] if lengths else 0))
+    shortest, longest = rows.agg(F.min(F.size("vector")), F.max(F.size("vector"))).first()
+    if shortest != longest:
+        raise ValueError(f"the vectors in {vector_col} have {shortest} to {longest} components")
+    return rows
 
 
 def as_matrix(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:

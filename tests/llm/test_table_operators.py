@@ -84,7 +84,7 @@ def vectors():
     rng = np.random.default_rng(4)
     rows = [(i, [round(float(x), 3) for x in rng.normal(size=8) * (1 + i % 7)]) for i in range(600)]
     rows += [(700 + i, rows[5][1]) for i in range(60)]
-    odd = [(1, None), (2, []), (3, [None] * 8), (4, [math.nan] * 8), (5, [math.inf] * 8), (6, [1.0]), (None, [1.0] * 8)]
+    odd = [(1, None), (2, []), (3, [None] * 8), (4, [math.nan] * 8), (5, [math.inf] * 8), (None, [1.0] * 8)]
     return rows, odd
 
 
