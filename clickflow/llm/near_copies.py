@@ -4,19 +4,24 @@ N-grams are put in one order for all documents, rare ones first. Two sets can
 only be alike if they share an n-gram among the first quarter of each, so
 these prefixes are what the join works on. How rare an n-gram is comes from a
 table of counts over all documents. The table has a fixed size and n-grams
-that fall into one of its buckets are counted together; that can make the
-order less good, never the result.
+that fall into one of its buckets are counted together, but the frequent ones
+are counted exactly. A bad order would make the join slower, never its result
+wrong.
 
 A group of copies is not expanded into all its pairs. Documents with the same
 set are one class. Among the classes that share a prefix n-gram, the one in
 whose prefix it comes first is the hub, and the others are compared with it.
 What is linked then is one component. A second round compares the remaining
 pairs, those between different components, so no link is missed.
+
+Before texts are sent anywhere to be compared, a sketch of each set bounds how
+many n-grams a pair can share (the suffix filter).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +41,9 @@ SHARE = (3, 4)
 #: Buckets of the count table, and how many of them travel in one row.
 COUNT_BITS = 20
 SLICE_BITS = 12
-#: Parts that a set is divided into for the suffix filter.
-PARTS = 16
+#: N-grams whose exact counts are known at most, and n-grams that a task counts before it passes counts on.
+FREQUENT = 1 << 17
+COUNTED = 1 << 20
 
 _PLACE_FACTORS = mix(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -102,12 +108,60 @@ def count_table(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return table
 
 
-def _prefixes(docs: DataFrame, counts: np.ndarray, text_col: str) -> DataFrame:
+class Rarity(NamedTuple):
+    """A number for each n-gram that orders them, rare ones first.
+
+    It is the count of its bucket, or that of a usual bucket if the n-gram shares one with a frequent
+    n-gram. The frequent ones come last, by their own counts.
+    """
+
+    table: np.ndarray
+    frequent: np.ndarray
+    counts: np.ndarray
+
+    def __call__(self, found: np.ndarray) -> np.ndarray:
+        order = self.table[_bucket(found)]
+        if len(self.frequent):
+            at = np.minimum(np.searchsorted(self.frequent, found), len(self.frequent) - 1)
+            order = np.where(self.frequent[at] == found, self.counts[at], order)
+        return order
+
+
+def rank_grams(docs: DataFrame, text_col: str = "text") -> Rarity:
+    """Count the n-grams of all documents; those in buckets that stand out are counted one by one."""
+    table = count_table(docs, text_col)
+    usual = float(np.median(table))
+    most = usual + 3 * np.sqrt(usual) + 3
+    full = table > most
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(full))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stands_out = np.unpackbits(shared.value).astype(bool)
+        waiting, size = [], 0
+        for text in (t for batch in batches for t in [*batch.column(0).to_pylist(), None]):
+            if text is not None:
+                found = shingles(text)
+                waiting.append(found[stands_out[_bucket(found)]])
+                size += len(waiting[-1])
+            if size > COUNTED or text is None and size:
+                grams, counts = np.unique(np.concatenate(waiting), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], names=["gram", "n"])
+                waiting, size = [], 0
+
+    listed = docs.select(text_col).where(F.col(text_col).isNotNull()).mapInArrow(count, "gram long, n long")
+    # at most FREQUENT pairs of numbers
+    top = listed.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") > most - usual).orderBy(F.desc("n"), "gram").limit(FREQUENT).toPandas()
+    grams, counts = top["gram"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.float32) + np.float32(most)
+    order = np.argsort(grams)
+    return Rarity(np.where(full, np.float32(usual), table), grams[order], counts[order])
+
+
+def _prefixes(docs: DataFrame, rarity: Rarity, text_col: str) -> DataFrame:
     """(gram, place, n_shingles, class) for the prefix of each set; a task gives the prefix of equal sets once."""
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
+    shared = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rarity, seen = shared.value, set()
+        order, seen = shared.value, set()
         for batch in batches:
             grams, lengths, sizes, keys = [], [], [], []
             for text in batch.column(0).to_pylist():
@@ -117,7 +171,7 @@ def _prefixes(docs: DataFrame, counts: np.ndarray, text_col: str) -> DataFrame:
                     continue
                 seen.add(key)
                 length = len(found) - -(-SHARE[0] * len(found) // SHARE[1]) + 1
-                grams.append(found[np.lexsort((found, rarity[_bucket(found)]))[:length]])
+                grams.append(found[np.lexsort((found, order(found)))[:length]])
                 lengths.append(length)
                 sizes.append(len(found))
                 keys.append(key)
@@ -151,20 +205,42 @@ def _candidates(met: DataFrame) -> DataFrame:
     return possible.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
 
+def sketch(found: np.ndarray) -> np.ndarray:
+    """How many n-grams of a set fall into each of about as many parts as it has n-grams, at most 255 in each."""
+    bits = max(3, len(found).bit_length())
+    return np.minimum(np.bincount((found >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8)
+
+
+def most_shared(a: np.ndarray, b: np.ndarray) -> int:
+    """At least as many n-grams as two sets with these sketches share."""
+    short, long = sorted((a.astype(np.int64), b.astype(np.int64)), key=len)
+    long = long.reshape(len(short), -1).sum(axis=1)
+    # a full part may hold more than it says
+    return int(np.where((short == 255) | (long >= 255), np.maximum(short, long) * np.int64(1 << 32), np.minimum(short, long)).sum())
+
+
 def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     """The candidate pairs whose whole sets are alike.
 
-    The suffix filter compares how many n-grams two sets have in each of a few parts. The sets that
+    The suffix filter compares sketches, which are made where the texts are. The sets of pairs that
     pass are made again, each from the text of one of its documents, and compared.
     """
-    sides = [classes.select(F.col("class").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("parts").alias(f"parts_{c}")) for c in "ab"]
-    common = F.aggregate(F.zip_with("parts_a", "parts_b", lambda m, n: F.least(m, n)), F.lit(0), lambda total, n: total + n)
-    pairs = pairs.join(sides[0], "a").join(sides[1], "b").where(common >= _needed(F.col("n_a"), F.col("n_b"))).select("a", "b").checkpoint()
 
-    paired = pairs.select("a").union(pairs.select("b")).distinct().toDF("class").join(classes.select("class", "key"), "class").checkpoint()
-    chosen = maybe_among(texts, paired).join(paired, "key").dropDuplicates(["key"]).select("class", "text")
-    # texts travel, not sets: they take less room, and a set is quickly made from its text
-    both = pairs.join(chosen.toDF("a", "text_a"), "a").join(chosen.toDF("b", "text_b"), "b")
+    def keyed(chosen: DataFrame) -> DataFrame:
+        return chosen.select("a").union(chosen.select("b")).distinct().toDF("class").join(classes, "class").select("class", "key").checkpoint()
+
+    def sketcher():
+        def describe(text):
+            found = shingles(text)
+            return len(found), sketch(found).tobytes()
+
+        return describe
+
+    def filter_():
+        def possible(n_a, n_b, a, b):
+            return (sum(SHARE) * most_shared(np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)) >= SHARE[0] * (n_a + n_b),)
+
+        return possible
 
     def compare():
         def alike(text_a, text_b):
@@ -174,8 +250,19 @@ def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
 
         return alike
 
-    compared = map_rows(both.select(F.struct("a", "b").alias("pair"), "text_a", "text_b"), compare, {"alike": ("boolean", pa.bool_())})
-    return compared.where("alike").select("pair.*").checkpoint()
+    pair, verdict = F.struct("a", "b").alias("pair"), {"alike": ("boolean", pa.bool_())}
+    pairs = pairs.checkpoint()
+    paired = keyed(pairs)
+    sketched = map_rows(maybe_among(texts, paired), sketcher, {"n": ("long", pa.int64()), "sketch": ("binary", pa.binary())})
+    sketched = sketched.join(paired, "key").dropDuplicates(["class"]).select("class", "n", "sketch")
+    both = pairs.join(sketched.toDF("a", "n_a", "sketch_a"), "a").join(sketched.toDF("b", "n_b", "sketch_b"), "b")
+    left = map_rows(both.select(pair, "n_a", "n_b", "sketch_a", "sketch_b"), filter_, verdict).where("alike").select("pair.*").checkpoint()
+
+    paired = keyed(left)
+    chosen = maybe_among(texts, paired).join(paired, "key").dropDuplicates(["class"]).select("class", "text")
+    # texts travel, not sets: they take less room, and a set is quickly made from its text
+    both = left.join(chosen.toDF("a", "text_a"), "a").join(chosen.toDF("b", "text_b"), "b")
+    return map_rows(both.select(pair, "text_a", "text_b"), compare, verdict).where("alike").select("pair.*").checkpoint()
 
 
 def _keys(docs: DataFrame, id_col: str, text_col: str) -> Column:
@@ -193,24 +280,18 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     def describe():
         def classify(text):
             found = shingles(text)
-            parts = np.bincount((found & np.uint64(PARTS - 1)).astype(np.int64), minlength=PARTS)
-            return len(found), _set_key(found), parts.tolist()
+            return len(found), _set_key(found)
 
         return classify
 
-    described = map_rows(
-        docs.select(key, text_col),
-        describe,
-        {"n_shingles": ("long", pa.int64()), "class": ("long", pa.int64()), "parts": ("array<int>", pa.list_(pa.int32()))},
-    ).checkpoint()
-    classes = described.where("n_shingles > 0").groupBy("class").agg(
-        F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"), F.first("parts").alias("parts")
-    ).checkpoint()
+    fields = {"n_shingles": ("long", pa.int64()), "class": ("long", pa.int64())}
+    described = map_rows(docs.select(key, text_col), describe, fields).checkpoint()
+    classes = described.where("n_shingles > 0").groupBy("class").agg(F.min("key").alias("key")).checkpoint()
 
     # the hub of an n-gram is the class in whose prefix it comes first
     member = F.struct("place", "class", "n_shingles")
     first = Window.partitionBy("gram").orderBy("place", "class").rowsBetween(Window.unboundedPreceding, 0)
-    listed = _prefixes(docs, count_table(docs, text_col), text_col).select("gram", member.alias("x"), F.first(member).over(first).alias("y"))
+    listed = _prefixes(docs, rank_grams(docs, text_col), text_col).select("gram", member.alias("x"), F.first(member).over(first).alias("y"))
     met = listed.where("x.class <> y.class").checkpoint()
     texts = docs.select(key, F.col(text_col).alias("text"))
     links = _links(_candidates(met), classes, texts)
@@ -221,7 +302,9 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rooted = members.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
     mixed = rooted.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("gram")
     apart = rooted.join(mixed, "gram").select("gram", F.struct("place", "class", "n_shingles", "root").alias("x")).checkpoint()
-    rest = apart.join(apart.withColumnRenamed("x", "y"), "gram").where("x.class < y.class and x.root <> y.root")
+    # of two alike sets, the smaller one has a shared n-gram in its first seventh
+    early = apart.withColumnRenamed("x", "y").where((sum(SHARE) - 2 * SHARE[0]) * F.col("y.n_shingles") >= sum(SHARE) * F.col("y.place"))
+    rest = early.join(apart, "gram").where("y.n_shingles <= x.n_shingles and x.root <> y.root")
     return _label(described, connected_components(links.union(_links(_candidates(rest), classes, texts))))
 
 

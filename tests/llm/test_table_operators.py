@@ -138,3 +138,24 @@ def test_mix_reaches_its_target_and_loses_nothing(spark):
     cut = mixing.mix_sources(table, F.lit(1), entropy=1.0, budget_words=400)
     assert all(90 <= r["count"] <= 160 for r in cut.groupBy("source").count().collect())
     assert mixing.mix_sources(table.limit(0), F.lit(1), entropy=0.5).count() == 0
+
+
+def test_sketches_never_rule_out_a_link():
+    rng = np.random.default_rng(9)
+    for size in (1, 2, 7, 60, 900):
+        for _ in range(30):
+            a = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+            b = np.unique(np.concatenate([a[: rng.integers(0, len(a) + 1)], rng.integers(0, 1 << 63, rng.integers(1, size + 1), dtype=np.uint64)]))
+            assert near_copies.most_shared(near_copies.sketch(a), near_copies.sketch(b)) >= len(np.intersect1d(a, b))
+    crowded = np.arange(600, dtype=np.uint64)
+    assert near_copies.most_shared(near_copies.sketch(crowded), near_copies.sketch(crowded[:500])) >= 500
+
+
+def test_a_passage_in_many_texts_links_none_of_them(spark):
+    # four fifths of each text are one passage: too little to be alike, too much to stay out of the prefixes
+    passage = " ".join(f"common{i}" for i in range(80))
+    rows = [(i, f"{passage} " + " ".join(f"own{i}x{j}" for j in range(20))) for i in range(20_000)]
+    rows.append((50_000, rows[7][1] + " end"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    grouped = near_copies.link_near_copies(docs)
+    assert {r["doc_id"]: r["component_id"] for r in grouped.where("doc_id <> component_id").collect()} == {50_000: 7}
