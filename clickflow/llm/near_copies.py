@@ -44,6 +44,8 @@ SLICE_BITS = 12
 #: N-grams whose exact counts are known at most, and n-grams that a task counts before it passes counts on.
 FREQUENT = 1 << 17
 COUNTED = 1 << 20
+#: Buckets fuller than this share of all are taken to hold frequent n-grams.
+FULL_FROM = 0.99
 
 _PLACE_FACTORS = mix(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -131,7 +133,8 @@ def rank_grams(docs: DataFrame, text_col: str = "text") -> Rarity:
     """Count the n-grams of all documents; those in buckets that stand out are counted one by one."""
     table = count_table(docs, text_col)
     usual = float(np.median(table))
-    most = usual + 3 * np.sqrt(usual) + 3
+    # the same share of the buckets at any size
+    most = float(np.quantile(table, FULL_FROM))
     full = table > most
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(full))
 
