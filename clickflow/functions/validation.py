@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 _SIGNED_DIGITS = "^[+-]?[0-9]+\\z"
 _DIGITS = "^[0-9]+\\z"
 _ISO_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
+_ISO_TIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\\z"
 
 
 def parse_long(text: Column) -> Column:
@@ -21,11 +22,6 @@ def parse_long(text: Column) -> Column:
     return F.when(text.rlike(_SIGNED_DIGITS), text.try_cast("long"))
 
 
-def is_long_text(text: Column) -> Column:
-    """True when ``parse_long`` would succeed; false (never null) otherwise."""
-    return F.coalesce(parse_long(text).isNotNull(), F.lit(False))
-
-
 def is_ascii_digits(text: Column) -> Column:
     """True for a non-empty text of ASCII digits only."""
     return F.coalesce(text.rlike(_DIGITS), F.lit(False))
@@ -34,3 +30,13 @@ def is_ascii_digits(text: Column) -> Column:
 def parse_iso_date(text: Column) -> Column:
     """A ``YYYY-MM-DD`` text as a date when it names a real calendar day, else null."""
     return F.when(text.rlike(_ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
+
+
+def parse_utc_seconds(text: Column) -> Column:
+    """A ``YYYY-MM-DD HH:MM:SS`` text as seconds since 1970 in UTC when it names a real time, else null.
+
+    The session's time zone plays no part.
+    """
+    days = F.datediff(parse_iso_date(F.substring(text, 1, 10)), F.lit("1970-01-01").cast("date")).cast("long")
+    hours, minutes, seconds = (F.substring(text, at, 2).try_cast("long") for at in (12, 15, 18))
+    return F.when(text.rlike(_ISO_TIME), ((days * 24 + hours) * 60 + minutes) * 60 + seconds)

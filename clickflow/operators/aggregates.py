@@ -37,12 +37,18 @@ def group_by_key(df: DataFrame, keys: Sequence[str], value: str, name: str = "va
     return df.groupBy(*keys).agg(F.transform(F.array_sort(items), lambda s: s["v"]).alias(name))
 
 
-def fold_by_key(df: DataFrame, keys: Sequence[str], value: str, zero: int = 0, name: str | None = None) -> DataFrame:
-    """Keyed sum starting from ``zero`` once per key (``zero`` should be neutral).
+def fold_by_key(
+    df: DataFrame, keys: Sequence[str], value: str, zero: int = 0, name: str | None = None, bucket: Column | str | None = None
+) -> DataFrame:
+    """Keyed sum starting from ``zero``: once per key or, with ``bucket``, once per key and bucket.
 
-    A non-neutral start that depends on buckets is :func:`aggregate_by_key`.
+    Without values a key's sum is its start. A bucket without rows of a key adds nothing to it.
     """
-    return df.groupBy(*keys).agg((F.lit(zero) + F.sum(value)).alias(name or value))
+    total = F.coalesce(F.sum(value), F.lit(0)) + F.lit(zero)
+    if bucket is None:
+        return df.groupBy(*keys).agg(total.alias(name or value))
+    partials = df.groupBy(*keys, _c(bucket).alias("_bucket")).agg(total.alias("_partial"))
+    return partials.groupBy(*keys).agg(F.sum("_partial").alias(name or value))
 
 
 def aggregate_by_key(

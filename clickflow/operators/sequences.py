@@ -15,6 +15,10 @@ of a row is then found in two levels:
 The rows that have a successor in their split and the linked last rows are
 concatenated; no join is needed. Both parts read the same hash exchange on
 (group, split).
+
+:func:`with_last` looks the other way and further: it gives each row the latest
+value seen in its group so far, such as the last click before a payment. A split
+then hands on one value, however many rows it has.
 """
 
 from __future__ import annotations
@@ -82,6 +86,25 @@ def with_next(
     return body.unionByName(tail)
 
 
+def with_last(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str, split: Column, name: str) -> DataFrame:
+    """Add ``name``: the latest ``value`` that isn't null, on the row itself or before it in its group.
+
+    Rows are ordered within a group of ``keys`` by ``order``, along which ``split`` must not decrease.
+    One window per (group, split) finds the values inside a split. The last value of each split is then
+    carried to the later ones, where the rows before the first value of their own take it. Rows with
+    a null key get only values of their own split.
+    """
+    keys, order = list(keys), [F.col(c) if isinstance(c, str) else c for c in order]
+    w = Window.partitionBy(*keys, "_split").orderBy(*order)
+    seen = df.withColumn("_split", split).repartition(*keys, "_split").select(
+        "*", F.last(value, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_seen"), F.lead(F.lit(1)).over(w).isNull().alias("_ends")
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    carried = seen.where("_ends").select(*keys, "_split", F.last("_seen", ignorenulls=True).over(earlier).alias("_carried"))
+    joined = seen.join(carried.where(F.col("_carried").isNotNull()), [*keys, "_split"], "left")
+    return joined.select(*df.columns, F.coalesce("_seen", "_carried").alias(name))
+
+
 def consecutive_pairs(
     df: DataFrame,
     keys: Sequence[str],

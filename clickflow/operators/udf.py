@@ -11,6 +11,8 @@ batches rather than moving rows one at a time:
 * :func:`custom_aggregate` runs a mergeable aggregate in two levels: partial
   states inside each partition, then a merge per key, so a hot key never
   reaches one task as raw rows.
+* :func:`fold_states` does the same for an :class:`Aggregate`, whose state may be any Python object
+  that grows, such as a map.
 
 Workers need pandas and pyarrow, and whatever modules the user's functions and
 classes come from.
@@ -18,7 +20,9 @@ classes come from.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
+from typing import Any
 
 import pandas as pd
 import pyarrow as pa
@@ -177,3 +181,67 @@ def custom_aggregate(
 
     states = df.mapInPandas(partial, state_schema)
     return states.groupBy(*key_list).applyInPandas(final, result_schema)
+
+
+class Aggregate:
+    """What a user-defined aggregate does. States are pickled between tasks; ``add`` and ``merge`` may change their first one."""
+
+    def start(self) -> Any:
+        """The state before any value."""
+        raise NotImplementedError
+
+    def add(self, state: Any, values: list) -> Any:
+        """The state after some more values of a key, in no fixed order."""
+        raise NotImplementedError
+
+    def merge(self, state: Any, other: Any) -> Any:
+        """The state for the values of both."""
+        raise NotImplementedError
+
+    def result(self, state: Any) -> tuple:
+        """The values of the result columns."""
+        raise NotImplementedError
+
+
+#: States that a task holds before it hands them on, so that many keys need no more memory than few.
+STATES_HELD = 100_000
+
+
+def fold_states(df: DataFrame, key: str, value: str, aggregate: Aggregate, result_schema: str) -> DataFrame:
+    """``aggregate`` over the column ``value`` for each ``key``: the key, then the columns of ``result_schema``.
+
+    Each task folds its rows into one state per key, and only states are shuffled. They are merged one
+    by one as they arrive, so a key's states are never held together.
+    """
+    key_type = f"`{key}` {df.schema[key].dataType.simpleString()}"
+    result_type = T.StructType.fromDDL(f"{key_type}, {result_schema}")
+    arrow_type = df.sparkSession.createDataFrame([], result_type).toArrow().schema
+
+    def packed(states: dict) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(states), arrow_type.field(0).type), pa.array([pickle.dumps(s) for s in states.values()], pa.binary())], names=[key, "state"])
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        states: dict = {}
+        for batch in batches:
+            values: dict = {}
+            for k, v in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+                values.setdefault(k, []).append(v)
+            for k, own in values.items():
+                states[k] = aggregate.add(states[k] if k in states else aggregate.start(), own)
+            if len(states) > STATES_HELD:
+                yield packed(states)
+                states = {}
+        yield packed(states)
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        states: dict = {}
+        for batch in batches:
+            for k, state in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+                other = pickle.loads(state)
+                states[k] = aggregate.merge(states[k], other) if k in states else other
+        rows = [dict(zip(result_type.names, (k, *aggregate.result(s)), strict=True)) for k, s in states.items()]
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, schema=arrow_type)
+
+    states = df.select(key, value).mapInArrow(fold, f"{key_type}, state binary")
+    return states.repartition(key).mapInArrow(combine, result_type)

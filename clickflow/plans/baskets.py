@@ -8,17 +8,20 @@ on nothing else (not on how Spark splits the input).
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.functions.actions import basket_size, is_click, is_order
-from clickflow.operators.aggregates import aggregate_all, aggregate_by_key, mean_by_key, reduce_all
+from clickflow.functions.actions import ORDER, basket_size, category_ids, is_click, is_order
+from clickflow.operators.aggregates import aggregate_all, aggregate_by_key, fold_by_key, mean_by_key, reduce_all
 from clickflow.operators.ranking import top_rows
-from clickflow.operators.udf import ORDER_ITEMS_SCHEMA, OrderItems, custom_aggregate, table_function
+from clickflow.operators.udf import ORDER_ITEMS_SCHEMA, Aggregate, OrderItems, custom_aggregate, fold_states, table_function
 from clickflow.plans.sql_common import ACTIONS_CTE, duck_split
 from clickflow.sources.actions import parse_action_lines, valid_actions
 from clickflow.sources.lines import VISIT_LOG, read_log
+from clickflow.sources.sinks import ensure_checkpoint_dir
 
 
 def orders(actions: DataFrame) -> DataFrame:
@@ -99,6 +102,66 @@ def ordered_items_per_category(actions: DataFrame) -> DataFrame:
     )
 
 
+def fold_by_key_per_city(actions: DataFrame, zero: int = 10) -> DataFrame:
+    """Items ordered per city, starting from ``zero`` in each log file that holds an order from it."""
+    return fold_by_key(orders(actions), ["city_id"], "basket_size", zero, "total", bucket="src_file")
+
+
+class CategoryMix(Aggregate):
+    """How a group's items spread over categories; the state counts the items of each category."""
+
+    SCHEMA = "item_count long, category_count long, top_category_id string, top_share double, concentration double"
+
+    def start(self) -> Counter:
+        return Counter()
+
+    def add(self, state: Counter, values: list) -> Counter:
+        state.update(values)
+        return state
+
+    def merge(self, state: Counter, other: Counter) -> Counter:
+        state.update(other)
+        return state
+
+    def result(self, state: Counter) -> tuple:
+        items = sum(state.values())
+        top = min(state, key=lambda category: (-state[category], category))
+        return items, len(state), top, state[top] / items, sum((n / items) ** 2 for n in state.values())
+
+
+def category_mix_per_city(actions: DataFrame, aggregate: Aggregate | None = None, result_schema: str = CategoryMix.SCHEMA) -> DataFrame:
+    """For each city: ordered items, categories, the most ordered one with its share, and how concentrated orders are.
+
+    ``concentration`` is the sum of the squared shares of all categories. Another ``aggregate`` of the
+    ordered category ids, with its own result columns, can take the place of this one.
+    """
+    items = actions.where(is_order()).select("city_id", F.explode(category_ids(F.lit(ORDER))).alias("category_id"))
+    return fold_states(items, "city_id", "category_id", aggregate or CategoryMix(), result_schema)
+
+
+def categories_ordered_together(actions: DataFrame) -> DataFrame:
+    """Pairs of categories in one order: how many orders hold both, each, and the ratio to what chance would give.
+
+    An order gives one block of pairs for each of its categories, so a long order never stands in
+    memory as all its pairs. Pairs are counted in the tasks before they are shuffled. The pair of a
+    category with itself counts its orders, and a pair of nulls counts all orders.
+    """
+    ensure_checkpoint_dir(actions.sparkSession)
+    ids = F.concat(F.array(F.lit(None).cast("string")), F.array_sort(F.array_distinct(category_ids(F.lit(ORDER)))))
+    blocks = actions.where(is_order()).select(ids.alias("ids")).select("ids", F.posexplode("ids").alias("at", "category_a"))
+    partners = F.when(F.col("at") == 0, F.slice("ids", 1, 1)).otherwise(F.slice("ids", F.col("at") + 1, F.size("ids")))
+    counts = blocks.select("category_a", F.explode(partners).alias("category_b")).groupBy("category_a", "category_b").agg(
+        F.count(F.lit(1)).alias("order_count")
+    ).checkpoint()
+    total = counts.where("category_a is null").first()
+    single = counts.where("category_a = category_b")
+    pairs = counts.where("category_a <> category_b")
+    for side in "ab":
+        pairs = pairs.join(single.select(F.col("category_a").alias(f"category_{side}"), F.col("order_count").alias(f"orders_{side}")), f"category_{side}")
+    lift = F.col("order_count") * F.lit(float(total["order_count"] if total else 0)) / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("category_a", "category_b", "order_count", "orders_a", "orders_b", lift.alias("lift"))
+
+
 def bucketed_click_total(lines: DataFrame, zero: int = 10) -> DataFrame:
     """Clicks summed per source file and overall, adding ``zero`` once per file and once at the end.
 
@@ -145,6 +208,18 @@ def ordered_items_per_category_from_logs(spark: SparkSession, source_dir: str) -
     return ordered_items_per_category(_actions(spark, source_dir))
 
 
+def fold_by_key_per_city_from_logs(spark: SparkSession, source_dir: str, zero: int = 10) -> DataFrame:
+    return fold_by_key_per_city(_actions(spark, source_dir), zero)
+
+
+def category_mix_per_city_from_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return category_mix_per_city(_actions(spark, source_dir))
+
+
+def categories_ordered_together_from_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return categories_ordered_together(_actions(spark, source_dir))
+
+
 def bucketed_click_total_from_logs(spark: SparkSession, source_dir: str, zero: int = 10) -> DataFrame:
     return bucketed_click_total(read_log(spark, source_dir, VISIT_LOG), zero)
 
@@ -190,3 +265,27 @@ per_file AS (
   GROUP BY v.src_file
 )
 SELECT CAST(10 + coalesce(sum(partial), 0) AS BIGINT) AS total FROM per_file"""
+
+FOLD_BY_KEY_PER_CITY_SQL = f"""{_ORDERS_CTE},
+per_file AS (SELECT city_id, src_file, 10 + sum(basket_size) AS partial FROM orders GROUP BY 1, 2)
+SELECT city_id, CAST(sum(partial) AS BIGINT) AS total FROM per_file GROUP BY city_id"""
+
+CATEGORY_MIX_PER_CITY_SQL = f"""{_ORDERS_CTE},
+counts AS (
+  SELECT city_id, category_id, count(*) AS n
+  FROM (SELECT city_id, unnest({duck_split('order_category_ids', ',')}) AS category_id FROM orders) GROUP BY 1, 2
+)
+SELECT city_id, CAST(sum(n) AS BIGINT) AS item_count, CAST(count(*) AS BIGINT) AS category_count,
+       first(category_id ORDER BY n DESC, category_id) AS top_category_id, max(n) / sum(n) AS top_share,
+       sum(n * n) / (sum(n) * sum(n)) AS concentration
+FROM counts GROUP BY city_id"""
+
+CATEGORIES_ORDERED_TOGETHER_SQL = f"""{_ORDERS_CTE},
+held AS (SELECT DISTINCT src_file, line_no, value, unnest({duck_split('order_category_ids', ',')}) AS category_id FROM orders),
+per AS (SELECT category_id, count(*) AS n FROM held GROUP BY category_id)
+SELECT a.category_id AS category_a, b.category_id AS category_b, CAST(count(*) AS BIGINT) AS order_count,
+       CAST(any_value(pa.n) AS BIGINT) AS orders_a, CAST(any_value(pb.n) AS BIGINT) AS orders_b,
+       count(*) * CAST((SELECT count(*) FROM orders) AS DOUBLE) / (any_value(pa.n) * any_value(pb.n)) AS lift
+FROM held a JOIN held b ON a.src_file = b.src_file AND a.line_no = b.line_no AND a.category_id < b.category_id
+  JOIN per pa ON pa.category_id = a.category_id JOIN per pb ON pb.category_id = b.category_id
+GROUP BY 1, 2"""

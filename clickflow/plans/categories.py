@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.actions import CLICK, ORDER, PAY, action_kind, category_ids, is_click
+from clickflow.functions.validation import parse_iso_date
 from clickflow.operators.ranking import top_n_per_group, top_rows
 from clickflow.operators.relational import cogroup_tagged, lookup_with_default, zip_by_position
 from clickflow.plans.sql_common import CONTRIBUTIONS_CTE
@@ -83,6 +84,23 @@ def top_categories_with_previous_rank(actions: DataFrame, n: int = 10) -> DataFr
     return lookup_with_default(top, following, ["date", "category_id"], "previous_rank", 0)
 
 
+def top_category_rank_moves(actions: DataFrame, n: int = 10) -> DataFrame:
+    """The top n categories of each date with ``previous_rank``, their rank among all categories of the day before.
+
+    It is 0 for a category that wasn't counted then, and for dates that aren't valid. The ranks of all
+    categories of a date are checkpointed, so the log is read once.
+    """
+    ensure_checkpoint_dir(actions.sparkSession)
+    counts = _count_kinds(category_contributions(actions, "date"), "date")
+    rank = F.row_number().over(Window.partitionBy("date").orderBy(*ranking()))
+    ranks = counts.select("date", rank.alias("rank"), "category_id").checkpoint()
+    day = parse_iso_date(F.col("date"))
+    following = ranks.where(day.isNotNull()).select(
+        F.date_format(F.date_add(day, 1), "yyyy-MM-dd").alias("date"), "category_id", F.col("rank").alias("previous_rank")
+    )
+    return lookup_with_default(ranks.where(F.col("rank") <= n), following, ["date", "category_id"], "previous_rank", 0)
+
+
 def top_per_top_category(actions: DataFrame, by: str, n: int = 10, k: int = 10) -> DataFrame:
     """For each of the top ``n`` categories, the ``k`` values of ``by`` with most clicks on it.
 
@@ -187,6 +205,10 @@ def top_categories_with_previous_rank_from_logs(spark: SparkSession, source_dir:
     return top_categories_with_previous_rank(valid_actions(read_log(spark, source_dir, VISIT_LOG)))
 
 
+def top_category_rank_moves_from_logs(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    return top_category_rank_moves(_actions(spark, source_dir), n)
+
+
 def category_city_clicks_with_pays_from_logs(spark: SparkSession, source_dir: str) -> DataFrame:
     return category_city_clicks_with_pays(_actions(spark, source_dir))
 
@@ -259,6 +281,21 @@ SELECT t.date, t.rank, t.category_id, t.click_count, t.order_count, t.pay_count,
 FROM top t LEFT JOIN top p
   ON p.category_id = t.category_id AND p.date = strftime(TRY_CAST(t.date AS DATE) - INTERVAL 1 DAY, '%Y-%m-%d')"""
 
+TOP_CATEGORY_RANK_MOVES_SQL = f"""WITH {CONTRIBUTIONS_CTE},
+counts AS (
+  SELECT date, category_id, count(*) FILTER (WHERE kind = 'click') AS c, count(*) FILTER (WHERE kind = 'order') AS o,
+         count(*) FILTER (WHERE kind = 'pay') AS p
+  FROM contributions GROUP BY date, category_id
+),
+ranks AS (
+  SELECT date, category_id, CAST(row_number() OVER (PARTITION BY date ORDER BY c DESC, o DESC, p DESC, category_id) AS INTEGER) AS rank
+  FROM counts
+)
+SELECT t.date, t.rank, t.category_id, coalesce(b.rank, 0) AS previous_rank
+FROM ranks t LEFT JOIN ranks b ON b.category_id = t.category_id
+  AND b.date = strftime(TRY_CAST(t.date AS DATE) - INTERVAL 1 DAY, '%Y-%m-%d')
+WHERE t.rank <= 10"""
+
 CATEGORY_CITY_CLICKS_WITH_PAYS_SQL = f"""WITH {CONTRIBUTIONS_CTE},
 counts AS ({_COUNTS}),
 l AS (

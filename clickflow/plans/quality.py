@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.validation import parse_iso_date
 from clickflow.plans.sql_common import ACTIONS_CTE
-from clickflow.sources.actions import ACTION_COLUMNS, invalid_action_lines, valid_actions
+from clickflow.sources.actions import invalid_action_lines, valid_actions
 from clickflow.sources.lines import VISIT_LOG, read_log
 
 
@@ -32,10 +32,12 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
 
 
 def dedup_actions(lines: DataFrame) -> DataFrame:
-    """Typed actions with byte-equal copies removed, keeping the smallest (src_file, line_no)."""
-    actions = valid_actions(lines, keep_value=True)
-    first = actions.groupBy("value").agg(F.min(F.struct(*ACTION_COLUMNS)).alias("_row"))
-    return first.select(*[F.col(f"_row.{c}").alias(c) for c in ACTION_COLUMNS])
+    """Typed actions with byte-equal copies removed, keeping the smallest (src_file, line_no).
+
+    Copies go before the lines are parsed, so only raw lines are shuffled and each is parsed once.
+    """
+    first = lines.groupBy("value").agg(F.min(F.struct("src_file", "line_no")).alias("_first"))
+    return valid_actions(first.select("_first.*", "value"))
 
 
 def file_date(src_file=None):

@@ -18,12 +18,14 @@ from pyspark.sql import types as T
 from clickflow.functions.logs import log_level
 from clickflow.functions.splitting import ASCII_WHITESPACE_RUN, SPACE, split_fields
 from clickflow.operators.ranking import take_n
+from clickflow.operators.sequences import with_last
 from clickflow.operators.udf import contains_text, pipe_command
 from clickflow.plans.sql_common import duck_split
 from clickflow.sources.lines import APP_LOG, read_log
 from clickflow.sources.sinks import foreach_sink
 
 UPPER_CASE_COMMAND = ("tr", "a-z", "A-Z")
+LINES_PER_SLICE = 10_000
 
 
 def words(lines: DataFrame, separator: str = ASCII_WHITESPACE_RUN) -> DataFrame:
@@ -62,6 +64,23 @@ def log_level_counts(lines: DataFrame) -> DataFrame:
     return lines.groupBy(log_level().alias("level")).agg(F.count(F.lit(1)).alias("line_count"))
 
 
+def log_events(lines: DataFrame) -> DataFrame:
+    """Entries that span several lines, such as an error with its stack trace, as one row each.
+
+    A line with a level starts an event and the lines after it in its file belong to it; lines before a
+    file's first event form one without a level. The start of each line's event is carried along the file
+    from one stretch of lines to the next, so no task holds a whole file.
+    """
+    start = F.when(log_level().isNotNull(), F.struct("line_no", log_level().alias("level")))
+    begun = with_last(lines.withColumn("start", start), ["src_file"], ["line_no"], "start", F.floor(F.col("line_no") / LINES_PER_SLICE), "event")
+    held = F.array_sort(F.collect_list(F.struct("line_no", "value")))
+    events = begun.groupBy("src_file", "event").agg(held.alias("lines"))
+    return events.select(
+        "src_file", F.col("lines")[0]["line_no"].alias("first_line_no"), "event.level", F.size("lines").cast("long").alias("line_count"),
+        F.array_join("lines.value", "\n").alias("text"),
+    )
+
+
 def first_lines(lines: DataFrame, n: int = 20) -> DataFrame:
     """The first n lines in file order (file path as text, then line number)."""
     return take_n(lines, [F.asc("src_file"), F.asc("line_no")], n).select("position", "src_file", "line_no", "value")
@@ -124,6 +143,10 @@ def log_level_counts_from_logs(spark: SparkSession, source_dir: str) -> DataFram
     return log_level_counts(_lines(spark, source_dir))
 
 
+def log_events_from_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return log_events(_lines(spark, source_dir))
+
+
 def first_log_lines_from_logs(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
     return first_lines(_lines(spark, source_dir), n)
 
@@ -170,3 +193,11 @@ FROM app_log ORDER BY src_file, line_no LIMIT 20"""
 PIPE_LINES_THROUGH_COMMAND_SQL = """SELECT translate(replace(value, chr(13), ''),
        'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS line
 FROM app_log"""
+
+LOG_EVENTS_SQL = """WITH l AS (
+  SELECT *, nullif(regexp_extract(value, '^([A-Z]+):', 1), '') AS level FROM app_log
+),
+n AS (SELECT *, count(level) OVER (PARTITION BY src_file ORDER BY line_no) AS event FROM l)
+SELECT src_file, min(line_no) AS first_line_no, max(level) AS level, CAST(count(*) AS BIGINT) AS line_count,
+       string_agg(value, chr(10) ORDER BY line_no) AS text
+FROM n GROUP BY src_file, event"""

@@ -10,11 +10,14 @@ the requested result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.actions import CLICK, ORDER, PAY, action_kind
+from clickflow.functions.validation import parse_utc_seconds
+from clickflow.operators.sequences import with_next
 from clickflow.plans.conversion import session_slice
+from clickflow.plans.quality import dedup_actions
 from clickflow.plans.sql_common import ACTIONS_CTE
 from clickflow.sources.actions import valid_actions
 from clickflow.sources.lines import VISIT_LOG, read_log
@@ -38,6 +41,56 @@ def session_summary(actions: DataFrame) -> DataFrame:
     )
 
 
+def page_engagement(actions: DataFrame) -> DataFrame:
+    """For each page: views, sessions that start, end or consist of it alone, and the mean time spent on it.
+
+    ``actions`` should hold each action once. Time on a page lasts until the session's next action; it is
+    measured only where both times are valid, ``timed_views`` times in all. Starts and ends are the
+    smallest and largest action of a session, so no session is sorted for them.
+    """
+    spot = F.struct("action_time", "page_id")
+    ends = actions.groupBy("session_id").agg(F.min(spot).alias("first"), F.max(spot).alias("last"), F.count(F.lit(1)).alias("n"))
+    moments = F.explode(F.array(
+        F.struct(F.col("first.page_id").alias("page_id"), F.lit(1).alias("entries"), F.lit(0).alias("exits"), (F.col("n") == 1).cast("int").alias("bounces")),
+        F.struct(F.col("last.page_id").alias("page_id"), F.lit(0).alias("entries"), F.lit(1).alias("exits"), F.lit(0).alias("bounces")),
+    ))
+    turns = ends.select(moments.alias("m")).groupBy("m.page_id").agg(*[F.sum(f"m.{c}").alias(c) for c in ("entries", "exits", "bounces")])
+    steps = with_next(
+        actions.select("session_id", "action_time", "page_id"), ["session_id"], ["action_time", "page_id"], ["action_time"], split=session_slice()
+    )
+    seconds = parse_utc_seconds(F.col("next_action_time")) - parse_utc_seconds(F.col("action_time"))
+    views = steps.groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("views"), F.count(seconds).alias("timed_views"), F.avg(seconds).alias("mean_seconds")
+    )
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("entries", "exits", "bounces")]
+    return views.join(turns, "page_id", "left").select("page_id", "views", *counts, "timed_views", "mean_seconds")
+
+
+def user_visits(actions: DataFrame, pause: int = 1800) -> DataFrame:
+    """Each user's actions cut into visits, wherever more than ``pause`` seconds pass without one.
+
+    ``actions`` should hold each action once; those without a valid time are skipped. No pause fits into a
+    time slot of ``pause`` seconds, so a user's actions are first reduced to their slots. Only these are
+    put in order, and there are never more of them than the log's time span allows for each session.
+    """
+    timed = actions.select("user_id", "session_id", "action_time", parse_utc_seconds(F.col("action_time")).alias("at"))
+    slot = F.floor(F.col("at") / pause)
+    slots = timed.where(F.col("at").isNotNull()).groupBy("user_id", slot.alias("slot"), "session_id").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.min("action_time").alias("start_time"),
+        F.max("action_time").alias("end_time"), F.count(F.lit(1)).alias("action_count"),
+    )
+    in_time = Window.partitionBy("user_id").orderBy("slot")
+    began, ended = F.min("first").over(in_time.rangeBetween(0, 0)), F.max("last").over(in_time.rangeBetween(Window.unboundedPreceding, -1))
+    opened = slots.withColumn("opens", F.when(ended.isNull() | (began - ended > pause), F.col("slot")))
+    visit = F.max("opens").over(in_time.rangeBetween(Window.unboundedPreceding, 0))
+    visits = opened.withColumn("visit", visit).groupBy("user_id", "visit").agg(
+        F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"),
+        F.sum("action_count").alias("action_count"), F.countDistinct("session_id").alias("session_count"),
+    )
+    number = F.row_number().over(Window.partitionBy("user_id").orderBy("visit")).cast("long")
+    return visits.select("user_id", number.alias("visit_no"), "start_time", "end_time", "action_count", "session_count")
+
+
 def session_page_sequences(actions: DataFrame) -> DataFrame:
     """Per session, every visited page in (action_time, page_id) order, and the count."""
     step = F.struct(F.col("action_time"), F.col("page_id"))
@@ -80,6 +133,14 @@ def session_summary_from_logs(spark: SparkSession, source_dir: str) -> DataFrame
     return session_summary(_actions(spark, source_dir))
 
 
+def page_engagement_from_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return page_engagement(dedup_actions(read_log(spark, source_dir, VISIT_LOG)))
+
+
+def user_visits_from_logs(spark: SparkSession, source_dir: str, pause: int = 1800) -> DataFrame:
+    return user_visits(dedup_actions(read_log(spark, source_dir, VISIT_LOG)), pause)
+
+
 def session_page_sequences_from_logs(spark: SparkSession, source_dir: str) -> DataFrame:
     return session_page_sequences(_actions(spark, source_dir))
 
@@ -114,3 +175,27 @@ lengths AS (SELECT session_id, count(*) AS length FROM actions GROUP BY session_
 SELECT CAST((length - 1) // 10 * 10 + 1 AS BIGINT) AS bin_start, CAST((length - 1) // 10 * 10 + 10 AS BIGINT) AS bin_end,
        CAST(count(*) AS BIGINT) AS sessions
 FROM lengths GROUP BY 1, 2"""
+
+_ONCE_CTE = f"""WITH {ACTIONS_CTE},
+once AS (
+  SELECT *, CASE WHEN regexp_full_match(action_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                 THEN epoch(try_strptime(action_time, '%Y-%m-%d %H:%M:%S')) END AS s
+  FROM actions QUALIFY row_number() OVER (PARTITION BY value ORDER BY src_file, line_no) = 1
+)"""
+
+PAGE_ENGAGEMENT_SQL = f"""{_ONCE_CTE},
+o AS (
+  SELECT page_id, lead(s) OVER w - s AS stay, row_number() OVER w AS n, count(*) OVER (PARTITION BY session_id) AS total
+  FROM once WINDOW w AS (PARTITION BY session_id ORDER BY action_time, page_id)
+)
+SELECT page_id, CAST(count(*) AS BIGINT) AS views, CAST(count(*) FILTER (WHERE n = 1) AS BIGINT) AS entries,
+       CAST(count(*) FILTER (WHERE n = total) AS BIGINT) AS exits, CAST(count(*) FILTER (WHERE total = 1) AS BIGINT) AS bounces,
+       CAST(count(stay) AS BIGINT) AS timed_views, avg(stay) AS mean_seconds
+FROM o GROUP BY page_id"""
+
+USER_VISITS_SQL = f"""{_ONCE_CTE},
+gaps AS (SELECT *, s - lag(s) OVER (PARTITION BY user_id ORDER BY s) AS gap FROM once WHERE s IS NOT NULL),
+numbered AS (SELECT *, 1 + count(*) FILTER (WHERE gap > 1800) OVER (PARTITION BY user_id ORDER BY s) AS visit_no FROM gaps)
+SELECT user_id, CAST(visit_no AS BIGINT) AS visit_no, min(action_time) AS start_time, max(action_time) AS end_time,
+       CAST(count(*) AS BIGINT) AS action_count, CAST(count(DISTINCT session_id) AS BIGINT) AS session_count
+FROM numbered GROUP BY user_id, visit_no"""

@@ -10,15 +10,18 @@ Clicking users versus paying users (kinds as in category counts):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.actions import NO_LIST, is_click, is_pay
+from clickflow.functions.actions import NO_LIST, PAY, category_ids, is_click, is_pay
+from clickflow.functions.validation import parse_iso_date
 from clickflow.operators.aggregates import bucket_max, count_by_key
 from clickflow.operators.ranking import top_rows, with_position
-from clickflow.plans.sql_common import ACTIONS_CTE
+from clickflow.plans.quality import dedup_actions
+from clickflow.plans.sql_common import ACTIONS_CTE, duck_split
 from clickflow.sources.actions import valid_actions
 from clickflow.sources.lines import VISIT_LOG, read_log
+from clickflow.sources.sinks import ensure_checkpoint_dir
 
 #: Rows that one array is expanded to at most.
 _EXPAND = 1_000
@@ -88,6 +91,28 @@ def file_latest_action_time(actions: DataFrame) -> DataFrame:
     return bucket_max(actions, "src_file", "action_time", "latest_action_time")
 
 
+def customer_segments(actions: DataFrame) -> DataFrame:
+    """Every paying user's last payment date, payments and paid items, each with a score from 1 to 5.
+
+    A score is the fifth of all paying users that the user's value falls into: 5 is best, equal values score
+    alike. Payments without a valid date are skipped. Users are compared through counts of each value, so
+    they are never sorted.
+    """
+    ensure_checkpoint_dir(actions.sparkSession)
+    day = F.when(parse_iso_date(F.col("date")).isNotNull(), F.col("date"))
+    paid = actions.where(is_pay()).select("user_id", day.alias("date"), F.size(category_ids(F.lit(PAY))).cast("long").alias("items"))
+    users = paid.where(F.col("date").isNotNull()).groupBy("user_id").agg(
+        F.max("date").alias("last_pay_date"), F.count(F.lit(1)).alias("payments"), F.sum("items").alias("items")
+    ).checkpoint()
+    total = users.count()
+    scored = users
+    for value, score in (("last_pay_date", "recency"), ("payments", "frequency"), ("items", "volume")):
+        lower = F.coalesce(F.sum("n").over(Window.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        scores = users.groupBy(value).agg(F.count(F.lit(1)).alias("n")).select(value, (1 + F.floor(5 * lower / total)).cast("int").alias(score))
+        scored = scored.join(scores, value)
+    return scored.select("user_id", "last_pay_date", "payments", "items", "recency", "frequency", "volume")
+
+
 # --- jobs from the raw log folder ------------------------------------------------
 
 
@@ -95,6 +120,10 @@ def _actions(spark: SparkSession, source_dir: str) -> DataFrame:
     return valid_actions(read_log(spark, source_dir, VISIT_LOG))
 
 
+def customer_segments_from_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customer_segments(dedup_actions(read_log(spark, source_dir, VISIT_LOG)))
+
+
 def actions_per_user_from_logs(spark: SparkSession, source_dir: str) -> DataFrame:
     return actions_per_user(_actions(spark, source_dir))
 
@@ -153,3 +182,17 @@ FROM c ORDER BY search_count DESC, keyword LIMIT 20"""
 
 FILE_LATEST_ACTION_TIME_SQL = f"""WITH {ACTIONS_CTE}
 SELECT src_file, max(action_time) AS latest_action_time FROM actions GROUP BY src_file"""
+
+CUSTOMER_SEGMENTS_SQL = f"""WITH {ACTIONS_CTE},
+u AS (
+  SELECT user_id, max(date) AS last_pay_date, count(*) AS payments, sum(len({duck_split('pay_category_ids', ',')})) AS items
+  FROM (SELECT * FROM actions QUALIFY row_number() OVER (PARTITION BY value) = 1)
+  WHERE click_category_id = -1 AND order_category_ids = 'null' AND pay_category_ids <> 'null'
+    AND regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+  GROUP BY user_id
+)
+SELECT user_id, last_pay_date, CAST(payments AS BIGINT) AS payments, CAST(items AS BIGINT) AS items,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_pay_date) - 1) // count(*) OVER () AS INTEGER) AS recency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY payments) - 1) // count(*) OVER () AS INTEGER) AS frequency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY items) - 1) // count(*) OVER () AS INTEGER) AS volume
+FROM u"""

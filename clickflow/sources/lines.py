@@ -10,8 +10,9 @@ no inference job runs and a drifting file fails loudly instead of retyping.
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,14 +85,21 @@ def number_text_lines(positioned: DataFrame) -> DataFrame:
     )
 
 
+def path_below(file_path: Column, folder: str) -> Column:
+    """The part of a file's path, as Spark reports it, that follows ``folder``."""
+    inside = unquote(urlsplit(folder).path if "://" in folder else folder.removeprefix("file:")).rstrip("/") + "/"
+    plain = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+    return F.substring(plain, F.locate(inside, plain) + F.lit(len(inside)), F.length(plain))
+
+
 def read_text_log(spark: SparkSession, path: str) -> DataFrame:
-    """Raw text log files as a line table: ``src_file, line_no, value``.
+    """Raw text log files, in ``path`` or any folder below it, as a line table: ``src_file, line_no, value``.
 
     Lines end at ``\n`` only, so a trailing CR stays in ``value``. Files are
     read in splits like any text input and numbered with
     :func:`number_text_lines`; nothing passes through the driver.
     """
-    return number_text_lines(text_with_positions(spark.read.option("lineSep", "\n").text(path)))
+    return number_text_lines(text_with_positions(spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path)))
 
 
 def number_range(spark: SparkSession, start: int, count: int, slices: int) -> DataFrame:
