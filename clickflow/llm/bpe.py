@@ -39,7 +39,12 @@ CHUNK = 512
 #: Bytes of chunks and their ids that a task remembers before it starts afresh.
 REMEMBERED = 64 << 20
 
+#: More white space than the tokenizer's regular expression can take at once.
+_LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{65536,}")
+
 _SAFE = re.compile(r"(?<=\S)[ \n]")
+#: Everything up to the last such place.
+_LAST_SAFE = re.compile(r"(?s:.*)(?<=\S)(?=[ \n])")
 
 
 def default_vocabulary() -> str:
@@ -83,6 +88,16 @@ class Encoder:
         self._held = 0
 
     def _plain(self, text: str) -> bytes:
+        """The ids of ``text`` as a whole. Long white space is one piece, less its last character if a word follows."""
+        ids, start = [], 0
+        for blank in _LONG_BLANK.finditer(text) if len(text) >= 65536 else ():
+            word_follows = blank.end() < len(text) and not text.startswith(tuple(self._encoding.special_tokens_set), blank.end())
+            end = blank.end() - word_follows
+            ids += [self._split(text[start : blank.start()]), np.array(self._encoding._encode_single_piece(text[blank.start() : end]), "<u4").tobytes()]
+            start = end
+        return b"".join([*ids, self._split(text[start:])])
+
+    def _split(self, text: str) -> bytes:
         return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() if text else b""
 
     def _chunk(self, chunk: str) -> tuple[int, int, bytes] | None:
@@ -92,9 +107,7 @@ class Encoder:
         first = _SAFE.search(chunk)
         found = None
         if first:
-            last = max(chunk.rfind(" "), chunk.rfind("\n"))
-            while not _SAFE.match(chunk, last):
-                last = max(chunk.rfind(" ", 0, last), chunk.rfind("\n", 0, last))
+            last = _LAST_SAFE.match(chunk).end()
             found = first.start(), last, self._plain(chunk[first.start() : last])
         self._held += 4 * len(chunk) + (len(found[2]) if found else 0)
         if self._held > REMEMBERED:

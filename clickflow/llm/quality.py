@@ -12,6 +12,7 @@ then the mean of one number for each of its features.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,8 @@ from clickflow.llm.tables import read_table
 BUCKET_BITS = 17
 #: Lengths of the character n-grams in bytes, each with a factor that spreads them over the buckets.
 GRAM_FACTORS = {3: 0x9E3779B1, 4: 0x85EBCA6B}
-#: A word that equals the one this many words before is a feature of its own, whatever the word.
+#: A word that equals the one this many words before is a feature of its own, whatever the word. Without these
+#: features, texts of one word over and over look good, as no unseen word has a vector.
 REPEAT_DISTANCES = (1, 2, 3)
 #: Every text is filled up with so many features without weight: a few words alone don't decide.
 BLANK_FEATURES = 30
@@ -41,13 +43,13 @@ TRAINING_ROWS = 4_000
 THRESHOLD = 0.3
 
 
-def text_features(text: str) -> np.ndarray:
-    """Buckets of all features of ``text``; a character n-gram holds a blank at its ends only."""
+def text_features(text: str) -> Iterator[np.ndarray]:
+    """Buckets of the features of ``text``, piece by piece; a character n-gram holds a blank at its ends only."""
     data = text.encode()
     words = word_hashes(data)
     repeats = [np.count_nonzero(words[d:] == words[:-d]) for d in REPEAT_DISTANCES]
-    whole = np.concatenate([words, mix(np.repeat(np.array(REPEAT_DISTANCES, dtype=np.uint64), repeats))])
-    found = [(whole >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]
+    for whole in (words, mix(np.repeat(np.array(REPEAT_DISTANCES, dtype=np.uint64), repeats))):
+        yield (whole >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
     for piece in pieces(data):
         padded = np.full(len(piece) + 2, 32, dtype=np.uint32)
         padded[1:-1] = piece
@@ -57,8 +59,7 @@ def text_features(text: str) -> np.ndarray:
         for n, factor in GRAM_FACTORS.items():
             gram = (gram[:-1] << np.uint32(8)) | padded[n - 1 :]
             inside = inside[:-1] & ~blank[n - 2 : -1]
-            found.append(((gram[inside] * np.uint32(factor)) >> np.uint32(32 - BUCKET_BITS)).astype(np.int64))
-    return np.concatenate(found)
+            yield ((gram[inside] * np.uint32(factor)) >> np.uint32(32 - BUCKET_BITS)).astype(np.int64)
 
 
 class QualityModel(NamedTuple):
@@ -69,9 +70,10 @@ class QualityModel(NamedTuple):
 
     def score(self, text: str) -> float:
         """Probability of label 1; that of a text without features depends on ``bias`` alone."""
-        features = text_features(text)
-        logit = self.bias + float(self.weights[features].sum()) / (len(features) + BLANK_FEATURES)
-        return float(1 / (1 + np.exp(-logit)))
+        total, n = 0.0, BLANK_FEATURES
+        for features in text_features(text):
+            total, n = total + float(self.weights[features].sum()), n + len(features)
+        return float(1 / (1 + np.exp(-self.bias - total / n)))
 
 
 def train(texts: list[tuple[np.ndarray, np.ndarray]], labels: list[int], seed: int = 7) -> QualityModel:
@@ -108,7 +110,7 @@ def train_on_tables(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROW
     """Train on at most ``rows`` labelled texts.
 
     ``labels`` has doc_id and quality (0 or 1); rows with a null in them, and labels without a text
-    in ``docs``, are left out. Features are made in the tasks; the driver gets a bucket list of
+    in ``docs``, are left out. Labels, and texts where ids repeat, are chosen by hash. Features are made in the tasks; the driver gets a bucket list of
     bounded length for each of the chosen texts.
     """
     chosen = (
@@ -123,7 +125,7 @@ def train_on_tables(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROW
 
     def counter():
         def count(text, quality):
-            features = text_features(text)
+            features = np.concatenate([*text_features(text)])
             buckets, counts = np.unique(features, return_counts=True)
             shares = counts / (len(features) + BLANK_FEATURES)
             return quality, buckets.astype("<i4").tobytes(), shares.astype("<f4").tobytes()
@@ -132,7 +134,8 @@ def train_on_tables(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROW
 
     fields = {"quality": ("int", pa.int32()), "buckets": ("binary", pa.binary()), "shares": ("binary", pa.binary())}
     counted = map_rows(texts.select("doc_id", "text", "quality"), counter, fields)
-    found = sorted(counted.where(F.length("buckets") > 0).limit(2 * rows).collect())
+    # repeated ids can bring more texts than labels
+    found = counted.where(F.length("buckets") > 0).orderBy(F.xxhash64("doc_id", "buckets"), "quality").limit(rows).collect()
     # views of what was collected: the driver holds it once
     samples = [(np.frombuffer(row["buckets"], dtype="<i4"), np.frombuffer(row["shares"], dtype="<f4")) for row in found]
     return train(samples, [row["quality"] for row in found])

@@ -13,6 +13,7 @@ Everything is a column expression, so a scan is one pass without a shuffle.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -49,6 +50,9 @@ EXPLAINED = (
     r"|(.)\1{7,}"  # padding
 )
 
+#: Long texts are searched in sections that end at a line break or blank which no secret contains.
+SECTION = r"""(?s).{4000}.*?(?:\n|(?<=[^\s:="'])\x20(?=[^\s:="']))|.+"""
+
 WINDOW = 20
 #: Least entropy of a window in bits per character: of hexadecimal digits, of digits and letters of one case, of others.
 HEX_LIMIT, ONE_CASE_LIMIT, LIMIT = 3.0, 3.4, 3.7
@@ -197,6 +201,25 @@ def _entropy_spans(text: Column, base: Column) -> Column:
     return F.coalesce(spans, _none())
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _searched(text: Column) -> Column:
+    """The sections of ``text``, each with its secrets at their places within it.
+
+    Work on a section grows with the square of the secrets in it, so it must not hold a whole long text.
+    """
+    sections = F.regexp_extract_all(text, F.lit(SECTION), F.lit(0))
+
+    def search(part: Column) -> Column:
+        spans = _bound(_base_spans(part), lambda base: F.array_sort(F.concat(base, _entropy_spans(part, base))))
+        return F.struct(part.alias("text"), spans.alias("spans"))
+
+    return F.transform(sections, search)
+
+
 def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with the column ``secrets``: an array of (start, rank, end) sorted by start, then kind.
 
@@ -204,34 +227,42 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     kinds assign, access and hex may overlap each other; entropy spans lie apart from them. Null and
     empty texts have no secrets. An existing column ``secrets`` is replaced; all others are kept.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    based = docs.withColumn("secrets", _base_spans(text))
-    return based.withColumn("secrets", F.array_sort(F.concat("secrets", _entropy_spans(text, F.col("secrets")))))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+
+    def shifted(parts: Column) -> Column:
+        after = lambda state, part: F.struct(
+            (state["at"] + F.length(part["text"])).alias("at"), F.concat(state["starts"], F.array(state["at"])).alias("starts")
+        )
+        starts = F.aggregate(parts, start, after, lambda state: state["starts"])
+        moved = lambda part, at: F.transform(
+            part["spans"], lambda s: F.struct((s["start"] + at).alias("start"), s["rank"].alias("rank"), (s["end"] + at).alias("end"))
+        )
+        return F.flatten(F.zip_with(parts, starts, moved))
+
+    return docs.withColumn("secrets", _bound(_searched(F.coalesce(F.col(text_col), F.lit(""))), shifted))
 
 
 def mask_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[SECRET]") -> DataFrame:
     """``docs`` with each secret in the text replaced by ``mask``; overlapping secrets share one mask."""
-    found = find_secrets(docs.select("*"), text_col)
-    text = F.col(text_col)
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def cut(state: Column, span: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(span["start"] < state["at"], state["parts"])
-            .otherwise(F.concat(state["parts"], F.array(before, F.lit(mask))))
-            .alias("parts"),
-        )
+    def masked(part: Column) -> Column:
+        text = part["text"]
 
-    masked = F.aggregate(
-        "secrets",
-        start,
-        cut,
-        lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text))),
-    )
-    kept = [F.col(c) if c != text_col else F.when(F.size("secrets") > 0, masked).otherwise(text).alias(c) for c in docs.columns]
-    return found.select(*kept)
+        def cut(state: Column, span: Column) -> Column:
+            before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
+            return F.struct(
+                F.greatest(state["at"], span["end"]).alias("at"),
+                F.when(span["start"] < state["at"], state["parts"])
+                .otherwise(F.concat(state["parts"], F.array(before, F.lit(mask))))
+                .alias("parts"),
+            )
+
+        joined = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text)))
+        return F.when(F.size(part["spans"]) > 0, F.aggregate(part["spans"], start, cut, joined)).otherwise(text)
+
+    text = F.col(text_col)
+    return docs.withColumn(text_col, F.when(text.isNotNull(), F.array_join(F.transform(_searched(text), masked), "")))
 
 
 def _listed(spans: Column) -> Column:
