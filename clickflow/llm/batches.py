@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 #: Rows handed back to Spark at a time, so that few results are held at once.
 ROWS = 256
@@ -29,5 +30,5 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[..., tuple]], fields: di
                 columns = [pa.array(c, t) for c, t in zip(zip(*results, strict=True), types, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=[first, *fields])
 
-    kept = f"`{first}` {df.schema[first].dataType.simpleString()}"
-    return df.mapInArrow(apply, ", ".join([kept, *[f"`{name}` {t}" for name, (t, _) in fields.items()]]))
+    made = T.StructType.fromDDL(", ".join(f"`{name}` {t}" for name, (t, _) in fields.items()))
+    return df.mapInArrow(apply, T.StructType([df.schema[first], *made]))

@@ -102,7 +102,7 @@ def mix_sources(
     added = ["weight", "epoch", "block", "place"]
     kept = [c for c in docs.columns if c not in added]
     sized = docs.select(
-        *[F.col(c).alias(f"kept_{c}") for c in kept],
+        *[F.col(f"`{c}`").alias(f"kept_{at}") for at, c in enumerate(kept)],
         F.col(source_col).alias("source"),
         words.alias("words"),
         F.xxhash64(F.lit(seed), F.col(id_col)).alias("hash"),
@@ -140,7 +140,7 @@ def mix_sources(
     )
     read = dealt.join(schedule, F.col("source").eqNullSafe(F.col("of")) & (F.col("dealt") == F.col("at")))
     return read.select(
-        *[F.col(f"kept_{c}").alias(c) for c in kept], "weight", "epoch", "block", F.xxhash64("hash", "epoch").alias("place")
+        *[F.col(f"kept_{at}").alias(c) for at, c in enumerate(kept)], "weight", "epoch", "block", F.xxhash64("hash", "epoch").alias("place")
     )
 
 

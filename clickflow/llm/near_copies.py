@@ -338,10 +338,10 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     copies = grouped.where("key <> first").select("key").distinct().checkpoint()
     repeated = grouped.groupBy("key").count().where("count > 1").select("key")
     doubtful = copies.union(repeated).checkpoint()
-    keyed = docs.select("*", _keys(docs, id_col, text_col))
+    keyed = docs.select(F.struct("*").alias("row"), _keys(docs, id_col, text_col))
     # most documents are not in doubt and stay where they are
     kept = maybe_among(keyed, doubtful).join(copies, "key", "left_anti").dropDuplicates(["key"])
-    return kept.unionByName(maybe_among(keyed, doubtful, "left_anti")).select(*docs.columns)
+    return kept.unionByName(maybe_among(keyed, doubtful, "left_anti")).select("row.*")
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
