@@ -41,7 +41,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def balance_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, those of small sources repeated."""
-    return mix_sources(docs, word_count(F.col("text")), max_repeats=MAX_REPEATS).select(*docs.columns)
+    sized = docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count(F.col("text")).alias("words"))
+    return mix_sources(sized, F.col("words"), max_repeats=MAX_REPEATS).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
