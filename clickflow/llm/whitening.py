@@ -122,37 +122,45 @@ def fit_whitening(vectors: DataFrame, components: int = COMPONENTS) -> Whitening
     return fitted._replace(error=float(np.abs(check.products / check.n - np.eye(kept.sum())).max()))
 
 
+def squared_deviations(vectors: np.ndarray, fitted: Whitening) -> list[int]:
+    """Exact squared distance of each vector from the mean, times ``n`` squared."""
+    apart = fitted.n * vectors - fitted.sums
+    if float(np.abs(apart).max(initial=0)) ** 2 * apart.shape[1] >= 2**62:
+        apart = apart.astype(object)
+    return (apart * apart).sum(axis=1).tolist()
+
+
 def whiten(vectors: DataFrame, fitted: Whitening) -> DataFrame:
-    """``vectors`` (id, vector) with the column ``whitened``, an array with one double for each component."""
+    """(id, deviation, whitened) for ``vectors`` (id, vector); ``whitened`` has one double for each component.
+
+    ``deviation`` is that of :func:`squared_deviations`; the job fails if one exceeds 64 bits.
+    """
     shared = vectors.sparkSession.sparkContext.broadcast(fitted)
 
     def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                turned = shared.value(batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1))
+                matrix = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1)
+                turned, apart = shared.value(matrix), pa.array(squared_deviations(matrix, shared.value), pa.int64())
                 ends = np.arange(batch.num_rows + 1, dtype=np.int32) * turned.shape[1]
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(turned.ravel()))
-                yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=["id", "vector", "whitened"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), apart, lists], names=["id", "deviation", "whitened"])
 
-    return vectors.select("id", "vector").mapInArrow(turn, "id long, vector array<long>, whitened array<double>")
+    return vectors.select("id", "vector").mapInArrow(turn, "id long, deviation long, whitened array<double>")
 
 
 def whitened_components(vectors: DataFrame, components: int = COMPONENTS) -> DataFrame:
     """One row for each row of ``vectors`` (id, vector of longs) and each component, numbered from 1.
 
     Columns: id, component, ``n`` different vectors, ``deviation``, ``whitened``, ``explained`` and
-    ``identity_error``, see :class:`Whitening`. ``deviation`` is the squared distance from the mean times
-    ``n`` squared, an exact whole number; the job fails if it exceeds 64 bits. Repeated rows each get
-    their own. Without vectors, or if all are equal, there are no rows.
+    ``identity_error``, see :class:`Whitening` and :func:`whiten`. Repeated rows each get their own. Without vectors, or if all are equal, there are no rows.
     """
     fitted = fit_whitening(vectors, components)
     if fitted is None:
         schema = "id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
         return vectors.sparkSession.createDataFrame([], schema)
-    apart = F.zip_with("vector", F.lit(fitted.sums.tolist()), lambda x, total: (x * fitted.n - total).cast("decimal(19,0)"))
-    deviation = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda total, x: (total + x * x).cast("decimal(38,0)"))
     explained = F.lit(fitted.explained.tolist()).cast("array<double>")
-    parts = whiten(vectors, fitted).select("id", deviation.cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    parts = whiten(vectors, fitted).select("id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
     return parts.select(
         "id", (F.col("at") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation",
         "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(fitted.error).alias("identity_error"),
