@@ -134,8 +134,9 @@ def train_on_tables(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROW
 
     fields = {"quality": ("int", pa.int32()), "buckets": ("binary", pa.binary()), "shares": ("binary", pa.binary())}
     counted = map_rows(texts.select("doc_id", "text", "quality"), counter, fields)
-    # repeated ids can bring more texts than labels
-    found = counted.where(F.length("buckets") > 0).orderBy(F.xxhash64("doc_id", "buckets"), "quality").limit(rows).collect()
+    # one text for each label, even where ids repeat
+    one = F.min_by(F.struct("buckets", "shares"), F.xxhash64("buckets")).alias("one")
+    found = sorted(counted.where(F.length("buckets") > 0).groupBy("doc_id", "quality").agg(one).select("doc_id", "quality", "one.*").collect())
     # views of what was collected: the driver holds it once
     samples = [(np.frombuffer(row["buckets"], dtype="<i4"), np.frombuffer(row["shares"], dtype="<f4")) for row in found]
     return train(samples, [row["quality"] for row in found])

@@ -167,8 +167,9 @@ def learn_rules(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
     fields = {"quality": ("int", pa.int32()), "buckets": ("binary", pa.binary()), "shares": ("binary", pa.binary())}
     texts = docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id")
     counted = map_rows(texts.select("doc_id", "text", "quality"), counter, fields).where(F.length("buckets") > 0)
-    # repeated ids can bring more texts than labels
-    found = counted.orderBy(F.xxhash64("doc_id", "buckets"), "quality").limit(rows).collect()
+    # one text for each label, even where ids repeat
+    one = F.min_by(F.struct("buckets", "shares"), F.xxhash64("buckets")).alias("one")
+    found = sorted(counted.groupBy("doc_id", "quality").agg(one).select("doc_id", "quality", "one.*").collect())
     samples = [(np.frombuffer(row["buckets"], dtype="<i4"), np.frombuffer(row["shares"], dtype="<f4")) for row in found]
     return train_model(samples, [row["quality"] for row in found])
 
