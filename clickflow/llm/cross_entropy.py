@@ -45,6 +45,8 @@ FREQUENT = 1 << 20
 PIECE, TEXTS, BUCKET = 1 << 22, 1 << 15, 1 << 21
 #: Rows handed back at a time.
 ROWS = 1 << 16
+#: The ids of wanted texts are sent to every task if they are no more than this; else texts and ids meet in a join.
+SENT_IDS = 1 << 21
 
 
 def bigrams(text: str) -> np.ndarray:
@@ -146,8 +148,8 @@ def score_cross_entropy(docs: DataFrame, target: DataFrame, id_col: str = "doc_i
     ``target``, in the column of the same name. Texts that are null or without words have no tokens
     and a null score. Without target texts, the target model finds all words equally likely.
 
-    ``docs`` should be a stored table. If a lost task reads its rows in another order when it runs
-    again, the job fails with an error instead of mixing texts up.
+    Both are read three times, so they should be stored tables, or filters of one. If a lost task reads rows of
+    ``docs`` in another order when it runs again, the job fails with an error instead of mixing texts up.
     """
     spark = docs.sparkSession
     both = docs.select(text_col), target.select(text_col)
@@ -290,5 +292,9 @@ def cross_entropy_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of all documents, with those labelled as good and harmless as the target."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     good = read_table(spark, folder, "labels").where("quality = 1 and toxic = 0").select(F.col("doc_id").alias("key"))
-    wanted = maybe_among(docs.withColumnRenamed("doc_id", "key"), good).join(good, "key", "left_semi")
-    return score_cross_entropy(docs, wanted)
+    keyed = docs.withColumnRenamed("doc_id", "key")
+    if good.limit(SENT_IDS + 1).count() <= SENT_IDS:
+        return score_cross_entropy(docs, keyed.join(F.broadcast(good), "key", "left_semi"))
+    path = new_output_dir(spark, "target")  # read several times, so texts are shuffled only once
+    maybe_among(keyed, good).join(good, "key", "left_semi").write.parquet(path)
+    return score_cross_entropy(docs, spark.read.parquet(path))
