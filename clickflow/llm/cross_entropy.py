@@ -41,8 +41,10 @@ WORD = np.uint64((1 << WORD_BITS) - 1)
 SMOOTHING = 5.0
 #: A word is frequent from one in so many words on, and a bigram surely from two; no more words or bigrams than this can be.
 FREQUENT = 1 << 20
-#: Words worked on at a time in a task, texts at most among them (numbered in 15 bits), and words in a bucket.
-PIECE, TEXTS, BUCKET = 1 << 22, 1 << 15, 1 << 21
+#: Words counted at a time in a task, words whose places are sent at a time, and words in a bucket.
+COUNTED, PIECE, BUCKET = 1 << 22, 1 << 20, 1 << 20
+#: Texts worked on at a time; a text's number takes 15 bits.
+TEXTS = 1 << 15
 #: Rows handed back at a time.
 ROWS = 1 << 16
 #: The ids of wanted texts are sent to every task if they are no more than this; else texts and ids meet in a join.
@@ -60,7 +62,7 @@ def followed(grams: np.ndarray) -> np.ndarray:
     return np.append(grams[1:] > WORD, False) if len(grams) else np.zeros(0, dtype=bool)
 
 
-def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+def pieces(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Values of the first column, numbers of words, and bigrams, for some texts (the last column) at a time."""
     ids, found, held = [], [], 0
     for batch in batches:
@@ -68,7 +70,7 @@ def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.nda
             ids.append(batch.column(0).slice(i, 1))
             found.append(bigrams(text.as_py() or ""))
             held += len(found[-1])
-            if held >= PIECE or len(ids) == TEXTS:
+            if held >= size or len(ids) == TEXTS:
                 yield pa.concat_arrays(ids), np.array([len(f) for f in found]), np.concatenate(found)
                 ids, found, held = [], [], 0
     if ids:
@@ -86,7 +88,7 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     A bigram that makes up two in FREQUENT words of all pieces is counted at least half of these times:
     where it isn't frequent, it makes up less than one.
     """
-    for _, lengths, grams in pieces(batches):
+    for _, lengths, grams in pieces(batches, COUNTED):
         pairs, n = np.unique(grams, return_counts=True)
         often = n * FREQUENT >= len(grams)
         yield from _batches(pair=np.ones(often.sum(), dtype=bool), gram=pairs[often].view(np.int64), n=n[often], before=np.zeros(often.sum(), dtype=np.int64))
@@ -175,7 +177,7 @@ def score_cross_entropy(docs: DataFrame, target: DataFrame, id_col: str = "doc_i
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pairs.value
         n = np.zeros(len(known) + 1, dtype=np.int64)
-        for _, _, grams in pieces(batches):
+        for _, _, grams in pieces(batches, COUNTED):
             n += np.bincount(_places(known, grams), minlength=len(n))
         seen = np.flatnonzero(n[:-1])
         yield from _batches(gram=known[seen].view(np.int64), n=n[seen])
@@ -204,9 +206,10 @@ def score_cross_entropy(docs: DataFrame, target: DataFrame, id_col: str = "doc_i
     def cut(wanted: bool) -> Callable:
         def function(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, ends, starts, known, values = guesses()
-            for number, (ids, lengths, grams) in enumerate(pieces(batches)):
-                mark = repr((wanted, TaskContext.get().partitionId(), number, ids.to_pylist())).encode() + grams.tobytes()
-                piece = int.from_bytes(hashlib.blake2b(mark, digest_size=8).digest(), "little", signed=True)
+            for number, (ids, lengths, grams) in enumerate(pieces(batches, PIECE)):
+                mark = hashlib.blake2b(repr((wanted, TaskContext.get().partitionId(), number, ids.to_pylist())).encode(), digest_size=8)
+                mark.update(grams)
+                piece = int.from_bytes(mark.digest(), "little", signed=True)
                 text, more = np.repeat(np.arange(len(lengths)), lengths), followed(grams)
                 word, pair = _places(words, grams & WORD), _places(known, grams)
                 guessed = np.bincount(text, ends[word] - more * starts[word] + values[pair], len(lengths)) - (lengths > 0) * starts[0]
