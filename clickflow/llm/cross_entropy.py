@@ -71,10 +71,13 @@ def pieces(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Ar
             found.append(bigrams(text.as_py() or ""))
             held += len(found[-1])
             if held >= size or len(ids) == TEXTS:
-                yield pa.concat_arrays(ids), np.array([len(f) for f in found]), np.concatenate(found)
+                piece = pa.concat_arrays(ids), np.array([len(f) for f in found]), np.concatenate(found)
                 ids, found, held = [], [], 0
+                yield piece
     if ids:
-        yield pa.concat_arrays(ids), np.array([len(f) for f in found]), np.concatenate(found)
+        piece = pa.concat_arrays(ids), np.array([len(f) for f in found]), np.concatenate(found)
+        del ids, found
+        yield piece
 
 
 def _batches(**columns: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -92,10 +95,14 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n = np.unique(grams, return_counts=True)
         often = n * FREQUENT >= len(grams)
         yield from _batches(pair=np.ones(often.sum(), dtype=bool), gram=pairs[often].view(np.int64), n=n[often], before=np.zeros(often.sum(), dtype=np.int64))
-        words, at = np.unique(grams & WORD, return_inverse=True)
-        n, before = np.bincount(at, minlength=len(words)), np.bincount(at[followed(grams)], minlength=len(words))
+        del pairs, n, often
+        last = grams.astype(np.uint32)  # the half that holds the word itself
+        words, n = np.unique(last, return_counts=True)
+        firsts, times = np.unique(last[followed(grams)], return_counts=True)
+        before = np.zeros(len(words), dtype=np.int64)
+        before[np.searchsorted(words, firsts)] = times
         yield from _batches(
-            pair=np.zeros(len(words) + 1, dtype=bool), gram=np.append(words, np.uint64(0)).view(np.int64), n=np.append(n, 0), before=np.append(before, (lengths > 0).sum())
+            pair=np.zeros(len(words) + 1, dtype=bool), gram=np.append(words, np.uint32(0)).astype(np.int64), n=np.append(n, 0), before=np.append(before, (lengths > 0).sum())
         )
 
 
