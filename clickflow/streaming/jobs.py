@@ -112,6 +112,18 @@ def actions_table(spark: SparkSession, out_dir: str) -> VersionedTable:
     return VersionedTable(spark, out_dir, {"rows": ACTION_SCHEMA, "quarantine": QUARANTINE_SCHEMA})
 
 
+def _append_actions(table: VersionedTable, lines: DataFrame, version: int) -> None:
+    """Write typed actions and quarantined lines as ``version``. Each is a pass of its own, so no batch has to be held."""
+    parsed = parse_action_lines(lines)
+    table.write(
+        {
+            "rows": parsed.where(F.col("reason").isNull()).select(*ACTION_SCHEMA.fieldNames()),
+            "quarantine": parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames()),
+        },
+        version,
+    )
+
+
 def start_action_loader(
     spark: SparkSession,
     landing_dir: str,
@@ -125,17 +137,7 @@ def start_action_loader(
     table = actions_table(spark, out_dir)
 
     def load(batch: DataFrame, epoch_id: int) -> None:
-        parsed = parse_action_lines(batch).persist()
-        try:
-            table.write(
-                {
-                    "rows": parsed.where(F.col("reason").isNull()).select(*ACTION_SCHEMA.fieldNames()),
-                    "quarantine": parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames()),
-                },
-                epoch_id + 1,
-            )
-        finally:
-            parsed.unpersist()
+        _append_actions(table, batch, epoch_id + 1)
 
     writer = (
         read_line_stream(spark, landing_dir, max_files_per_trigger)
@@ -166,17 +168,7 @@ def start_text_action_loader(
     positioned = text_with_positions(raw.text(landing_dir))
 
     def load(batch: DataFrame, epoch_id: int) -> None:
-        parsed = parse_action_lines(number_text_lines(batch)).persist()
-        try:
-            table.write(
-                {
-                    "rows": parsed.where(F.col("reason").isNull()).select(*ACTION_SCHEMA.fieldNames()),
-                    "quarantine": parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames()),
-                },
-                epoch_id + 1,
-            )
-        finally:
-            parsed.unpersist()
+        _append_actions(table, number_text_lines(batch), epoch_id + 1)
 
     writer = positioned.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()
