@@ -16,26 +16,30 @@ Outputs are idempotent per epoch, which turns Spark's at-least-once
 * matching lines go to the file sink, whose own log makes it exactly-once.
 
 Hop counts need each session's whole order, which a late line can change. That
-job keeps every session's actions in Spark's state store as a map from
-10-minute slice to the slice's sorted actions; an epoch rewrites only the
-slices it touches and emits the change of the affected hop counts, which are
-folded into a small committed table.
+job keeps the actions of each session in Spark's state store, cut into
+10-minute slices, and once more the first and last actions of the slices, which
+link one slice to the next. An epoch touches only the slices that it has lines
+for. Each action is kept with the time of its epoch, so a touched slice shows
+its hops before and after, and the difference is folded into a small committed
+table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.functions.validation import is_ascii_digits
 from clickflow.operators.ranking import top_n_per_group
 from clickflow.plans.ads import HOUR_MS
 from clickflow.plans.categories import category_counts
-from clickflow.plans.conversion import DEFAULT_PATH, session_slice
+from clickflow.plans.conversion import DEFAULT_PATH, session_slice, wanted_hops
 from clickflow.plans.service_log import search_lines, word_count
 from clickflow.sources.actions import ACTION_SCHEMA, QUARANTINE_SCHEMA, parse_action_lines
 from clickflow.sources.ads import valid_ad_clicks
@@ -276,102 +280,42 @@ def read_warn_lines(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- page hops with late lines ----------------------------------------------------------
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-DELTA_SCHEMA = "from_page long, to_page long, delta long"
-SLICE_KEY_SCHEMA = T.StructType([T.StructField("slice", T.StringType())])
-SLICE_VALUE_SCHEMA = T.StructType(
-    [
-        T.StructField("times", T.ArrayType(T.StringType())),
-        T.StructField("pages", T.ArrayType(T.LongType())),
-    ]
-)
+#: Neighbouring lines of a log file that go to the same task.
+DEALT_LINES = 10_000
 
 
-SLICE_INDEX_SCHEMA = T.StructType(
-    [
-        T.StructField("slices", T.ArrayType(T.StringType())),
-        T.StructField("firsts", T.ArrayType(T.LongType())),
-        T.StructField("lasts", T.ArrayType(T.LongType())),
-    ]
-)
+def with_slice_ends(steps: DataFrame) -> DataFrame:
+    """``steps`` (session_id, slice, action_time, page_id) and the ends of each slice again, with a null slice.
 
+    The ends are the first and last action of a session's slice among the rows that a task handles
+    together. No shuffle, so it can stand before the stateful part of a stream.
+    """
+    names = ["session_id", "slice", "action_time", "page_id"]
+
+    def add_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(batch.columns, names=names)
+            if batch.num_rows:
+                rows = batch.take(pc.sort_indices(batch, sort_keys=[(name, "ascending") for name in names]))
+                starts = pc.or_(*[pc.not_equal(key[1:], key[:-1]) for key in rows.columns[:2]]).to_pylist()
+                ends = rows.filter(pa.array([a or b for a, b in zip([True, *starts], [*starts, True], strict=True)]))
+                session, _, *action = ends.columns
+                yield pa.RecordBatch.from_arrays([session, pa.nulls(len(session), pa.string()), *action], names=names)
+
+    return steps.select(*names).mapInArrow(
+        add_ends, "session_id string, slice string, action_time string, page_id long"
+    )
 
-class SessionHops(StatefulProcessor):
-    """Keeps each session's actions by 10-minute slice; emits changes of wanted hop counts.
 
-    State per session is a map from slice to that slice's actions sorted by
-    (time, page), plus an index of the session's slices with their first and
-    last page. An epoch reads and rewrites only the slices it touches (a slice
-    new to the session is not read at all) and the index, however long the
-    session. A late action changes the hops inside its slice and, when it
-    becomes a slice's first or last action or opens a new slice, the hops
-    that link neighbouring slices. The processor emits the difference between
-    the affected hops before and after the epoch.
-    """
+def _hops(actions: Column, slice_is_null: Column) -> Column:
+    """(from_page, to_page) of neighbours in sorted ``actions``: those inside a slice, or between slices if it is null."""
 
-    def __init__(self, wanted):
-        self.wanted = {(int(a), int(b)) for a, b in wanted}
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.slices = handle.getMapState("slices", SLICE_KEY_SCHEMA, SLICE_VALUE_SCHEMA)
-        self.index = handle.getValueState("index", SLICE_INDEX_SCHEMA)
-
-    def handleInputRows(self, key, rows, timerValues=None):
-        import bisect
-        from collections import Counter
-
-        import pandas as pd
-
-        grouped: dict = {}
-        for pdf in rows:
-            for sl, t, p in zip(pdf["slice"], pdf["action_time"], pdf["page_id"]):
-                grouped.setdefault(sl, []).append((t, int(p)))
-        delta: Counter = Counter()
-
-        def count(pages, sign):
-            for a, b in zip(pages, pages[1:]):
-                if (a, b) in self.wanted:
-                    delta[(a, b)] += sign
-
-        stored = self.index.get() if self.index.exists() else None
-        old_keys = list(stored[0]) if stored else []
-        ends_before = {s: (int(f), int(l)) for s, f, l in zip(*stored)} if stored else {}
-
-        touched = {}
-        for s, items in grouped.items():
-            old = []
-            if s in ends_before:
-                value = self.slices.getValue((s,))
-                old = list(zip(value[0], (int(p) for p in value[1])))
-            touched[s] = (old, sorted(old + items))
-
-        ends_after = dict(ends_before)
-        for s, (_, new) in touched.items():
-            ends_after[s] = (new[0][1], new[-1][1])
-
-        for old, new in touched.values():
-            count([p for _, p in old], -1)
-            count([p for _, p in new], +1)
-        opened = sorted(set(touched) - set(old_keys))
-        for a, b in zip(old_keys, old_keys[1:]):
-            i = bisect.bisect_right(opened, a)
-            if a in touched or b in touched or (i < len(opened) and opened[i] < b):
-                count([ends_before[a][1], ends_before[b][0]], -1)
-        new_keys = sorted(set(old_keys) | set(touched))
-        for a, b in zip(new_keys, new_keys[1:]):
-            if a in touched or b in touched:
-                count([ends_after[a][1], ends_after[b][0]], +1)
-
-        for s, (_, new) in touched.items():
-            self.slices.updateValue((s,), ([t for t, _ in new], [p for _, p in new]))
-        self.index.update(
-            (new_keys, [ends_after[s][0] for s in new_keys], [ends_after[s][1] for s in new_keys])
-        )
-        out = [(a, b, n) for (a, b), n in delta.items() if n]
-        if out:
-            yield pd.DataFrame(out, columns=["from_page", "to_page", "delta"])
+    def hop(a: Column, b: Column) -> Column:
+        apart = session_slice(a["action_time"]) != session_slice(b["action_time"])
+        return F.when(apart == slice_is_null, F.struct(a["page_id"].alias("from_page"), b["page_id"].alias("to_page")))
 
-    def close(self) -> None:
-        pass
+    # the last action has no neighbour, and its hop is null
+    return F.zip_with(actions, F.slice(actions, F.lit(2), F.greatest(F.size(actions), F.lit(1))), hop)
 
 
 def start_page_hop_counts(
@@ -382,30 +326,48 @@ def start_page_hop_counts(
     """Hop counts along ``path`` kept exact as late and out-of-order lines arrive.
 
     Needs the RocksDB state store provider
-    (``spark.sql.streaming.stateStore.providerClass``), which keeps per-slice
-    map entries of a long session separately instead of as one value.
+    (``spark.sql.streaming.stateStore.providerClass``), which keeps the slices
+    of all sessions on disk instead of in memory.
     """
     provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", "")
     if provider != ROCKSDB_PROVIDER:
         raise RuntimeError(f"set spark.sql.streaming.stateStore.providerClass to {ROCKSDB_PROVIDER}")
-    wanted = [(int(a), int(b)) for a, b in zip(list(path)[:-1], list(path)[1:])]
     published = VersionedTable(spark, out_dir, HOP_SCHEMA)
+    # a few large files are dealt to all tasks, and neighbouring lines stay together, so slices have few ends
+    lines = read_line_stream(spark, landing_dir, max_files_per_trigger).repartition(
+        "src_file", F.floor(F.col("line_no") / DEALT_LINES)
+    )
     steps = (
-        parse_action_lines(read_line_stream(spark, landing_dir, max_files_per_trigger))
+        parse_action_lines(lines)
         .where(F.col("reason").isNull())
         .select("session_id", session_slice().alias("slice"), "action_time", "page_id")
     )
-    deltas = steps.groupBy("session_id").transformWithStateInPandas(
-        statefulProcessor=SessionHops(wanted),
-        outputStructType=DELTA_SCHEMA,
-        outputMode="Append",
-        timeMode="None",
+    # in a stream, the current time is that of the epoch, also when the epoch is replayed
+    touched = (
+        with_slice_ends(steps)
+        .withColumn("arrived", F.current_timestamp())
+        .groupBy("session_id", "slice")
+        .agg(F.collect_list(F.struct("action_time", "page_id", "arrived")).alias("actions"))
+        .select("slice", F.sort_array("actions").alias("actions"), F.current_timestamp().alias("now"))
     )
 
     def fold(batch: DataFrame, epoch_id: int) -> None:
         version = epoch_id + 1
         previous = published.read(published.latest_version(below=version))
-        changes = batch.groupBy("from_page", "to_page").agg(F.sum("delta").alias("hop_count"))
+        before = F.filter("actions", lambda action: action["arrived"] != F.col("now"))
+        states = F.array(
+            F.struct(F.lit(1).alias("sign"), F.col("actions").alias("actions")),
+            F.struct(F.lit(-1).alias("sign"), before.alias("actions")),
+        )
+        changes = (
+            batch.select("slice", F.explode(states).alias("state"))
+            .select("state.sign", _hops(F.col("state.actions"), F.col("slice").isNull()).alias("hops"))
+            .select("sign", F.explode("hops").alias("hop"))
+            .select("hop.*", "sign")
+            .join(F.broadcast(wanted_hops(spark, path)), ["from_page", "to_page"])
+            .groupBy("from_page", "to_page")
+            .agg(F.sum("sign").alias("hop_count"))
+        )
         current = (
             previous.unionByName(changes)
             .groupBy("from_page", "to_page")
@@ -414,7 +376,7 @@ def start_page_hop_counts(
         )
         published.write(current, version)
 
-    writer = deltas.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint_dir)
+    writer = touched.writeStream.outputMode("update").foreachBatch(fold).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()
 
 

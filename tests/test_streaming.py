@@ -65,6 +65,27 @@ def test_stream_visit_jobs_equal_batch_jobs(spark, scratch_dir):
     assert got == _rows(conversion.page_hop_counts(actions)) == [(1, 2, 1), (2, 3, 2)]
 
 
+def test_stream_hop_counts_of_many_sessions_with_late_lines(spark, scratch_dir):
+    # made-up lines: 120,000 short sessions and a long one, dealt to two waves so that each wave falls between the other's actions
+    n = F.col("id")
+    second = F.when(n % 4 == 0, n * 7 % 86400).otherwise(n % 3 * 500)
+    session = F.when(n % 4 == 0, F.lit("long")).otherwise(F.concat(F.lit("s-"), F.floor(n / 4)))
+    time = F.date_format(F.timestamp_seconds(F.lit(1775001600) + second), "yyyy-MM-dd HH:mm:ss")
+    value = F.concat_ws("_", F.lit("2026-04-01"), F.lit("1"), session, (n * 31 % 3 + 1).cast("string"), time, F.lit("null_7_70_null_null_null_null_3"))
+    lines = spark.range(480_000).select(F.lit("v/dt=2026-04-01/a.log").alias("src_file"), n.alias("line_no"), value.alias("value"))
+    landing, out, checkpoint = (os.path.join(scratch_dir, p) for p in ("landing", "out", "checkpoint"))
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", jobs.ROCKSDB_PROVIDER)
+    try:
+        for wave in (0, 1):
+            lines.where(F.floor(F.col("line_no") / 3) % 2 == wave).coalesce(1).write.mode("append").parquet(landing)
+            assert jobs.start_page_hop_counts(spark, landing, out, checkpoint).awaitTermination(45), "sessions are handled too slowly"
+    finally:
+        spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+        for query in spark.streams.active:
+            query.stop()
+    assert _rows(jobs.read_page_hop_counts(spark, out)) == _rows(conversion.page_hop_counts(valid_actions(lines)))
+
+
 def test_stream_log_jobs_equal_batch_jobs_on_real_files(spark, scratch_dir):
     source = os.path.join(data_root(), "sf0.001")
     app = read_log(spark, source, "app_log")
