Number text log lines from one read of the text (ingest_text_logs)

Symptom: ingest_text_logs read every text file twice and sorted its lines twice, once to count the lines of each split and once to number them.
Evidence: at 0.06 GB it read 9,938,400 rows for 2,484,600 rows of output; the plan had 9 windows and 12 sorts, and 540 CPU seconds a GB went into it.
Fix: the lines are shuffled once by file and split, and both the counts and the numbers come from that shuffle. A line's number follows from its place in the read, so no split is sorted any more. Counts and lines can no longer see different splits when the cluster grows between two reads.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 708 -> 443 s, shuffle 2.85 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 4.04 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 2469 -> 1750 s, shuffle 17.08 -> 16.17 GB, spill 0.31 -> 0.00 GB, read 38.84 -> 24.30 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 940 -> 336 MB; with hot keys, at 1 GB of input CPU 603 -> 444 s, shuffle 2.85 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 4.04 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -73,16 +73,16 @@ def number_text_lines(positioned: DataFrame) -> DataFrame:
 
     A line's number is its place within its split (rows of a split keep file
     order) plus the lines of the file's earlier splits, found from one count
-    per (file, split). No file is read whole by one task.
+    per (file, split). No file is read whole by one task. The text is read
+    once: both the counts and the lines come from the same shuffle.
     """
-    seq = positioned.withColumn("_seq", F.monotonically_increasing_id())
-    within = seq.withColumn("_n", F.row_number().over(Window.partitionBy("src_file", "_block").orderBy("_seq")))
-    blocks = within.groupBy("src_file", "_block").agg(F.max("_n").alias("_lines"))
+    dealt = positioned.withColumn("_seq", F.monotonically_increasing_id()).repartition("src_file", "_block")
+    # counting texts rather than rows keeps all columns here, so Spark reuses the shuffle of the lines
+    blocks = dealt.groupBy("src_file", "_block").agg(F.min("_seq").alias("_first"), F.count("value").alias("_lines"))
     earlier = Window.partitionBy("src_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select("src_file", "_block", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset"))
-    return within.join(offsets, ["src_file", "_block"]).select(
-        "src_file", (F.col("_offset") + F.col("_n")).cast("long").alias("line_no"), "value"
-    )
+    offset = F.coalesce(F.sum("_lines").over(earlier), F.lit(0))
+    shifts = blocks.select("src_file", "_block", (offset - F.col("_first") + 1).alias("_shift"))
+    return dealt.join(shifts, ["src_file", "_block"]).select("src_file", (F.col("_seq") + F.col("_shift")).alias("line_no"), "value")
 
 
 def path_below(file_path: Column, folder: str) -> Column:

@@ -51,6 +51,16 @@ def test_text_logs_become_numbered_line_tables(spark, scratch_dir):
     assert by_file["b.log"] == {i + 1: v for i, v in enumerate(lines_b)}
 
 
+def test_lines_are_numbered_in_one_read_of_the_text(spark, scratch_dir):
+    # Made-up log file for the test.
+    with open(os.path.join(scratch_dir, "a.log"), "w") as f:
+        f.write("INFO:start\nERROR:stop\n")
+    lines = read_text_log(spark, scratch_dir)
+    assert sorted((r["line_no"], r["value"]) for r in lines.collect()) == [(1, "INFO:start"), (2, "ERROR:stop")]
+    ran = lines._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert ran.count("FileScan text") == 1 and "ReusedExchange" in ran
+
+
 def test_number_range(spark):
     r = number_range(spark, 1, 5, 3)
     assert r.rdd.getNumPartitions() == 3 and sorted(x["v"] for x in r.collect()) == [1, 2, 3, 4, 5]
