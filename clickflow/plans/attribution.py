Shuffle searches and clicks once, without other actions (search_click_through)

Symptom: search_click_through shuffled nearly every action twice, after the shuffle that removes repeated lines.
Evidence: at 0.04 GB it wrote 315 MB of shuffle and read 420 MB. The two steps that carry a search forward shuffled 92 and 90 MB: one left out actions without a session and a column, so Spark could not use one shuffle for both.
Fix: only searches and clicks are put in order, as other actions change nothing. Session ids are never null there, so both steps read one shuffle. Actions without a session are still followed within their slice only.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 517 -> 371 s, shuffle 3.46 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 311 -> 353 MB; at 6 GB of input CPU 1998 -> 1331 s, shuffle 22.11 -> 13.66 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 2.52 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 474 -> 352 s, shuffle 3.46 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 311 -> 353 MB.

@@ -62,12 +62,13 @@ def search_click_through(actions: DataFrame) -> DataFrame:
     place in the log files.
     """
     search = F.when(F.col("search_keyword") != NO_KEYWORD, F.struct("src_file", "line_no", "search_keyword"))
-    steps = actions.select("session_id", "action_time", "src_file", "line_no", search.alias("search"), is_click().alias("click"))
+    # actions without a session are followed within their slice only; no session id holds the separator of fields.
+    # as no id is null then, both steps of with_last read the same shuffle
+    session = F.coalesce("session_id", F.concat(F.lit("_"), session_slice())).alias("session_id")
+    # other actions change nothing; a click on the search's own row comes neither after it nor before it
+    steps = actions.where(search.isNotNull() | is_click()).select(session, "action_time", "src_file", "line_no", search.alias("search"))
     led = with_last(steps, ["session_id"], ["action_time", "src_file", "line_no"], "search", session_slice(), "after")
-    # a click on the search's own row comes neither after it nor before it
-    searches = led.where(F.col("after").isNotNull() & (F.col("search").isNotNull() | F.col("click"))).groupBy("after").agg(
-        F.max(F.col("search").isNull()).alias("clicked")
-    )
+    searches = led.where(F.col("after").isNotNull()).groupBy("after").agg(F.max(F.col("search").isNull()).alias("clicked"))
     counts = searches.groupBy(F.col("after.search_keyword").alias("keyword")).agg(
         F.count(F.lit(1)).alias("search_count"), F.count_if("clicked").alias("clicked_searches")
     )

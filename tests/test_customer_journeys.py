@@ -57,6 +57,22 @@ def test_searches_that_lead_to_clicks(spark):
     assert found(attribution.search_click_through(actions(spark, lines)), "keyword") == [("Lamp", 1, 0, 0.0), ("lamp", 2, 1, 0.5)]
 
 
+def test_searches_without_a_session_are_followed_within_their_slice(spark):
+    steps = [("10:00:00", "lamp", -1), ("10:00:01", "null", 3), ("11:00:00", "lamp", -1), ("11:20:00", "null", 3)]
+    lines = [line(f"2026-04-01 {at}", 1, "s", keyword=keyword, click=click) for at, keyword, click in steps]
+    lost = actions(spark, lines).withColumn("session_id", F.lit(None).cast("string"))
+    assert found(attribution.search_click_through(lost), "keyword") == [("lamp", 2, 1, 0.5)]
+    assert found(attribution.search_click_through(actions(spark, lines)), "keyword") == [("lamp", 2, 2, 1.0)]
+
+
+def test_searches_and_clicks_are_shuffled_once(spark):
+    lines = [line("2026-04-01 10:00:00", 1, "s", keyword="lamp"), line("2026-04-01 11:00:00", 1, "s", click=3)]
+    counts = attribution.search_click_through(actions(spark, lines))
+    assert [tuple(r) for r in counts.collect()] == [("lamp", 1, 1, 1.0)]
+    ran = counts._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in ran
+
+
 @pytest.mark.parametrize("width", [1, 3, 1000])
 def test_last_value_crosses_slices(spark, width):
     rows = [(k, i, i if (i * 7 + k) % 11 == 0 else None) for k in range(3) for i in range(60)]
