@@ -12,7 +12,7 @@ of a row is then found in two levels:
    split: the first and last rows of every split (at most two per split) are
    ordered by (split, position in split) in a second, small window per group.
 
-The rows that have a successor in their split and the linked last rows are
+The rows that have their neighbours in their split and the linked others are
 concatenated; no join is needed. Both parts read the same hash exchange on
 (group, split).
 
@@ -36,12 +36,14 @@ def with_next(
     carry: Sequence[str],
     split: Column | None = None,
     prefix: str = "next_",
+    previous: bool = False,
 ) -> DataFrame:
     """Add ``<prefix><c>`` for each ``c`` in ``carry``: its value on the following row.
 
     Rows are ordered within a group of ``keys`` by ``order`` (ascending), then by
     ``carry`` so equal positions are ordered the same way at both levels.
     ``has_next`` is false (and the next values null) on a group's last row.
+    With ``previous`` there is also ``has_previous``, false on a group's first row.
     ``split`` must be non-decreasing along that order.
     """
     keys, order, carry = list(keys), list(order), list(carry)
@@ -49,11 +51,13 @@ def with_next(
     names = [f"{prefix}{c}" for c in carry]
     if split is None:
         w = Window.partitionBy(*keys).orderBy(*tie)
-        return df.select(
+        linked = df.select(
             "*",
             *[F.lead(c).over(w).alias(n) for c, n in zip(carry, names)],
             F.lead(F.lit(1)).over(w).isNotNull().alias("has_next"),
+            F.lag(F.lit(1)).over(w).isNotNull().alias("has_previous"),
         )
+        return linked if previous else linked.drop("has_previous")
 
     staged = df.withColumn("_split", split).repartition(*keys, "_split")
     w = Window.partitionBy(*keys, "_split").orderBy(*tie)
@@ -63,27 +67,33 @@ def with_next(
         F.lead(F.lit(1)).over(w).isNull().alias("_last"),
         F.row_number().over(w).alias("_pos"),
     )
-    body = inner.where(~F.col("_last")).select(
+    edge = F.col("_last") | (F.col("_pos") == F.lit(1))
+    across = Window.partitionBy(*keys).orderBy("_split", "_pos")
+    outer = edge if previous else F.col("_last")
+    body = inner.where(~outer).select(
         *[F.col(c) for c in df.columns],
         *[F.col(f"_in_{n}").alias(n) for n in names],
         F.lit(True).alias("has_next"),
+        F.lit(True).alias("has_previous"),
     )
-    edges = inner.where(F.col("_last") | (F.col("_pos") == F.lit(1)))
-    across = Window.partitionBy(*keys).orderBy("_split", "_pos")
+    following = {n: F.lead(c).over(across) for c, n in zip(carry, names)}
+    if previous:  # a first row that isn't the last is followed within its split
+        following = {n: F.when(F.col("_last"), c).otherwise(F.col(f"_in_{n}")) for n, c in following.items()}
     tail = (
-        edges.select(
-            "*",
-            *[F.lead(c).over(across).alias(f"_x_{n}") for c, n in zip(carry, names)],
-            F.lead(F.lit(1)).over(across).isNotNull().alias("_x_has"),
-        )
-        .where("_last")
+        inner.where(edge)
         .select(
             *[F.col(c) for c in df.columns],
-            *[F.col(f"_x_{n}").alias(n) for n in names],
-            F.col("_x_has").alias("has_next"),
+            *[c.alias(n) for n, c in following.items()],
+            F.lead(F.lit(1)).over(across).isNotNull().alias("has_next"),
+            F.lag(F.lit(1)).over(across).isNotNull().alias("has_previous"),
+            "_last",
+            "_pos",
         )
+        .where(outer)
+        .drop("_last", "_pos")
     )
-    return body.unionByName(tail)
+    both = body.unionByName(tail)
+    return both if previous else both.drop("has_previous")
 
 
 def with_last(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str, split: Column, name: str) -> DataFrame:

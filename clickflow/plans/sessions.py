@@ -45,25 +45,20 @@ def page_engagement(actions: DataFrame) -> DataFrame:
     """For each page: views, sessions that start, end or consist of it alone, and the mean time spent on it.
 
     ``actions`` should hold each action once. Time on a page lasts until the session's next action; it is
-    measured only where both times are valid, ``timed_views`` times in all. Starts and ends are the
-    smallest and largest action of a session, so no session is sorted for them.
+    measured only where both times are valid, ``timed_views`` times in all. A session starts with the action
+    that has none before it and ends with the one that has none after it.
     """
-    spot = F.struct("action_time", "page_id")
-    ends = actions.groupBy("session_id").agg(F.min(spot).alias("first"), F.max(spot).alias("last"), F.count(F.lit(1)).alias("n"))
-    moments = F.explode(F.array(
-        F.struct(F.col("first.page_id").alias("page_id"), F.lit(1).alias("entries"), F.lit(0).alias("exits"), (F.col("n") == 1).cast("int").alias("bounces")),
-        F.struct(F.col("last.page_id").alias("page_id"), F.lit(0).alias("entries"), F.lit(1).alias("exits"), F.lit(0).alias("bounces")),
-    ))
-    turns = ends.select(moments.alias("m")).groupBy("m.page_id").agg(*[F.sum(f"m.{c}").alias(c) for c in ("entries", "exits", "bounces")])
     steps = with_next(
-        actions.select("session_id", "action_time", "page_id"), ["session_id"], ["action_time", "page_id"], ["action_time"], split=session_slice()
+        actions.select("session_id", "action_time", "page_id"), ["session_id"], ["action_time", "page_id"], ["action_time"],
+        split=session_slice(), previous=True,
     )
     seconds = parse_utc_seconds(F.col("next_action_time")) - parse_utc_seconds(F.col("action_time"))
-    views = steps.groupBy("page_id").agg(
-        F.count(F.lit(1)).alias("views"), F.count(seconds).alias("timed_views"), F.avg(seconds).alias("mean_seconds")
+    # actions on no page are viewed only
+    first, last = (F.col("page_id").isNotNull() & ~F.col(c) for c in ("has_previous", "has_next"))
+    return steps.groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("views"), F.count_if(first).alias("entries"), F.count_if(last).alias("exits"),
+        F.count_if(first & last).alias("bounces"), F.count(seconds).alias("timed_views"), F.avg(seconds).alias("mean_seconds"),
     )
-    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("entries", "exits", "bounces")]
-    return views.join(turns, "page_id", "left").select("page_id", "views", *counts, "timed_views", "mean_seconds")
 
 
 def user_visits(actions: DataFrame, pause: int = 1800) -> DataFrame:

@@ -166,6 +166,19 @@ def test_visits_and_engagement(spark):
     ]
 
 
+def test_engagement_of_actions_without_a_page_or_session(spark):
+    steps = [("10:00:00", "s", 9), ("10:00:04", "s", 1), ("10:00:00", "t", 9), ("10:00:00", "none", 1), ("12:00:00", "none", 2)]
+    lines = [line(f"2026-04-01 {at}", 1, session, page=page) for at, session, page in steps]
+    lost = actions(spark, lines).replace("none", None, "session_id").withColumn("page_id", F.expr("nullif(page_id, 9)"))
+    assert found(sessions.page_engagement(lost), "page_id") == [(None, 2, 0, 0, 0, 1, 4.0), (1, 2, 1, 1, 0, 1, 7200.0), (2, 1, 0, 1, 0, 0, None)]
+
+
+def test_engagement_puts_actions_in_order_once(spark):
+    pages = sessions.page_engagement(actions(spark, [line("2026-04-01 10:00:00", 1, "s"), line("2026-04-01 11:00:00", 1, "s")]))
+    assert [tuple(r) for r in pages.collect()] == [(1, 2, 1, 1, 0, 1, 3600.0)]
+    assert "Join" not in pages._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_customers_are_scored_against_each_other(spark):
     lines = [line(f"2026-04-0{day} 10:00:0{i}", user, "s", pay=ids) for i, (user, day, ids) in enumerate([(1, 1, "1"), (2, 2, "1"), (2, 3, "1,2"), (3, 3, "4")])]
     assert found(users.customer_segments(actions(spark, lines)), "user_id") == [
