Work out the names of text log files once per split (ingest_text_logs)

Symptom: ingest_text_logs decoded the path of its file again for every line.
Evidence: at 0.06 GB the job took 451 CPU seconds a GB; decoding paths was part of the stages that write the tables.
Fix: a file's name below its folder is worked out where the lines of each split are counted, and joined to the lines with their numbers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 708 -> 443 s, shuffle 2.85 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 4.04 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 2469 -> 1750 s, shuffle 17.08 -> 16.17 GB, spill 0.31 -> 0.00 GB, read 38.84 -> 24.30 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 940 -> 336 MB; with hot keys, at 1 GB of input CPU 603 -> 444 s, shuffle 2.85 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 4.04 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -23,7 +23,7 @@ def ingest_text_logs(spark: SparkSession, text_dir: str, tables_dir: str) -> str
     """
     for log in LOGS:
         folder = f"{text_dir.rstrip('/')}/{log}"
-        lines = read_text_log(spark, folder).withColumn("src_file", path_below(F.col("src_file"), folder))
+        lines = read_text_log(spark, folder, name=path_below(F.col("src_file"), folder))
         write_records(lines, log_path(tables_dir, log))
     return tables_dir
 

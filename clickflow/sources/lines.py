@@ -68,21 +68,23 @@ def text_with_positions(raw: DataFrame) -> DataFrame:
     )
 
 
-def number_text_lines(positioned: DataFrame) -> DataFrame:
+def number_text_lines(positioned: DataFrame, name: Column | None = None) -> DataFrame:
     """``src_file, line_no, value`` from text rows tagged with their file split.
 
     A line's number is its place within its split (rows of a split keep file
     order) plus the lines of the file's earlier splits, found from one count
     per (file, split). No file is read whole by one task. The text is read
-    once: both the counts and the lines come from the same shuffle.
+    once: both the counts and the lines come from the same shuffle. ``name``
+    replaces ``src_file``; it is worked out once per split, not for each line.
     """
     dealt = positioned.withColumn("_seq", F.monotonically_increasing_id()).repartition("src_file", "_block")
     # counting texts rather than rows keeps all columns here, so Spark reuses the shuffle of the lines
     blocks = dealt.groupBy("src_file", "_block").agg(F.min("_seq").alias("_first"), F.count("value").alias("_lines"))
     earlier = Window.partitionBy("src_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum("_lines").over(earlier), F.lit(0))
-    shifts = blocks.select("src_file", "_block", (offset - F.col("_first") + 1).alias("_shift"))
-    return dealt.join(shifts, ["src_file", "_block"]).select("src_file", (F.col("_seq") + F.col("_shift")).alias("line_no"), "value")
+    called = (F.col("src_file") if name is None else name).alias("_name")
+    shifts = blocks.select("src_file", "_block", called, (offset - F.col("_first") + 1).alias("_shift"))
+    return dealt.join(shifts, ["src_file", "_block"]).select(F.col("_name").alias("src_file"), (F.col("_seq") + F.col("_shift")).alias("line_no"), "value")
 
 
 def path_below(file_path: Column, folder: str) -> Column:
@@ -92,14 +94,14 @@ def path_below(file_path: Column, folder: str) -> Column:
     return F.substring(plain, F.locate(inside, plain) + F.lit(len(inside)), F.length(plain))
 
 
-def read_text_log(spark: SparkSession, path: str) -> DataFrame:
+def read_text_log(spark: SparkSession, path: str, name: Column | None = None) -> DataFrame:
     """Raw text log files, in ``path`` or any folder below it, as a line table: ``src_file, line_no, value``.
 
     Lines end at ``\n`` only, so a trailing CR stays in ``value``. Files are
     read in splits like any text input and numbered with
     :func:`number_text_lines`; nothing passes through the driver.
     """
-    return number_text_lines(text_with_positions(spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path)))
+    return number_text_lines(text_with_positions(spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path)), name)
 
 
 def number_range(spark: SparkSession, start: int, count: int, slices: int) -> DataFrame:

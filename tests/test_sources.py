@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickflow.sources.lines import number_range, read_text, read_text_log
 from clickflow.sources.sinks import (
@@ -61,6 +62,15 @@ def test_lines_are_numbered_in_one_read_of_the_text(spark, scratch_dir):
     assert ran.count("FileScan text") == 1 and "ReusedExchange" in ran
 
 
+def test_files_are_named_once_per_split(spark, scratch_dir):
+    with open(os.path.join(scratch_dir, "a.log"), "w") as f:
+        f.write("x\ny\n")
+    lines = read_text_log(spark, scratch_dir, name=F.reverse(F.right("src_file", F.lit(5))))
+    assert sorted(map(tuple, lines.collect())) == [("gol.a", 1, "x"), ("gol.a", 2, "y")]
+    above_join, _, below = lines._jdf.queryExecution().optimizedPlan().toString().partition("Join")
+    assert "reverse" not in above_join and "reverse" in below
+
+
 def test_number_range(spark):
     r = number_range(spark, 1, 5, 3)
     assert r.rdd.getNumPartitions() == 3 and sorted(x["v"] for x in r.collect()) == [1, 2, 3, 4, 5]
